@@ -166,7 +166,7 @@ def _atom_entries(tree: Column) -> Column:
             id=_first(item["id"]),
             summary=_first(F.coalesce(item["summary"], item["content"])),
             published=_first(item["published"]),
-            author=_first(F.get(item["author"], 0)["name"]),
+            author=_first(_concatenated(item["author"]["name"])),
             tags=F.transform(item["category"], tag),
             media_content=F.transform(item["media:content"], _media),
         )
