@@ -25,17 +25,21 @@ class TrainedModel:
     classifier: TextClassifier
 
     @classmethod
-    def train(cls, examples: DataFrame) -> TrainedModel:
-        """Learn ``label`` from ``passage``."""
+    def train(cls, examples: DataFrame, path: str) -> TrainedModel:
+        """Learn ``label`` from ``passage``, save the model at ``path`` and return the saved copy.
+
+        Unlike a fresh model, that copy has no ties to its training data or to this session.
+        """
         # Without standardisation rare words, such as names, are held back more than common ones.
         learner = LogisticRegression(
             family="multinomial", regParam=0.002, standardization=False, maxIter=20
         )
-        return cls(TextClassifier.train(examples, "passage", "label", learner))
+        TextClassifier.train(examples, "passage", "label", learner).save(path)
+        return cls.load(path)
 
     @classmethod
     def load(cls, path: str) -> TrainedModel:
-        """Read a model that :func:`train_and_test` saved."""
+        """Read a model that :meth:`train` saved."""
         return cls(TextClassifier.load(path))
 
     def label(self, rows: DataFrame, text: str) -> DataFrame:
@@ -47,7 +51,7 @@ def train_and_test(labelled: DataFrame, model_path: str) -> DataFrame:
     """Train a model, save it, and return the held-out passages as the saved copy labels them."""
     usable = usable_labels(labelled)
     held_out = F.col("label_id") % HOLD_OUT_EVERY == 0
-    TrainedModel.train(usable.where(~held_out)).classifier.save(model_path)
-    predictions = TrainedModel.load(model_path).label(usable.where(held_out), "passage")
+    model = TrainedModel.train(usable.where(~held_out), model_path)
+    predictions = model.label(usable.where(held_out), "passage")
     log.info("sentiment model: held-out accuracy %s", accuracy(predictions, "label", "sentiment"))
     return predictions

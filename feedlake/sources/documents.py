@@ -32,7 +32,7 @@ _TEXTS = ArrayType(STRING)
 _RSS_ITEMS = _elements(
     **dict.fromkeys(["title", "link", "guid", "description", "content:encoded"], _TEXTS),
     **dict.fromkeys(["pubDate", "author", "dc:creator"], _TEXTS),
-    **{"category": _elements("domain", _VALUE=STRING), "media:content": _elements(*MEDIA.names)},
+    **{"category": _elements("domain", _VALUE=_TEXTS), "media:content": _elements(*MEDIA.names)},
 )
 
 _ATOM_ENTRIES = _elements(
@@ -58,9 +58,6 @@ _XML_OPTIONS = {
 _FILLER = r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+"
 _PROLOG = rf"(?s)^{_FILLER}(?:<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*+)?>{_FILLER})?+"
 
-_CDATA = r"<!\[CDATA\[(?s:.*?)(?:\]\]>|\z)"
-_COMMENT_OUTSIDE_CDATA = rf"({_CDATA})|<!--(?:[^-]++|-(?!-))*+-->(?!<\?xml\s)"
-
 
 def succeeded(status: Column) -> Column:
     """Whether an HTTP attempt got an answer that is not an error. Never null."""
@@ -122,9 +119,6 @@ def read_entries(responses: DataFrame, root: str | None = None) -> DataFrame:
 
 
 def _parse_tree(text: Column) -> Column:
-    # Of text that a comment splits in two, from_xml may keep only the last part.
-    uncommented = F.regexp_replace(text, _COMMENT_OUTSIDE_CDATA, "$1")
-    text = F.when(text.contains("<!--"), uncommented).otherwise(text)
     # from_xml stops at the end of the root element. Inside a wrapper, it checks the rest too.
     wrapped = F.concat(F.regexp_replace(text, _PROLOG, "$0<document>"), F.lit("</document>"))
     return F.from_xml(wrapped, _DOCUMENT, _XML_OPTIONS)
@@ -152,7 +146,9 @@ def _rss_entries(tree: Column) -> Column:
         )
 
     def tag(category: Column) -> Column:
-        return _tag(category["_VALUE"], category["_domain"], F.lit(None).cast(STRING))
+        # A comment splits an element's text into pieces.
+        term = F.array_join(category["_VALUE"], "")
+        return _tag(term, category["_domain"], F.lit(None).cast(STRING))
 
     return F.transform(_concatenated(F.get(tree["rss"], 0)["channel"]["item"]), entry)
 

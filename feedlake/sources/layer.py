@@ -120,6 +120,11 @@ def gold_layer(spark: SparkSession, path: str) -> Layer:
     return Layer(spark, path, schemas.GOLD, ("transform_date",))
 
 
+def serving_layer(spark: SparkSession, path: str) -> Layer:
+    """The serving table as Parquet, for dashboards that query Spark rather than a database."""
+    return Layer(spark, path, schemas.SERVING, ("transform_date",))
+
+
 def quarantine_layer(spark: SparkSession, path: str) -> Layer:
     """Responses whose document could not be parsed, byte for byte, ready to be replayed."""
     return Layer(spark, path, schemas.FEED_RESPONSES)

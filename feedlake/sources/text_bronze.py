@@ -1,0 +1,16 @@
+"""Older bronze history, in which every feed field is text."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedlake.schemas import TEXT_BRONZE
+
+
+def read_text_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """All files below ``path``, aligned by column name.
+
+    The files hold their own ``source`` and ``load_date``. Folder names spell that date in another
+    way, so they are not used as columns.
+    """
+    return spark.read.schema(TEXT_BRONZE).option("recursiveFileLookup", True).parquet(path)

@@ -3,14 +3,19 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+import tests
 from feedlake.session import build_session
 from feedlake.sources.layer import Lake
 from feedlake.sources.tables import TABLES
 from tests.awkward_tables import awkward_tables
 from tests.support import write_rows
 
+# Stand-ins defined in the tests run in Python workers, which cannot import them.
+cloudpickle.register_pickle_by_value(tests)
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:

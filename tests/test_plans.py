@@ -1,0 +1,108 @@
+"""The physical plans keep the shapes that large inputs depend on."""
+
+import re
+from datetime import date, timedelta
+
+import pytest
+
+from feedlake.functions.dates import DateRange, date_in_zone
+from feedlake.plans.bronze import append_entries, extract_articles
+from feedlake.plans.increments import append_missing
+from feedlake.plans.silver import load_silver, refine
+from feedlake.queries import audits, dashboards, feeds, models
+from feedlake.reports import dashboards as panels
+from feedlake.schemas import NEWS_DATA
+from feedlake.sources.tables import read_table
+from tests.samples import MORNING, poll
+from tests.support import column, frame, physical_plan
+
+REPORTS = [
+    dashboards.headline_words,
+    dashboards.negative_spikes,
+    dashboards.publishing_hours,
+    dashboards.tag_pairs,
+    dashboards.topic_sentiment,
+    audits.article_dwell,
+    audits.headline_edits,
+    audits.missed_runs,
+    audits.source_freshness,
+    audits.story_versions,
+]
+
+
+@pytest.fixture
+def verbose(spark):
+    """A session whose plans are printed in full."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    return session
+
+
+@pytest.mark.parametrize("query", REPORTS, ids=lambda query: query.__name__)
+def test_no_report_pairs_all_rows_or_uses_a_global_window(spark, awkward_dir, query):
+    plan = physical_plan(query(spark, awkward_dir))
+    assert "CartesianProduct" not in plan
+    assert "NestedLoopJoin" not in plan
+    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
+
+
+def test_a_dashboard_panel_pushes_its_filter_down_and_reads_two_columns(verbose, awkward_dir):
+    plan = physical_plan(dashboards.sentiment_distribution(verbose, awkward_dir))
+    assert "EqualTo(pubdate,2024-01-30)" in plan
+    assert "ReadSchema: struct<pubdate:date,sentiment:string>" in plan
+
+
+@pytest.mark.parametrize("query", [dashboards.top_stories, dashboards.top_authors])
+def test_rankings_limit_each_group_before_the_shuffle(spark, awkward_dir, query):
+    plan = physical_plan(query(spark, awkward_dir))
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
+
+
+def test_documents_are_parsed_once_in_the_jvm_without_a_shuffle(spark, awkward_dir):
+    plan = physical_plan(extract_articles(read_table(spark, awkward_dir, "feed_responses")))
+    assert plan.count("from_xml(") == 1
+    assert "Python" not in plan
+    assert "Exchange" not in plan
+    assert physical_plan(feeds.parse_rss_items(spark, awkward_dir)).count("from_xml(") == 1
+
+
+def test_inference_runs_once_and_after_repeats_are_dropped(spark, awkward_dir):
+    plan = physical_plan(models.sentiment_inference(spark, awkward_dir))
+    assert plan.count("ArrowEvalPython") == plan.count("Exchange") == 1
+    assert plan.index("ArrowEvalPython") < plan.index("Exchange") < plan.index("partial_min_by")
+
+
+def test_an_incremental_load_reads_whole_rows_from_new_dates_only(spark, lake):
+    append_entries(poll(spark, "old"), lake.bronze)
+    load_silver(lake.bronze.read(), lake.silver, date(2024, 2, 7))
+    append_entries(poll(spark, "new", fetched_at=MORNING + timedelta(days=1)), lake.bronze)
+    plans = []
+
+    def transform(rows):
+        refined = refine(rows, date(2024, 2, 8))
+        plans.append(refined._jdf.queryExecution().executedPlan())
+        return refined
+
+    assert append_missing(lake.bronze.read(), lake.silver, transform, "load_date") == 1
+
+    plan = plans[0].toString()
+    (wide_scan,) = [line for line in plan.splitlines() if "FileScan" in line and "summary" in line]
+    assert re.search(r"PartitionFilters: \[.*load_date#\d+ >= 2024-02-08", wide_scan)
+    assert "Python" not in plan
+
+
+def test_dashboard_panels_default_to_today_and_come_sorted(spark):
+    today = date_in_zone()
+    tones = {"a": "positive", "b": "neutral", "c": "neutral"}
+    rows = [
+        {"unique_id": key, "source": tone, "sentiment": tone, "pubdate": today - timedelta(age)}
+        for key, tone in tones.items()
+        for age in (-1, 0, 20, 40)
+    ]
+    news = frame(spark, NEWS_DATA, rows)
+    assert column(panels.sentiment_distribution(news), "cnt") == [2, 1]
+    assert column(panels.daily_trend(news), "pubdate") == [today - timedelta(n) for n in (20, 0, -1)]
+    assert column(panels.top_stories(news), "place") == [1, 2]
+    for dates in (DateRange(), DateRange(start=today), DateRange(end=today)):
+        assert column(panels.headlines_per_source(news, dates), "headlines") == [2, 1]
+    assert panels.headlines_per_source(news, DateRange(end=today - timedelta(41))).isEmpty()
