@@ -64,9 +64,14 @@ def nulls_last(*names: str) -> list[Column]:
     return [term for name in names for term in (F.col(name).isNull(), F.col(name))]
 
 
+def fits_broadcast(row_count: int) -> bool:
+    """Whether this many key-sized rows may be sent to every executor."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark narrow ``rows`` for broadcast if their counted size allows; otherwise they shuffle."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if fits_broadcast(row_count) else rows
 
 
 def unseen(rows: DataFrame, known: DataFrame, key: Sequence[str] = (KEY,)) -> DataFrame:
@@ -84,6 +89,6 @@ def unseen_in_history(articles: DataFrame, history: DataFrame, at_most: int) ->
     The keys of a routine batch are broadcast, and history is then scanned but never shuffled. A
     large backlog takes the shuffle join.
     """
-    if at_most <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(at_most):
         history = history.join(F.broadcast(articles.select(KEY)), KEY, "left_semi")
     return unseen(articles, history)

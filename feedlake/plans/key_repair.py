@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.keys import article_key
-from feedlake.operators.dedupe import first_per_key, nulls_last
+from feedlake.operators.dedupe import first_per_key, fits_broadcast, nulls_last
 from feedlake.schemas import KEY
 from feedlake.sources.tables import write_table
 
@@ -43,9 +43,13 @@ def check_primary_key(table: DataFrame) -> int:
 
 
 def _dropped_rows(keyed: DataFrame, repaired: DataFrame) -> DataFrame:
-    """Input minus output, as multisets. Only the keys that had several rows are compared."""
-    winners = repaired.where(F.col("copies") > 1)
-    contested = keyed.join(winners.select(KEY), KEY, "left_semi").withColumn("copies", F.lit(1))
-    balance = contested.unionByName(winners.withColumn("copies", F.lit(-1)))
+    """Input minus output, as multisets: an aggregate, where a join would gather a hot key."""
+    contested = repaired.where(F.col("copies") > 1)
+    if fits_broadcast(contested.count()):
+        keyed = keyed.join(F.broadcast(contested.select(KEY)), KEY, "left_semi")
+        repaired = contested
+    balance = keyed.withColumn("copies", F.lit(1)).unionByName(
+        repaired.withColumn("copies", F.lit(-1))
+    )
     dropped = balance.groupBy(*keyed.columns).agg(F.sum("copies").alias("copies"))
     return dropped.where(F.col("copies") > 0)

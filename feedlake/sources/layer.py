@@ -6,6 +6,7 @@ import secrets
 from dataclasses import dataclass, replace
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -77,9 +78,12 @@ class Layer:
 
     def with_all_fields(self) -> Layer:
         """This layer with every undeclared column of any file added. Reads all Parquet footers."""
-        if not self.exists():
-            return self
-        found = self.spark.read.option("mergeSchema", True).parquet(self.path).schema
+        try:
+            found = self.spark.read.option("mergeSchema", True).parquet(self.path).schema
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return self
+            raise
         extra = [field for field in found if field.name not in self.schema.names]
         return replace(self, schema=StructType(self.schema.fields + extra))
 
