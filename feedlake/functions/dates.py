@@ -41,17 +41,16 @@ def publication_time(published: Column, zone: str = DEFAULT_ZONE) -> Column:
 
 def _mail_time(text: Column, zone: str) -> Column:
     # Feeds get the weekday wrong often enough that it is best ignored.
-    text = F.substring_index(text, ", ", -1)
-    text = F.regexp_replace(text, r" (\d\d) ", " 20$1 ")
+    text = F.substring_index(F.upper(text), ", ", -1)
     # Left to Java, IST would be Iceland's time rather than India's.
-    text = F.regexp_replace(text, r"(?i)IST$", "+0530")
-    text = F.regexp_replace(text, r" [\d:]+$", f"$0 {zone}")
-    return F.try_to_timestamp(text, F.lit("d MMM yyyy HH:mm[:ss] [XX][VV]"))
+    text = F.replace(text, F.lit("IST"), F.lit("+0530"))
+    # The default zone becomes the fifth part, unless there is one already.
+    text = F.substring_index(F.concat(text, F.lit(f" {zone}")), " ", 5)
+    return F.try_to_timestamp(text, F.lit("d MMM [yyyy][yy] HH:mm[:ss] [XX][VV]"))
 
 
 def _iso_time(text: Column, zone: str) -> Column:
-    text = F.translate(text, "tz", "TZ")
-    text = F.regexp_replace(text, r"^.{10}$", "$0 00:00:00")
+    text = F.regexp_replace(F.upper(text), r"^.{10}$", "$0 00:00:00")
     text = F.regexp_replace(text, r"^.{19}[.\d]*$", f"$0 {zone}")
     return text.try_cast("timestamp")
 

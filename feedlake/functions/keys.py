@@ -26,3 +26,13 @@ def article_key(title: Column, source: Column) -> Column:
 def with_key(entries: DataFrame) -> DataFrame:
     """Add ``unique_id`` to rows that have a title and a source."""
     return entries.withColumn(KEY, article_key(F.col("title"), F.col("source")))
+
+
+def with_compact_key(entries: DataFrame) -> DataFrame:
+    """Add ``unique_id`` as 32 bytes. Hashes do not compress, so this halves their shuffle cost."""
+    return entries.withColumn(KEY, F.unhex(article_key(F.col("title"), F.col("source"))))
+
+
+def with_key_as_text(rows: DataFrame) -> DataFrame:
+    """Turn the key of :func:`with_compact_key` back into its stored form."""
+    return rows.withColumn(KEY, F.lower(F.hex(KEY)))

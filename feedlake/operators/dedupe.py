@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.keys import with_key
+from feedlake.functions.keys import with_compact_key, with_key_as_text
 from feedlake.operators.columns import named
 from feedlake.schemas import KEY
 
@@ -25,29 +26,36 @@ def first_per_key(
     """Keep each key's first whole row by ``order``, with optional aggregates over all its rows.
 
     This is an aggregate and not a window, so every task reduces a key to one row before the
-    shuffle, however often the key repeats.
+    shuffle, however often the key repeats. Rows that tie are told apart by their content, so a
+    recomputed task makes the same choice.
     """
-    return _one_per_key(F.min_by, rows, key, order, totals)
+    return _one_per_key(F.min, F.min_by, rows, key, order, totals)
 
 
 def last_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], **totals: Column
 ) -> DataFrame:
     """Like :func:`first_per_key`, keeping the last row."""
-    return _one_per_key(F.max_by, rows, key, order, totals)
+    return _one_per_key(F.max, F.max_by, rows, key, order, totals)
 
 
 def _one_per_key(
-    choose: Callable[[Column, Column], Column],
+    extreme: Callable[[Column], Column],
+    extreme_by: Callable[[Column, Column], Column],
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str | Column],
     totals: dict[str, Column],
 ) -> DataFrame:
-    payload = F.struct(*[named(name) for name in rows.columns if name not in key])
+    rank = F.struct(*order)
+    row = F.struct(*[named(name) for name in rows.columns if name not in key])
+    if re.search(r":(array<)*(map<|variant)", rows.schema.simpleString()):
+        # Maps and variants have no order, so here a tie goes to any of its rows.
+        choice = extreme_by(row, rank)
+    else:
+        choice = extreme(F.struct(rank, row.alias("row")))["row"]
     chosen = rows.groupBy(*key).agg(
-        choose(payload, F.struct(*order)).alias("_chosen"),
-        *[total.alias(name) for name, total in totals.items()],
+        choice.alias("_chosen"), *[total.alias(name) for name, total in totals.items()]
     )
     return chosen.select(*key, "_chosen.*", *totals)
 
@@ -55,8 +63,8 @@ def _one_per_key(
 def first_sightings(entries: DataFrame, *fields: str | Column) -> DataFrame:
     """One row per article of polled ``entries``: its key and ``fields`` as first seen."""
     # Columns are chosen up front, because the optimizer cannot prune inside the aggregate.
-    seen = with_key(entries).select(KEY, F.struct(*POLL_ORDER).alias("_seen"), *fields)
-    return first_per_key(seen, [KEY], ["_seen"]).drop("_seen")
+    seen = with_compact_key(entries).select(KEY, F.struct(*POLL_ORDER).alias("_seen"), *fields)
+    return with_key_as_text(first_per_key(seen, [KEY], ["_seen"]).drop("_seen"))
 
 
 def nulls_last(*names: str) -> list[Column]:

@@ -26,8 +26,7 @@ def repair_keys(news: DataFrame, repaired_path: str, dropped_path: str) -> DataF
     """
     key = F.coalesce(KEY, article_key(F.col("title"), F.col("source")))
     keyed = news.withColumn(KEY, key)
-    others = [name for name in news.columns if name not in (KEY, *WRITE_ORDER)]
-    order = [*nulls_last(*WRITE_ORDER), F.xxhash64(F.lit(0), *nulls_last(*others))]
+    order = nulls_last(*WRITE_ORDER)
     repaired = write_table(first_per_key(keyed, [KEY], order, copies=F.count("*")), repaired_path)
     _dropped_rows(keyed, repaired).write.parquet(dropped_path)
     log.info("serving: %d keys repaired into %s", check_primary_key(repaired), repaired_path)

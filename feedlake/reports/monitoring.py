@@ -15,7 +15,7 @@ from feedlake.functions.dates import (
     seconds_between,
     time_bucket,
 )
-from feedlake.functions.keys import with_key
+from feedlake.functions.keys import with_compact_key
 from feedlake.operators.dedupe import first_sightings
 from feedlake.schemas import KEY
 from feedlake.sources.documents import succeeded
@@ -59,7 +59,7 @@ def scheduled_load_counts(entries: DataFrame, interval_s: int = RUN_INTERVAL_S)
     run_start = F.timestamp_seconds(time_bucket(F.col("fetched_at"), interval_s) * interval_s)
     entries = entries.withColumn("run_start", run_start)
     offered = (
-        with_key(entries)
+        with_compact_key(entries)
         .groupBy(*run, "poll_id")
         .agg(F.count_distinct(KEY).alias("extracted"))
         .groupBy(*run)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.dates import DAY_S, HOUR_S, time_bucket
-from feedlake.functions.keys import with_key
+from feedlake.functions.keys import with_compact_key, with_key, with_key_as_text
 from feedlake.operators.components import connected_components
 from feedlake.operators.dedupe import POLL_ORDER, first_per_key
 from feedlake.operators.totals import with_group_totals
@@ -28,7 +28,7 @@ def reused_titles(entries: DataFrame) -> DataFrame:
     """Keys seen with several links: stories that loads drop because their headline is taken."""
     first_entry = F.struct(*POLL_ORDER, "source", "title", "link")
     per_link = (
-        with_key(entries)
+        with_compact_key(entries)
         .groupBy(KEY, "link")
         .agg(F.min(first_entry).alias("first"), F.max("fetched_at").alias("last_seen"))
     )
@@ -38,7 +38,7 @@ def reused_titles(entries: DataFrame) -> DataFrame:
         F.max("last_seen").alias("last_seen"),
     )
     kept_links = F.when(F.col("kept.link") != "", 1).otherwise(0)
-    return per_key.where(F.col("links") >= 2).select(
+    return with_key_as_text(per_key.where(F.col("links") >= 2)).select(
         KEY,
         "kept.source",
         "kept.title",
@@ -112,7 +112,7 @@ def article_dwell(entries: DataFrame, max_gap: timedelta = timedelta(hours=12))
         F.max("last_seen").alias("last_seen"),
         F.min("best_pos").alias("best_pos"),
     ]
-    sightings = with_key(entries).select(
+    sightings = with_compact_key(entries).select(
         KEY,
         "poll_id",
         time_bucket(F.col("fetched_at"), int(max_gap.total_seconds())).alias("bucket"),
@@ -141,6 +141,7 @@ def article_dwell(entries: DataFrame, max_gap: timedelta = timedelta(hours=12))
         .groupBy(KEY, "stay")
         .agg(*extent, F.sum(F.when(new_to_stay, F.col("polls"))).alias("polls"))
         .select(KEY, "first_seen", "last_seen", "polls", "best_pos")
+        .transform(with_key_as_text)
     )
 
 
