@@ -101,6 +101,9 @@ class DateRange:
         """From ``days`` before today onward. Future dates stay in, as feeds do post-date."""
         return cls(start=(today or date_in_zone()) - timedelta(days=days))
 
+    def __contains__(self, day: date) -> bool:
+        return (self.start or date.min) <= day <= (self.end or date.max)
+
     def contains(self, day: Column) -> Column:
         """A predicate that scans can push down. A null date passes only an unbounded range."""
         inside = F.lit(True)
@@ -109,3 +112,6 @@ class DateRange:
         if self.end is not None:
             inside &= day <= F.lit(self.end)
         return inside
+
+
+ALL_DATES = DateRange()

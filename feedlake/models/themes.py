@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.text import words
@@ -44,47 +43,49 @@ def assign_themes(news: DataFrame, themes: int, seed: int = 1) -> tuple[DataFram
     News items are short and mostly about one thing, so spherical k-means, which gives each a
     single theme, separates them better than a mixture model such as LDA.
     """
-    articles = news.withColumn("_words", words(F.concat_ws(" ", "title", "summary"), min_length=3))
-    rarity = _telling_words(articles)
+    text_words = words(F.concat_ws(" ", "title", "summary"), min_length=3)
+    rarity = _telling_words(news, text_words)
     if not rarity:
         return news.withColumn("topic", F.lit(None).cast("int")), []
-    vocabulary = list(rarity)
-    present = CountVectorizerModel.from_vocabulary(vocabulary, "_words", "_present", binary=True)
-    weigh = ElementwiseProduct(
-        scalingVec=Vectors.dense(list(rarity.values())), inputCol="_present", outputCol="_weights"
-    )
-    vectors = weigh.transform(present.transform(articles))
-    # Cosine distance is undefined for an article that has none of the words.
-    has_words = F.size(F.unwrap_udt("_present")["values"]) > 0
+
+    # Cosine distance is undefined for an empty vector, so every article also gets a blank word
+    # that weighs next to nothing.
+    articles = news.withColumn("_words", F.array_append(text_words, ""))
+    weights = Vectors.dense([*rarity.values(), 1e-9])
+    present = CountVectorizerModel.from_vocabulary([*rarity, ""], "_words", "_present", binary=True)
+    weigh = ElementwiseProduct(scalingVec=weights, inputCol="_present", outputCol="_weights")
+    has_words = F.size(F.unwrap_udt("_present")["values"]) > 1
+    vectors = weigh.transform(present.transform(articles)).withColumn("_has_words", has_words)
+
     clustering = KMeans(
         featuresCol="_weights",
-        predictionCol="topic",
+        predictionCol="_cluster",
         k=themes,
         distanceMeasure="cosine",
         maxIter=15,
         seed=seed,
     )
-    with cached(vectors.where(has_words).select("_weights")) as training:
-        model = clustering.fit(training)
-    clustered = model.transform(vectors.where(has_words))
-    assigned = clustered.unionByName(vectors.where(~has_words), allowMissingColumns=True)
-    ranked_words = [
-        [vocabulary[index] for index in np.argsort(-centre, kind="stable") if centre[index] > 0]
-        for centre in model.clusterCenters()
-    ]
-    return assigned.select(*news.columns, "topic"), ranked_words
+    with cached(vectors.select("_weights", "_has_words")) as training:
+        model = clustering.fit(training.where("_has_words"))
+    topic = F.when(F.col("_has_words"), F.col("_cluster")).alias("topic")
+    ranked_words = [_by_weight(dict(zip(rarity, centre))) for centre in model.clusterCenters()]
+    return model.transform(vectors).select(*news.columns, topic), ranked_words
+
+
+def _by_weight(weights: dict[str, float]) -> list[str]:
+    return sorted(filter(weights.get, weights), key=weights.get, reverse=True)
 
 
 def _telling_words(
-    articles: DataFrame, min_articles: int = 3, max_share: float = 0.1
+    news: DataFrame, text_words: Column, min_articles: int = 3, max_share: float = 0.1
 ) -> dict[str, float]:
     """Inverse document frequency of the words that are neither stray nor everywhere.
 
     The upper bound removes stop words and publishers' stock phrases in any language.
     """
-    total = articles.count()
+    total = news.count()
     frequencies = (
-        articles.select(F.explode(F.array_distinct("_words")).alias("word"))
+        news.select(F.explode(F.array_distinct(text_words)).alias("word"))
         .groupBy("word")
         .count()
         .where(F.col("count").between(min_articles, max_share * total))

@@ -19,7 +19,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.dates import DateRange
+from feedlake.functions.dates import ALL_DATES, DateRange
 from feedlake.operators.dedupe import broadcast_if_small
 from feedlake.schemas import LONG, record
 from feedlake.sources.folder import Folder
@@ -41,7 +41,7 @@ _MOVES = record("origin", "destination", rows_gained=LONG)
 
 
 def compact(
-    layer: Layer, dates: DateRange = DateRange(), target_bytes: int = TARGET_FILE_BYTES
+    layer: Layer, dates: DateRange = ALL_DATES, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
     """Rewrite the partitions in ``dates`` that have more files than their size needs.
 
@@ -50,7 +50,7 @@ def compact(
     """
     finish_compactions(layer)
     run = f"{RUNS_FOLDER}/{uuid.uuid4().hex}"
-    rows = layer.with_all_fields().read_with_files(dates)
+    rows = layer.with_all_fields(dates).read_with_files(dates)
     files = write_table(_data_files(rows, layer), f"{layer.path}/{run}/files")
     sizes = files.groupBy("_partition").agg(
         F.count("*").alias("files"),

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.functions.dates import DateRange
+from feedlake.functions.dates import ALL_DATES, DateRange
 from feedlake.models.keywords import KeywordModel
 from feedlake.reports import dashboards, publishers, sketches, tone, topics
 from feedlake.session import scratch_folder
@@ -15,7 +15,7 @@ from feedlake.sources.tables import read_table, write_table
 TODAY = date(2024, 1, 30)
 
 DATE_FILTERS = {
-    "none": DateRange(),
+    "none": ALL_DATES,
     "day": DateRange(TODAY, TODAY),
     "range": DateRange(TODAY - timedelta(days=6), TODAY),
 }
@@ -23,7 +23,7 @@ DATE_FILTERS = {
 SKETCH_PERIODS = {
     "last_7": DateRange.since(7, TODAY),
     "last_30": DateRange.since(30, TODAY),
-    "all": DateRange(),
+    "all": ALL_DATES,
 }
 
 

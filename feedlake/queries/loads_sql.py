@@ -40,8 +40,8 @@ ANTI JOIN news_data USING (unique_id)
 LAYER_SIZES = f"""
 SELECT 'bronze' AS layer, count(DISTINCT (unique_id, load_date_time)) AS cnt,
        count(DISTINCT unique_id) AS distinct_keys, max(load_date_time) AS last_load
-FROM bronze_rows HAVING count(*) > 0
+FROM bronze_rows
 UNION ALL
 SELECT unnest(['silver', 'gold']), count(*), count(*), max(load_date_time)
-FROM {_FIRST_LOADS} HAVING count(*) > 0
+FROM {_FIRST_LOADS}
 """

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.dates import (
+    ALL_DATES,
     DEFAULT_ZONE,
     DateRange,
     date_in_zone,
@@ -38,7 +39,7 @@ def sentiment_distribution(news: DataFrame, today: date | None = None) -> DataFr
     )
 
 
-def headlines_per_source(news: DataFrame, dates: DateRange = DateRange()) -> DataFrame:
+def headlines_per_source(news: DataFrame, dates: DateRange = ALL_DATES) -> DataFrame:
     """Distinct headlines per source, busiest first, optionally between publication dates."""
     return _count_headlines(news.where(dates.contains(F.col("pubdate"))))
 

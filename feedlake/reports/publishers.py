@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.dates import DEFAULT_ZONE, local_hour, seconds_between
@@ -56,15 +56,27 @@ def syndicated_headlines(news: DataFrame) -> DataFrame:
     Headlines compare without regard to case and ASCII white space.
     """
     headline = F.trim(F.regexp_replace(F.lower("title"), r"\s+", " "))
-    return (
+    versions = (
         news.where(F.col("title").rlike(r"\S"))
-        .groupBy(headline.alias("headline"))
+        .groupBy(headline.alias("headline"), "source", F.lower("sentiment").alias("label"))
+        .agg(F.min("pub_date").alias("first_pub"), F.max("pub_date").alias("last_pub"))
+    )
+
+    # A headline is down to one row per source and label. Ranking those counts both kinds of
+    # distinct value in one shuffle, where two distinct aggregates would triple every row.
+    def rank_of(name: str) -> Column:
+        in_order = Window.partitionBy("headline").orderBy(F.asc_nulls_last(name))
+        return F.when(F.isnotnull(name), F.dense_rank().over(in_order)).otherwise(0).cast("long")
+
+    return (
+        versions.withColumns({"sources": rank_of("source"), "labels": rank_of("label")})
+        .groupBy("headline")
         .agg(
-            F.count_distinct("source").alias("sources"),
-            F.min(F.struct(*nulls_last("pub_date"), "source"))["source"].alias("first_source"),
-            F.min("pub_date").alias("first_pub"),
-            F.max("pub_date").alias("last_pub"),
-            F.count_distinct(F.lower("sentiment")).alias("labels"),
+            F.max("sources").alias("sources"),
+            F.min(F.struct(*nulls_last("first_pub"), "source"))["source"].alias("first_source"),
+            F.min("first_pub").alias("first_pub"),
+            F.max("last_pub").alias("last_pub"),
+            F.max("labels").alias("labels"),
         )
         .where(F.col("sources") >= 2)
     )

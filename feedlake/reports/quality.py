@@ -12,6 +12,7 @@ from feedlake.functions.json_fields import leaf_paths
 from feedlake.functions.text import is_blank, is_unusable_summary, missing_as_null
 from feedlake.operators.columns import union_by_name
 from feedlake.schemas import ENTRY_FIELDS, KEY
+from feedlake.sources.layer import Layer
 
 
 def bronze_quality(text_bronze: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -98,3 +99,35 @@ def reconcile_layers(layers: Mapping[str, DataFrame]) -> DataFrame:
         )
     )
     return keys.groupBy("source", *flags).agg(F.count("*").alias("articles"))
+
+
+def layer_sizes(layers: Mapping[str, DataFrame]) -> DataFrame:
+    """Each layer's rows, distinct keys and latest load. A healthy layer has a row per key."""
+    rows = union_by_name(
+        layer.select(F.lit(name).alias("layer"), KEY, "load_date_time", F.lit(1).alias("row"))
+        for name, layer in layers.items()
+    )
+    # A name without a row, so that an empty layer shows zeros.
+    names = rows.sparkSession.tvf.explode(F.lit(list(layers))).toDF("layer")
+    return (
+        union_by_name([rows, names])
+        .groupBy("layer")
+        .agg(
+            F.count("row").alias("cnt"),
+            F.count_distinct(KEY).alias("distinct_keys"),
+            F.max("load_date_time").alias("last_load"),
+        )
+    )
+
+
+def partition_sizes(layer: Layer) -> DataFrame:
+    """The rows, distinct keys and data files in each of a layer's partitions."""
+    return (
+        layer.read_with_files()
+        .groupBy(*layer.partition_by)
+        .agg(
+            F.count("*").alias("cnt"),
+            F.count_distinct(KEY).alias("distinct_keys"),
+            F.count_if(F.col("_file.row_index") == 0).alias("files"),
+        )
+    )

@@ -60,7 +60,10 @@ def headline_edits(entries: DataFrame) -> DataFrame:
     identified = entries.where(~F.col("id").isin(*PLACEHOLDER_IDS))
     sightings = first_per_key(
         identified.select(*item, *POLL_ORDER, "title"), [*item, "poll_id"], ["feed_pos"]
-    ).withColumn("hour", time_bucket(F.col("fetched_at"), HOUR_S))
+    )
+    # An hour that cannot be null keeps both sides of the final join on the same shuffle.
+    hour = F.coalesce(time_bucket(F.col("fetched_at"), HOUR_S), F.lit(0))
+    sightings = sightings.withColumn("hour", hour)
 
     in_hour = Window.partitionBy(*item_hour).orderBy("fetched_at", "poll_id")
     opens_hour = F.col("step") == 1

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import secrets
 from dataclasses import dataclass, replace
+from datetime import date
 from typing import Protocol
 
 from pyspark.errors import AnalysisException
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from feedlake import schemas
-from feedlake.functions.dates import DateRange
+from feedlake.functions.dates import ALL_DATES, DateRange
 from feedlake.operators.columns import conform, named
 from feedlake.sources.folder import Folder
 
@@ -50,23 +52,22 @@ class Layer:
         """Whether the layer's folder exists."""
         return Folder(self.spark, self.path).exists()
 
-    def read(self, dates: DateRange = DateRange()) -> DataFrame:
+    def read(self, dates: DateRange = ALL_DATES) -> DataFrame:
         """All committed rows; none if the layer does not exist yet.
 
         Files are matched to the declared schema by column name, so they may differ in column
         order, lack columns (read as null) or have more. With bounds on ``dates``, the leading
-        partition column, the files of other dates are not opened.
+        partition column, the folders of other dates are not even listed.
         """
         return self.read_with_files(dates).drop("_file")
 
-    def read_with_files(self, dates: DateRange = DateRange()) -> DataFrame:
+    def read_with_files(self, dates: DateRange = ALL_DATES) -> DataFrame:
         """Like :meth:`read`, with a ``_file`` struct that says where each row is stored."""
-        if not self.exists():
+        folders = self._folders(dates)
+        if not folders:
             return no_rows(self.spark, schemas.extended(self.schema, _file=_FILE))
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         rows = rows.select(*map(named, self.schema.names), F.col("_metadata").alias("_file"))
-        if dates != DateRange():
-            rows = rows.where(dates.contains(F.col(self.partition_by[0])))
         if "source" in self.partition_by:
             # A folder name cannot tell empty text from null, and a source is never null.
             rows = rows.fillna({"source": ""})
@@ -76,12 +77,13 @@ class Layer:
         """This layer with more declared columns, which are null in the files that lack them."""
         return replace(self, schema=schemas.extended(self.schema, **columns))
 
-    def with_all_fields(self) -> Layer:
-        """This layer with every undeclared column of any file added. Reads all Parquet footers."""
+    def with_all_fields(self, dates: DateRange = ALL_DATES) -> Layer:
+        """This layer with every undeclared column that a Parquet footer in ``dates`` shows."""
+        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
         try:
-            found = self.spark.read.option("mergeSchema", True).parquet(self.path).schema
+            found = reader.parquet(*self._folders(dates)).schema
         except AnalysisException as error:
-            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return self
             raise
         extra = [field for field in found if field.name not in self.schema.names]
@@ -108,6 +110,13 @@ class Layer:
         """
         return self.append(rows.hint("rebalance", *self.partition_by))
 
+    def _folders(self, dates: DateRange) -> list[str]:
+        if dates == ALL_DATES:
+            return [self.path] if self.exists() else []
+        dated = re.compile(rf"{self.partition_by[0]}=(\d{{4}}-\d\d-\d\d)")
+        found = filter(None, map(dated.fullmatch, Folder(self.spark, self.path).names()))
+        return [f"{self.path}/{name[0]}" for name in found if date.fromisoformat(name[1]) in dates]
+
 
 def bronze_layer(spark: SparkSession, path: str) -> Layer:
     """Entries as the feeds gave them, by load date and source."""

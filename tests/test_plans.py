@@ -69,7 +69,7 @@ def test_documents_are_parsed_once_in_the_jvm_without_a_shuffle(spark, awkward_d
 def test_inference_runs_once_and_after_repeats_are_dropped(spark, awkward_dir):
     plan = physical_plan(models.sentiment_inference(spark, awkward_dir))
     assert plan.count("ArrowEvalPython") == plan.count("Exchange") == 1
-    assert plan.index("ArrowEvalPython") < plan.index("Exchange") < plan.index("partial_min_by")
+    assert plan.index("ArrowEvalPython") < plan.index("Exchange") < plan.index("partial_min(")
 
 
 def test_an_incremental_load_reads_whole_rows_from_new_dates_only(spark, lake):
