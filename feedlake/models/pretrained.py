@@ -22,7 +22,8 @@ Classifier = Callable[[Sequence[str]], Sequence[tuple[str, float]]]
 # The files of a sequence classifier exported to ONNX.
 MODEL_FILES = ("model.onnx", "tokenizer.json", "config.json")
 
-MAX_BROADCAST_BYTES = 2**30
+# Enough for a base-sized BERT.
+MAX_BROADCAST_BYTES = 512 * 2**20
 
 _RESULT = record("sentiment", score=DOUBLE)
 

@@ -57,7 +57,9 @@ class TokenWeightModel:
 
     @cached_property
     def _vocabulary(self) -> Broadcast | None:
-        table = self.weights.limit(self.max_broadcast_tokens + 1).toArrow()
+        # Splitting leaves empty pieces at a text's ends, which must not count as a token.
+        usable = self.weights.where(F.col("token") != "")
+        table = usable.limit(self.max_broadcast_tokens + 1).toArrow()
         if table.num_rows > self.max_broadcast_tokens:
             return None
         return self.weights.sparkSession.sparkContext.broadcast(table.combine_chunks())

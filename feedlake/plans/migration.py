@@ -60,6 +60,6 @@ def migrate_text_bronze(text_bronze: DataFrame, bronze: Layer, quarantine: Layer
     unreadable = typed_rows(text_bronze).where("unreadable").select(*UNREADABLE_LISTS.names)
     quarantined = quarantine.append(unseen(unreadable.distinct(), quarantine.read(), ROW_KEY))
     typed = typed_rows(unseen(rows, bronze.read(), ROW_KEY)).select(*BRONZE.names, "unreadable")
-    migration = Migration(bronze.append_clustered(typed), quarantined)
+    migration = Migration(bronze.append_clustered(typed, at_most=text_bronze.count()), quarantined)
     log.info("bronze: %d text rows migrated, %d with unreadable lists", *migration)
     return migration

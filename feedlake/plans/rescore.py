@@ -28,7 +28,8 @@ def rescore_history(news: DataFrame, model: SentimentModel, path: str) -> DataFr
     Serving rows have no reliable key, so progress is kept by month of loading instead: each month
     is one atomic commit, and a backfill that was stopped resumes at the first month it lacks.
     """
-    schema = extended(news.drop("old_sentiment", "changed").schema, "old_sentiment", changed=BOOLEAN)
+    news = news.drop("old_sentiment", "changed")
+    schema = extended(news.schema, "old_sentiment", changed=BOOLEAN)
     rescored = VersionedTable(news.sparkSession, path, schema)
     months = news.select(F.trunc("load_date", "month")).distinct().collect()
     for (first_day,) in sorted(months):

@@ -43,7 +43,8 @@ def bronze_text_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the serving rows by load date, then summarise one week from its folders alone."""
     layer = Layer(spark, scratch_folder(spark, "by-load-date"), NEWS_DATA, ("load_date",))
-    layer.append_clustered(read_table(spark, data_dir, "news_data"))
+    news = read_table(spark, data_dir, "news_data")
+    layer.append_clustered(news, at_most=news.count())
     return loads_per_day(layer.read(LAST_WEEK))
 
 

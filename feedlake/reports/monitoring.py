@@ -93,7 +93,7 @@ def missed_runs(
     Feeds keep only their latest items, so these are the gaps in which stories may have been lost.
     Every feed has a row for every day from the log's first to its last.
     """
-    first, last = ((at.hour * HOUR_S + at.minute * 60) // interval_s for at in (first_run, last_run))
+    first, last = ((t.hour * HOUR_S + t.minute * 60) // interval_s for t in (first_run, last_run))
     local_s = F.unix_seconds(F.from_utc_timestamp("fetched_at", zone))
     runs = responses.groupBy(
         "source",

@@ -36,8 +36,9 @@ def trending_topics(news: DataFrame, k: int = 10) -> DataFrame:
         .groupBy(F.trunc("pubdate", "week").alias("week_start"), "topic")
         .agg(F.count_distinct(KEY).alias("headlines"))
     )
-    week_before = Window.partitionBy("topic").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    weekly = weekly.withColumn("previous", F.coalesce(F.sum("headlines").over(week_before), F.lit(0)))
+    weeks = Window.partitionBy("topic").orderBy(F.unix_date("week_start"))
+    previous = F.sum("headlines").over(weeks.rangeBetween(-7, -7))
+    weekly = weekly.withColumn("previous", F.coalesce(previous, F.lit(0)))
     gain = F.col("headlines") - F.col("previous")
     ranked = top_k(weekly.where(gain > 0), ["week_start"], [gain.desc(), F.col("topic")], k)
     return ranked.select("week_start", "place", "topic", "headlines", "previous")

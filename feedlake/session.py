@@ -30,6 +30,13 @@ LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
+# Days of deduplication state do not belong on the executors' heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def build_session(
     app_name: str = "feedlake",
@@ -37,19 +44,19 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start a session with the recommended settings. Results do not depend on any of them."""
-    builder = SparkSession.builder.appName(app_name).config(map=DEFAULT_SETTINGS)
+    builder = SparkSession.builder.appName(app_name)
     if master:
-        builder = builder.master(master).config(map=LOCAL_SETTINGS if _is_local(master) else {})
-    return builder.config(map=dict(settings or {})).getOrCreate()
+        builder = builder.master(master)
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in (LOCAL_SETTINGS if runs_in_one_process(spark) else CLUSTER_SETTINGS).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the executors share the application's JVM, as in ``local[8]``."""
-    return _is_local(spark.sparkContext.master)
-
-
-def _is_local(master: str) -> bool:
-    return re.fullmatch(r"local(\[.*\])?", master) is not None
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def shared_folder(spark: SparkSession) -> str:

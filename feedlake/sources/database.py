@@ -11,7 +11,7 @@ from itertools import pairwise
 from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,15 @@ KEY_TYPE = "VARCHAR(255)"
 _TABLE_NAME = re.compile(r"([A-Za-z_]\w*\.)?[A-Za-z_]\w*", re.ASCII)
 _WRITE_TOKEN = "write_token"
 
+# Lengths are compared too, because some databases ignore trailing spaces in a comparison.
+_DROP_REPEATED_WRITES = f"""
+DELETE FROM {{staging}} AS later WHERE EXISTS (
+    SELECT 1 FROM {{staging}} AS kept
+    WHERE kept."{KEY}" = later."{KEY}"
+      AND LENGTH(kept."{KEY}") = LENGTH(later."{KEY}")
+      AND CAST(kept."{_WRITE_TOKEN}" AS CHAR(36)) < CAST(later."{_WRITE_TOKEN}" AS CHAR(36))
+)"""
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -117,7 +126,7 @@ class DatabaseTable:
         try:
             # Unlike Spark's seeded uuid(), this differs between two tries of the same task.
             token = F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID"))
-            staging._insert(conform(rows, schema), {_WRITE_TOKEN: token})
+            staging._insert(conform(rows, schema), token.alias(_WRITE_TOKEN))
             staging._drop_repeated_writes()
             columns = ", ".join(f'"{name}"' for name in schema.names)
             return self._execute(
@@ -137,19 +146,14 @@ class DatabaseTable:
             raise RuntimeError(f"{self.name} has {stored} rows after restoring {expected}")
         return stored
 
-    def _insert(self, rows: DataFrame, stamps: Mapping | None = None) -> None:
+    def _insert(self, rows: DataFrame, *stamps: Column) -> None:
         # A shuffle, so that the few connections do not also narrow the work upstream.
-        rows = rows.repartition(self.connections).withColumns(dict(stamps or {}))
+        rows = rows.repartition(self.connections).select("*", *stamps)
         rows.write.jdbc(self.url, self.name, "append", {"batchsize": "5000", **self.properties})
 
     def _drop_repeated_writes(self) -> None:
         if self._count(f'COUNT(*) - COUNT(DISTINCT "{KEY}")'):
-            self._execute(
-                f"DELETE FROM {self.name} AS later WHERE EXISTS ("
-                f'SELECT 1 FROM {self.name} AS kept WHERE kept."{KEY}" = later."{KEY}" '
-                f'AND CAST(kept."{_WRITE_TOKEN}" AS {KEY_TYPE}) '
-                f'< CAST(later."{_WRITE_TOKEN}" AS {KEY_TYPE}))'
-            )
+            self._execute(_DROP_REPEATED_WRITES.format(staging=self.name))
 
     def _count(self, expression: str) -> int:
         with self._connect() as connection:

@@ -6,6 +6,8 @@ addresses. Every element is declared as a list: feeds do repeat them, and the fi
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
@@ -20,31 +22,57 @@ CORRUPT = "corrupt"
 
 FIRST_ERROR_STATUS = 400
 
+# Optional elements that have no column of their own. Their text or url goes into the JSON object
+# ``extras``. Any other element can be added here and read from the landed documents.
+EXTRA_TEXT_ELEMENTS = ("updated", "rights", "comments", "slash:comments", "media:credit")
+EXTRA_URL_ELEMENTS = ("enclosure", "media:thumbnail")
+
 _XML_SPACE = " \t\r\n"
 
 
-def _elements(*attributes: str, **children: DataType) -> ArrayType:
-    return ArrayType(record(*[f"_{name}" for name in attributes], **children))
+def _elements(*attributes: str, children: Mapping[str, DataType] | None = None) -> ArrayType:
+    return ArrayType(record(*[f"_{name}" for name in attributes], **(children or {})))
 
 
 _TEXTS = ArrayType(STRING)
 
-_RSS_ITEMS = _elements(
-    **dict.fromkeys(["title", "link", "guid", "description", "content:encoded"], _TEXTS),
-    **dict.fromkeys(["pubDate", "author", "dc:creator"], _TEXTS),
-    **{"category": _elements("domain", _VALUE=_TEXTS), "media:content": _elements(*MEDIA.names)},
-)
+_EITHER_FORMAT = {
+    "media:content": _elements(*MEDIA.names),
+    **dict.fromkeys(EXTRA_TEXT_ELEMENTS, _TEXTS),
+    **dict.fromkeys(EXTRA_URL_ELEMENTS, _elements("url")),
+}
 
-_ATOM_ENTRIES = _elements(
-    **dict.fromkeys(["title", "id", "summary", "content", "published"], _TEXTS),
-    **{"link": _elements("rel", "href"), "author": _elements(name=_TEXTS)},
-    **{"category": _elements(*TAG.names), "media:content": _elements(*MEDIA.names)},
-)
+_RSS_ITEM = {
+    "title": _TEXTS,
+    "link": _TEXTS,
+    "guid": _TEXTS,
+    "description": _TEXTS,
+    "content:encoded": _TEXTS,
+    "pubDate": _TEXTS,
+    "author": _TEXTS,
+    "dc:creator": _TEXTS,
+    "category": _elements("domain", children={"_VALUE": _TEXTS}),
+    **_EITHER_FORMAT,
+}
+
+_ATOM_ENTRY = {
+    "title": _TEXTS,
+    "link": _elements("rel", "href"),
+    "id": _TEXTS,
+    "summary": _TEXTS,
+    "content": _TEXTS,
+    "published": _TEXTS,
+    "author": _elements(children={"name": _TEXTS}),
+    "category": _elements(*TAG.names),
+    **_EITHER_FORMAT,
+}
+
+_RSS_CHANNEL = {"item": _elements(children=_RSS_ITEM)}
 
 # from_xml misplaces the other fields unless its corrupt-record field comes last.
 _DOCUMENT = record(
-    rss=_elements(channel=_elements(item=_RSS_ITEMS)),
-    feed=_elements(entry=_ATOM_ENTRIES),
+    rss=_elements(children={"channel": _elements(children=_RSS_CHANNEL)}),
+    feed=_elements(children={"entry": _elements(children=_ATOM_ENTRY)}),
     _malformed=STRING,
 )
 
@@ -134,6 +162,7 @@ def _is_only_root(name: str, text: Column, tree: Column) -> Column:
 def _rss_entries(tree: Column) -> Column:
     def entry(item: Column, position: Column) -> Column:
         return _entry(
+            item,
             position,
             title=_first(item["title"]),
             link=_first(item["link"]),
@@ -142,7 +171,6 @@ def _rss_entries(tree: Column) -> Column:
             published=_first(item["pubDate"]),
             author=_first(F.coalesce(item["author"], item["dc:creator"])),
             tags=F.transform(item["category"], tag),
-            media_content=F.transform(item["media:content"], _media),
         )
 
     def tag(category: Column) -> Column:
@@ -156,6 +184,7 @@ def _rss_entries(tree: Column) -> Column:
 def _atom_entries(tree: Column) -> Column:
     def entry(item: Column, position: Column) -> Column:
         return _entry(
+            item,
             position,
             title=_first(item["title"]),
             link=_first(F.filter(item["link"], is_alternate)["_href"]),
@@ -164,7 +193,6 @@ def _atom_entries(tree: Column) -> Column:
             published=_first(item["published"]),
             author=_first(_concatenated(item["author"]["name"])),
             tags=F.transform(item["category"], tag),
-            media_content=F.transform(item["media:content"], _media),
         )
 
     def is_alternate(link: Column) -> Column:
@@ -176,8 +204,16 @@ def _atom_entries(tree: Column) -> Column:
     return F.transform(_concatenated(tree["feed"]["entry"]), entry)
 
 
-def _entry(position: Column, **fields: Column) -> Column:
-    return _struct(feed_pos=position.cast("long"), **fields)
+def _entry(item: Column, position: Column, **fields: Column) -> Column:
+    """The format's own ``fields`` together with those that both formats spell alike."""
+    extras = {name: _first(item[name]) for name in EXTRA_TEXT_ELEMENTS}
+    extras |= {name: _first(item[name]["_url"]) for name in EXTRA_URL_ELEMENTS}
+    return _struct(
+        feed_pos=position.cast("long"),
+        **fields,
+        media_content=F.transform(item["media:content"], _media),
+        extras=F.to_json(_struct(**extras), {"ignoreNullFields": "true"}),
+    )
 
 
 def _tag(term: Column, scheme: Column, label: Column) -> Column:

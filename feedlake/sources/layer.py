@@ -18,6 +18,9 @@ from feedlake.functions.dates import ALL_DATES, DateRange
 from feedlake.operators.columns import conform, named
 from feedlake.sources.folder import Folder
 
+# Few enough rows for one task to write quickly, should they all fall in one partition.
+SMALL_APPEND_ROWS = 50_000
+
 _FILE = schemas.record("file_path", "file_name", file_size=schemas.LONG, row_index=schemas.LONG)
 
 
@@ -103,12 +106,16 @@ class Layer:
         )
         return written.get["rows"]
 
-    def append_clustered(self, rows: DataFrame) -> int:
-        """Append rows that span many partitions, in few files per partition.
+    def append_clustered(self, rows: DataFrame, at_most: int) -> int:
+        """Append up to ``at_most`` rows that span many partitions, in few files per partition.
 
-        Rebalancing gathers each small partition in one task and splits the large ones.
+        Rebalancing gathers each small partition in one task and splits the large ones. It would
+        leave a small append to a single task, though, whose time all goes into creating files.
         """
-        return self.append(rows.hint("rebalance", *self.partition_by))
+        if at_most > SMALL_APPEND_ROWS:
+            return self.append(rows.hint("rebalance", *self.partition_by))
+        cores = self.spark.sparkContext.defaultParallelism
+        return self.append(rows.repartition(cores, *self.partition_by))
 
     def _folders(self, dates: DateRange) -> list[str]:
         if dates == ALL_DATES:

@@ -71,7 +71,7 @@ class ObjectStore:
 
 
 def trial_root(spark: SparkSession) -> str:
-    """A new prefix in the bucket ``spark.feedlake.s3.bucket``; without a store, a scratch folder."""
+    """A new prefix in ``spark.feedlake.s3.bucket``; without a store, a scratch folder."""
     store = ObjectStore.from_session(spark)
     if store is None:
         return scratch_folder(spark, "lake")

@@ -24,7 +24,9 @@ def daily_sentiment_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, schema, key=tuple(DAY_AND_TONE.names))
 
 
-def stream_daily_sentiment(news: DataFrame, table: VersionedTable, runner: Runner) -> StreamingQuery:
+def stream_daily_sentiment(
+    news: DataFrame, table: VersionedTable, runner: Runner
+) -> StreamingQuery:
     """Keep the count and mean score of every publication day and sentiment current.
 
     There is no watermark, since an article may be months late and the state is only a few rows a

@@ -38,7 +38,7 @@ class Runner:
     def start(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``handle`` with each batch and its number. After a crash it gets that batch again."""
+        """Call ``handle`` with each batch and its number. After a crash a batch comes again."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             rows.writeStream.outputMode(mode)

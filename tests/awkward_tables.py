@@ -17,7 +17,8 @@ SOURCES = ["alpha"] * 4 + ["Alpha", "c", "bc", "007", "a/b=c%20 +d", "हिन
 
 TITLES = [
     *["Live updates"] * 6,
-    *[None, "", " ", "nan", "a", "ab", "Strong growth", " strong \t GROWTH\n", "strong\u00a0growth"],
+    *[None, "", " ", "nan", "a", "ab", "Strong growth"],
+    *[" strong \t GROWTH\n", "strong\u00a0growth"],
     *["Café profit", "Cafe\u0301 profit", "₹ बजट", "\uff5e wave", "😀 wave", "A & B <i>fall</i>"],
 ]
 
@@ -42,7 +43,8 @@ PUBLISHED = [
     *["2024-01-15T10:00:00-08:00", "1969-12-31T18:29:59Z", "2024-01-15 10:00:00.25", "1943-06-01"],
     *[None, "", "nan", "soon", "2024", "10:00:00", "31 Feb 2024 10:00:00 GMT", "2023-02-29"],
     *["15 Jan 2024 24:00:00", "15 Jan 2024 10:00:60", "15 Jan 2024 10:00 EST", "15 Foo 2024 10:00"],
-    *["15 January 2024 10:00", "15  Jan 2024 10:00", "2024-01-15T10:00", "2024-01-15\n", "2024-1-5"],
+    *["15 January 2024 10:00", "15  Jan 2024 10:00", "2024-01-15T10:00"],
+    *["2024-01-15\n", "2024-1-5"],
     *["2024-01-15T10:00:00+0530", "2024-01-15T10:00:00.1234567Z", "2024-01-15T24:00:00Z"],
     *["2024-01-15T10:00:60Z", "15 Jan 2024 10:00 +2500", "15 Jan 2024 10:00 +0575", "0000-01-01"],
 ]
@@ -59,7 +61,8 @@ ODD_LITERALS = [
     *["[{'term': 'x', }]", "[{'term': 'x' 'y'}]", "[{'term': 'x''scheme': None}]", "[{}{}]"],
     *["['x', None, 3, [{'term': 'inner'}], {'label': 'l'}, {'term': 5}, {'term': u'y'}]"],
     *["[{'term': 'a', 'term': 'b'}, {'label': None, 'term': \"it's\"}]", '[{"term": null}]'],
-    *["[{'term': b'x', 1: 2, 'url': {'url': 'u'}}]", "[{'term': '\\x41\\u20b9\\101\\q\\N{BULLET}'}]"],
+    *["[{'term': b'x', 1: 2, 'url': {'url': 'u'}}]"],
+    *["[{'term': '\\x41\\u20b9\\101\\q\\N{BULLET}'}]"],
     *["[__import__('os').getcwd()]", "[{[]: 1}]", "[" * 500, "[{'term': 'raw\nbreak'}]"],
 ]
 
@@ -78,6 +81,7 @@ ITEMLESS_BODIES = [
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     random = Random(seed)
     weights = {"gain": (900, 0, 0), "loss": (0, 900, 0), "filler": (500, 0, 0), "up": (5, 0, 5)}
+    weights |= {"": (0, 7, 0), "Weak": (0, 7, 0), "été": (0, 7, 0), "slump": (-(2**31), 0, 1)}
     return {
         "feed_registry": [
             {"source": source, "url": f"https://feeds.example/{index}"}
@@ -114,9 +118,10 @@ def _moment(random: Random, start, half_days: int):
 
 
 def _fields(random: Random) -> dict:
+    article_link = f"https://site.example/{random.randrange(99)}"
     return {
         "title": random.choice([random.choice(TITLES), f"Story {random.randrange(40)} gain"]),
-        "link": random.choice([random.choice(LINKS), f"https://site.example/{random.randrange(99)}"]),
+        "link": random.choice([random.choice(LINKS), article_link]),
         "id": random.choice([random.choice(IDS), str(random.randrange(99))]),
         "summary": random.choice(SUMMARIES),
         "published": random.choice(PUBLISHED),

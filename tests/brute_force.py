@@ -29,7 +29,7 @@ def local_date(moment: datetime | None) -> date | None:
     return moment and moment.astimezone(KOLKATA).date()
 
 
-def first_of_each(rows: list[dict], key: tuple[str, ...], order: tuple[str, ...] = ()) -> list[dict]:
+def first_of_each(rows: list[dict], key: tuple, order: tuple = ()) -> list[dict]:
     kept = {}
     for row in sorted(rows, key=lambda row: [row[name] for name in order]):
         kept.setdefault(tuple(row[name] for name in key), row)

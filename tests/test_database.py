@@ -52,8 +52,8 @@ def test_tasks_that_run_again_after_their_commit_double_no_row(spark, serving, m
         insert(*args)
 
     monkeypatch.setattr(DatabaseTable, "_insert", insert_twice)
-    assert publish(gold(spark, *"abc"), serving) == 3
-    assert sorted(column(serving.read(), "unique_id")) == ["a", "b", "c"]
+    assert publish(gold(spark, "a", "a ", "b", "c"), serving) == 4
+    assert sorted(column(serving.read(), "unique_id")) == ["a", "a ", "b", "c"]
 
 
 def test_a_failed_append_adds_nothing(spark, serving):

@@ -40,7 +40,7 @@ def fragmented(spark, tmp_path):
         for number in range(50)
     ]
     for _ in range(3):
-        layer.append_clustered(frame(spark, FRAGMENTS, rows))
+        layer.append_clustered(frame(spark, FRAGMENTS, rows), at_most=len(rows))
     return layer
 
 
@@ -174,7 +174,7 @@ class ModelThatStops:
 
 def test_a_stopped_backfill_resumes_without_doubling_rows(spark, tmp_path):
     days = {"gain": date(2023, 12, 31), "loss": date(2024, 1, 1), "flat": date(2024, 1, 31)}
-    rows = [{"title": text, "load_date": day, "sentiment": "Positive"} for text, day in days.items()]
+    rows = [{"title": text, "load_date": days[text], "sentiment": "Positive"} for text in days]
     news, path = frame(spark, NEWS_DATA, rows * 2), str(tmp_path / "rescored")
     with pytest.raises(OSError, match="stopped"):
         rescore_history(news, ModelThatStops(calls_left=1), path)

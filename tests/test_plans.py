@@ -101,7 +101,8 @@ def test_dashboard_panels_default_to_today_and_come_sorted(spark):
     ]
     news = frame(spark, NEWS_DATA, rows)
     assert column(panels.sentiment_distribution(news), "cnt") == [2, 1]
-    assert column(panels.daily_trend(news), "pubdate") == [today - timedelta(n) for n in (20, 0, -1)]
+    trend_days = column(panels.daily_trend(news), "pubdate")
+    assert trend_days == [today - timedelta(age) for age in (20, 0, -1)]
     assert column(panels.top_stories(news), "place") == [1, 2]
     for dates in (DateRange(), DateRange(start=today), DateRange(end=today)):
         assert column(panels.headlines_per_source(news, dates), "headlines") == [2, 1]

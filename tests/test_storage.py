@@ -13,7 +13,7 @@ from feedlake.functions.dates import DateRange
 from feedlake.queries import loads, loads_sql
 from feedlake.schemas import DATE, INT, STRING, record
 from feedlake.session import shared_folder, spread
-from feedlake.sources.layer import Layer
+from feedlake.sources.layer import SMALL_APPEND_ROWS, Layer
 from feedlake.sources.object_store import ObjectStore
 from feedlake.sources.versioned import SNAPSHOT, VersionedTable
 from tests.support import (
@@ -56,8 +56,14 @@ def test_a_missing_layer_is_empty_and_an_empty_append_writes_no_file(spark, laye
     assert not data_files(layer.path)
 
 
+@pytest.mark.parametrize("at_most", [SMALL_APPEND_ROWS, SMALL_APPEND_ROWS + 1])
+def test_scattered_rows_are_written_as_one_file_per_partition(spark, layer, at_most):
+    assert layer.append_clustered(on_days(spark, *[1, 2, 3] * 20).repartition(5), at_most) == 60
+    assert len(data_files(layer.path)) == 3
+
+
 def test_a_date_range_never_opens_other_dates(spark, layer):
-    layer.append_clustered(on_days(spark, 1, 2, 3))
+    layer.append(on_days(spark, 1, 2, 3))
     # Made-up damage, which would fail any scan that touched it.
     Path(layer.path, "load_date=2024-01-01", "part-broken.parquet").write_text("not Parquet")
     week = layer.read(DateRange(date(2024, 1, 2), date(2024, 1, 8)))
@@ -77,8 +83,8 @@ def test_files_with_different_columns_are_read_as_one_table(layer):
 
 def test_files_of_a_crashed_write_are_neither_read_nor_adopted(spark, layer):
     layer.append(on_days(spark, 1))
-    leftovers = Path(layer.path, "_temporary/0/task_202401010000_0001_m_000000/load_date=2024-01-01")
-    shutil.copytree(Path(layer.path, "load_date=2024-01-01"), leftovers)
+    leftovers = Path(layer.path, "_temporary/0/task_202401010000_0001_m_000000")
+    shutil.copytree(Path(layer.path, "load_date=2024-01-01"), leftovers / "load_date=2024-01-01")
     assert layer.read().count() == 1
 
     layer.append(on_days(spark, 2))
@@ -93,7 +99,8 @@ def test_commits_replace_rows_by_key_across_snapshots(spark, table):
         table.commit(counts(spark, {None: number, f"new {number}": number}))
 
     assert [commit.kind for commit in table.commits()].count(SNAPSHOT) == 1
-    assert dict(table.read().collect()) == {"kept": 0, None: 5} | {f"new {n}": n for n in range(1, 6)}
+    added = {f"new {number}": number for number in range(1, 6)}
+    assert dict(table.read().collect()) == {"kept": 0, None: 5} | added
     assert dict(table.lookup(counts(spark, {None: 0}).select("name")).collect()) == {None: 5}
     assert dict(before.collect()) == {"kept": 0, None: 0}
 
