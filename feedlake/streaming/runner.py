@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 HALF_HOURLY = "30 minutes"
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def read_landing(
     spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int | None = None
@@ -30,20 +32,25 @@ class Runner:
     """Runs a job at the interval ``every``, or else once over what has arrived and then stops.
 
     The checkpoint and the job's tables belong together: a job that starts over needs both anew.
+    ``partitions`` splits the job's state, for the life of the checkpoint. It defaults to the
+    session's shuffle partitions, which are sized for backfills and not for half an hour of news.
     """
 
     checkpoint: str
     every: str | None = None
+    partitions: int | None = None
 
     def start(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Call ``handle`` with each batch and its number. After a crash a batch comes again."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return (
-            rows.writeStream.outputMode(mode)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**trigger)
-            .foreachBatch(handle)
-            .start()
-        )
+        writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
+        # A query copies the session's settings as it starts.
+        settings = rows.sparkSession.conf
+        usual = settings.get(_PARTITIONS_SETTING)
+        settings.set(_PARTITIONS_SETTING, self.partitions or usual)
+        try:
+            return writer.start(checkpointLocation=self.checkpoint)
+        finally:
+            settings.set(_PARTITIONS_SETTING, usual)

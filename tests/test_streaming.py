@@ -66,7 +66,8 @@ def test_refresh_follows_landed_documents(spark, lake, deliver):
 
         return ingest.stream_refresh(responses, registry, refresh, runner, report)
 
-    deliver(job, FEED_RESPONSES, [response(1, rss("a", "b")), response(2, rss("x"), source="other")])
+    unregistered = response(2, rss("x"), source="other")
+    deliver(job, FEED_RESPONSES, [response(1, rss("a", "b")), unregistered])
     # The cut-off document is made up for the test.
     later = [response(3, rss("b", "c")), response(4, rss("d")[:-3])]
     deliver(job, FEED_RESPONSES, later, redeliver=True)
@@ -187,7 +188,7 @@ def test_a_timed_job_keeps_running_and_skips_unfinished_files(spark, tmp_path):
     landing, article = tmp_path / "landing", {"pubdate": date(2024, 1, 1), "sentiment": "neutral"}
     write_rows(landing / "first" / "part.parquet", NEWS_DATA, [article])
     shutil.copytree(landing / "first", landing / "second" / "_temporary")
-    runner = Runner(str(tmp_path / "checkpoint"), every="200 milliseconds")
+    runner = Runner(str(tmp_path / "checkpoint"), every="200 milliseconds", partitions=3)
     news = read_landing(spark, str(landing), NEWS_DATA, max_batch_bytes=2**20)
     query = dashboards.stream_daily_sentiment(news, table, runner)
     try:
@@ -198,3 +199,5 @@ def test_a_timed_job_keeps_running_and_skips_unfinished_files(spark, tmp_path):
         assert column(table.read(), "cnt") == [2]
     finally:
         query.stop()
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") != "3"
