@@ -30,7 +30,7 @@ from feedlake.sources.database import DatabaseTable
 from feedlake.sources.layer import Lake, serving_layer
 from feedlake.sources.object_store import ObjectStore
 from feedlake.sources.polling import Fetcher, HttpTransport, due_polls, fetch_outcomes, poll_feeds
-from feedlake.sources.text_bronze import read_text_bronze
+from feedlake.sources.tables import read_text_bronze
 from feedlake.streaming.ingest import stream_refresh
 from feedlake.streaming.runner import HALF_HOURLY, Runner, read_landing
 
@@ -41,13 +41,15 @@ QUERIES = {
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
 
+MODELS = "keywords, weights:PATH, trained:PATH, onnx:PATH or transformers:NAME"
+
 ROWS_SHOWN = 100
 
 _OPTIONS = {
     "--lake": {"required": True, "help": "root folder or s3a:// URI of the layers"},
     "--landing": {"required": True, "help": "folder in which polls land their documents"},
     "--registry": {"required": True, "help": "Parquet or CSV table of source and url"},
-    "--model": {"required": True, "help": "keywords, weights:PATH, trained:PATH or onnx:PATH"},
+    "--model": {"required": True, "help": MODELS},
     "--user-agent": {"required": True, "help": "how to introduce this poller to publishers"},
     "--input": {"required": True, "help": "Parquet table to read"},
     "--save-to": {"required": True, "help": "new folder for the trained model"},
@@ -100,6 +102,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
 
 def load_model(spark: SparkSession, spec: str) -> SentimentModel:
     """The sentiment model that a ``--model`` value names."""
+    cores = spark.sparkContext.defaultParallelism
     match spec.split(":", 1):
         case ["keywords"]:
             return KeywordModel()
@@ -108,9 +111,10 @@ def load_model(spark: SparkSession, spec: str) -> SentimentModel:
         case ["trained", path]:
             return TrainedModel.load(_reach(spark, path))
         case ["onnx", path]:
-            cores = spark.sparkContext.defaultParallelism
             return PretrainedModel.from_onnx(spark, _reach(spark, path), tasks=cores)
-    raise ValueError(f"Unknown model {spec!r}; expected {_OPTIONS['--model']['help']}")
+        case ["transformers", name]:
+            return PretrainedModel.from_transformers(name, tasks=cores)
+    raise ValueError(f"Unknown model {spec!r}; expected {MODELS}")
 
 
 def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,12 +141,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the four dashboard panels, straight from gold."""
-    news = serving_rows(_lake(spark, args).gold.read(), args.zone)
-    today = args.today or date_in_zone(zone=args.zone)
-    _show(panels.sentiment_distribution(news, today))
-    _show(panels.headlines_per_source(news, DateRange(args.start, args.end)))
-    _show(panels.top_stories(news, today=today))
-    _show(panels.daily_trend(news, today))
+    gold, today = _lake(spark, args).gold.read(), args.today or date_in_zone(zone=args.zone)
+    recent = serving_rows(gold, args.zone, DateRange.since(panels.TREND_DAYS, today))
+    chosen = serving_rows(gold, args.zone, DateRange(args.start, args.end))
+    _show(panels.sentiment_distribution(recent, today))
+    _show(panels.headlines_per_source(chosen))
+    _show(panels.top_stories(recent, today=today))
+    _show(panels.daily_trend(recent, today))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -113,5 +113,15 @@ class DateRange:
             inside &= day <= F.lit(self.end)
         return inside
 
+    def contains_instant(self, instant: Column, zone: str = DEFAULT_ZONE) -> Column:
+        """:meth:`contains` for an instant's local date, likewise in a form that is pushed down."""
+        midnight = time(tzinfo=ZoneInfo(zone))
+        inside = F.lit(True)
+        if self.start is not None:
+            inside &= instant >= F.lit(datetime.combine(self.start, midnight))
+        if self.end is not None:
+            inside &= instant < F.lit(datetime.combine(self.end + timedelta(days=1), midnight))
+        return inside
+
 
 ALL_DATES = DateRange()

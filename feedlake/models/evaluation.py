@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.text import folded, is_blank
@@ -20,7 +20,7 @@ def evaluate(model: SentimentModel, labelled: DataFrame) -> DataFrame:
     """Precision, recall and F1 of each of the three labels; null where a ratio is undefined."""
     predictions = model.label(usable_labels(labelled), "passage")
 
-    def tally(label: str):
+    def tally(label: str) -> Column:
         actual, predicted = F.col("label") == label, F.col("sentiment") == label
         return F.struct(
             F.lit(label).alias("label"),

@@ -19,12 +19,17 @@ from feedlake.schemas import DOUBLE, record
 # Labels a batch of texts: one (label, confidence) pair for each.
 Classifier = Callable[[Sequence[str]], Sequence[tuple[str, float]]]
 
+# Maps padded input_ids, attention_mask and token_type_ids to one row of logits per sequence.
+Network = Callable[[Mapping[str, np.ndarray]], np.ndarray]
+
 # The files of a sequence classifier exported to ONNX.
-MODEL_FILES = ("model.onnx", "tokenizer.json", "config.json")
+ONNX_FILES = ("model.onnx", "tokenizer.json", "config.json")
 
 # Enough for a base-sized BERT.
 MAX_BROADCAST_BYTES = 512 * 2**20
 
+MAX_WINDOW_TOKENS = 512
+
 _RESULT = record("sentiment", score=DOUBLE)
 
 
@@ -43,19 +48,25 @@ class PretrainedModel:
 
     @classmethod
     def from_onnx(cls, spark: SparkSession, folder: str, **options) -> PretrainedModel:
-        """Broadcast the :data:`MODEL_FILES` in ``folder``, on any storage that Spark can read."""
-        files = spark.read.format("binaryFile").load([f"{folder}/{name}" for name in MODEL_FILES])
+        """Broadcast the :data:`ONNX_FILES` in ``folder``, on any storage that Spark can read."""
+        files = spark.read.format("binaryFile").load([f"{folder}/{name}" for name in ONNX_FILES])
         size = files.agg(F.sum("length")).first()[0]
         if size > MAX_BROADCAST_BYTES:
             raise ValueError(f"{folder} holds {size} bytes; use from_mounted_onnx for large models")
-        contents = files.select(F.substring_index("path", "/", -1), "content").collect()
-        shipped = spark.sparkContext.broadcast({name: bytes(data) for name, data in contents})
-        return cls(lambda: OnnxClassifier(shipped.value), **options)
+        contents = dict(files.select(F.substring_index("path", "/", -1), "content").collect())
+        shipped = spark.sparkContext.broadcast([bytes(contents[name]) for name in ONNX_FILES])
+        return cls(lambda: onnx_classifier(*shipped.value), **options)
 
     @classmethod
     def from_mounted_onnx(cls, folder: str, **options) -> PretrainedModel:
         """Use an export of any size that every executor finds in its own ``folder``."""
-        return cls(lambda: OnnxClassifier.from_folder(folder), **options)
+        model, *settings = (Path(folder, name) for name in ONNX_FILES)
+        return cls(lambda: onnx_classifier(model, *map(Path.read_bytes, settings)), **options)
+
+    @classmethod
+    def from_transformers(cls, name: str, **options) -> PretrainedModel:
+        """Use a model that ``transformers`` on the executors can load by its hub name or folder."""
+        return cls(lambda: transformers_classifier(name), **options)
 
     def label(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``sentiment`` and ``score``."""
@@ -78,37 +89,23 @@ class PretrainedModel:
         return rows.withColumn("_result", classify(text)).withColumns(labels).drop("_result")
 
 
-class OnnxClassifier:
-    """A sequence classifier on ONNX Runtime that reads texts in full.
+class WindowedClassifier:
+    """Lets a sequence classifier read texts in full.
 
-    A text longer than the model's input is cut into consecutive windows, and the windows'
-    probabilities are averaged by length.
+    A text longer than the network's input is cut into consecutive windows, and the windows'
+    probabilities are averaged by length. ``tokenizer`` comes from the ``tokenizers`` package.
     """
 
-    def __init__(self, files: Mapping[str, bytes | str], windows_per_run: int = 64):
-        # Imported here because only executors that run such a model need these packages.
-        import onnxruntime
-        from tokenizers import Tokenizer
-
-        config = json.loads(files["config.json"])
-        self._labels = [config["id2label"][str(i)] for i in range(len(config["id2label"]))]
-        self._pad_id = config.get("pad_token_id") or 0
+    def __init__(self, network: Network, tokenizer, config: Mapping, windows_per_run: int = 64):
+        self._network = network
         self._windows_per_run = windows_per_run
-        self._tokenizer = Tokenizer.from_buffer(files["tokenizer.json"])
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        marker_tokens = self._tokenizer.num_special_tokens_to_add(False)
-        self._window = min(config.get("max_position_embeddings", 512), 512) - marker_tokens
-        options = onnxruntime.SessionOptions()
-        # Spark already runs a task on every core.
-        options.intra_op_num_threads = 1
-        self._session = onnxruntime.InferenceSession(files["model.onnx"], options)
-
-    @classmethod
-    def from_folder(cls, folder: str) -> OnnxClassifier:
-        """Load an export from the local file system, where weights may be in further files."""
-        model, *settings = (Path(folder, name) for name in MODEL_FILES)
-        return cls({model.name: str(model)} | {path.name: path.read_bytes() for path in settings})
+        self._labels = {int(index): label for index, label in config["id2label"].items()}
+        self._pad_id = config.get("pad_token_id") or 0
+        self._tokenizer = tokenizer
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        positions = min(config.get("max_position_embeddings", MAX_WINDOW_TOKENS), MAX_WINDOW_TOKENS)
+        self._window = positions - tokenizer.num_special_tokens_to_add(False)
 
     def __call__(self, texts: Sequence[str]) -> list[tuple[str, float]]:
         """The most probable label of each text, and its probability."""
@@ -131,12 +128,45 @@ class OnnxClassifier:
         mask = np.arange(max(lengths.max(), 1)) < lengths[:, None]
         ids = np.full(mask.shape, self._pad_id, dtype=np.int64)
         ids[mask] = np.concatenate(windows)
-        offered = {
+        inputs = {
             "input_ids": ids,
             "attention_mask": mask.astype(np.int64),
             "token_type_ids": np.zeros_like(ids),
         }
-        inputs = {needed.name: offered[needed.name] for needed in self._session.get_inputs()}
-        logits = self._session.run(None, inputs)[0].astype(np.float64)
+        logits = self._network(inputs).astype(np.float64)
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
+
+
+def onnx_classifier(model: bytes | Path, tokenizer_json: bytes, config_json: bytes) -> Classifier:
+    """An exported model on ONNX Runtime. Only the executors that run it need the packages."""
+    import onnxruntime
+    from tokenizers import Tokenizer
+
+    options = onnxruntime.SessionOptions()
+    # Spark already runs a task on every core.
+    options.intra_op_num_threads = 1
+    session = onnxruntime.InferenceSession(model, options)
+
+    def network(inputs: Mapping[str, np.ndarray]) -> np.ndarray:
+        return session.run(None, {port.name: inputs[port.name] for port in session.get_inputs()})[0]
+
+    tokenizer = Tokenizer.from_buffer(tokenizer_json)
+    return WindowedClassifier(network, tokenizer, json.loads(config_json))
+
+
+def transformers_classifier(name: str) -> Classifier:
+    """A model on PyTorch. Only the executors that run it need the packages."""
+    import torch
+    from transformers import AutoModelForSequenceClassification, AutoTokenizer
+
+    torch.set_num_threads(1)
+    model = AutoModelForSequenceClassification.from_pretrained(name)
+
+    def network(inputs: Mapping[str, np.ndarray]) -> np.ndarray:
+        tensors = {port: torch.from_numpy(inputs[port]) for port in ("input_ids", "attention_mask")}
+        with torch.inference_mode():
+            return model(**tensors).logits.float().numpy()
+
+    tokenizer = AutoTokenizer.from_pretrained(name).backend_tokenizer
+    return WindowedClassifier(network, tokenizer, model.config.to_dict())

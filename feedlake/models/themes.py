@@ -10,8 +10,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.functions.sentiment import sentiment_counts
 from feedlake.functions.text import words
-from feedlake.reports.tone import sentiment_counts
 from feedlake.session import cached
 
 # The model's size is themes times vocabulary, whatever the number of articles.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.text import words
-from feedlake.operators.dedupe import MAX_BROADCAST_ROWS
+from feedlake.operators.broadcast import MAX_BROADCAST_ROWS
 from feedlake.schemas import LONG, SENTIMENTS, record
 
 # Weights are whole thousandths, so sums are exact and ties do not depend on the order of adding.

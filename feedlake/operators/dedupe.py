@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.keys import with_compact_key, with_key_as_text
+from feedlake.operators.broadcast import fits_broadcast
 from feedlake.operators.columns import named
 from feedlake.schemas import KEY
 
@@ -16,9 +17,6 @@ from feedlake.schemas import KEY
 POLL_ORDER = ("fetched_at", "poll_id", "feed_pos")
 DOCUMENT_ORDER = ("fetched_at", "response_id", "feed_pos")
 
-# Most key-sized rows that are ever broadcast: about 100 MB as a hash table of article keys.
-MAX_BROADCAST_ROWS = 500_000
-
 
 def first_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], **totals: Column
@@ -72,16 +70,6 @@ def nulls_last(*names: str) -> list[Column]:
     return [term for name in names for term in (F.col(name).isNull(), F.col(name))]
 
 
-def fits_broadcast(row_count: int) -> bool:
-    """Whether this many key-sized rows may be sent to every executor."""
-    return row_count <= MAX_BROADCAST_ROWS
-
-
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow ``rows`` for broadcast if their counted size allows; otherwise they shuffle."""
-    return F.broadcast(rows) if fits_broadcast(row_count) else rows
-
-
 def unseen(rows: DataFrame, known: DataFrame, key: Sequence[str] = (KEY,)) -> DataFrame:
     """The rows whose key does not occur in ``known``.
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.dates import ALL_DATES, DateRange
-from feedlake.operators.dedupe import broadcast_if_small
+from feedlake.operators.broadcast import broadcast_if_small
 from feedlake.schemas import LONG, record
 from feedlake.sources.folder import Folder
 from feedlake.sources.layer import Layer

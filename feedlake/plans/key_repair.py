@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.keys import article_key
-from feedlake.operators.dedupe import first_per_key, fits_broadcast, nulls_last
+from feedlake.operators.broadcast import fits_broadcast
+from feedlake.operators.dedupe import first_per_key, nulls_last
 from feedlake.schemas import KEY
 from feedlake.sources.tables import write_table
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.keys import with_key
-from feedlake.operators.dedupe import POLL_ORDER, broadcast_if_small, last_per_key
+from feedlake.operators.broadcast import broadcast_if_small
+from feedlake.operators.dedupe import POLL_ORDER, last_per_key
 from feedlake.schemas import KEY, TIMESTAMP, record
 from feedlake.session import cached
 from feedlake.sources.versioned import VersionedTable

@@ -26,6 +26,9 @@ from feedlake.schemas import KEY
 
 POLAR_SENTIMENTS = ("positive", "negative")
 
+TOP_STORY_DAYS = 7
+TREND_DAYS = 30
+
 CUBE_DIMENSIONS = ("pubdate", "source", "sentiment")
 
 
@@ -69,7 +72,7 @@ def top_stories(
     news: DataFrame,
     sentiments: Sequence[str] = POLAR_SENTIMENTS,
     today: date | None = None,
-    days: int = 7,
+    days: int = TOP_STORY_DAYS,
     k: int = 50,
     per_source: bool = False,
 ) -> DataFrame:
@@ -84,7 +87,7 @@ def top_stories(
     return ranked.select(*group, "place", *details, "score").orderBy(*group, "place")
 
 
-def daily_trend(news: DataFrame, today: date | None = None, days: int = 30) -> DataFrame:
+def daily_trend(news: DataFrame, today: date | None = None, days: int = TREND_DAYS) -> DataFrame:
     """Headlines per recent publication date, oldest first. A day without any has no row."""
     return (
         news.where(DateRange.since(days, today).contains(F.col("pubdate")))

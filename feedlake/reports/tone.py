@@ -7,22 +7,11 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from feedlake.functions.sentiment import labelled_rows, sentiment_counts
 from feedlake.functions.text import words
-from feedlake.schemas import SENTIMENTS
-
-
-def labelled_rows(news: DataFrame) -> DataFrame:
-    """The rows that carry one of the three sentiments, which some models capitalise."""
-    lowered = news.withColumn("sentiment", F.lower("sentiment"))
-    return lowered.where(F.col("sentiment").isin(*SENTIMENTS))
-
-
-def sentiment_counts() -> list[Column]:
-    """The aggregates ``positives``, ``negatives`` and ``neutrals``."""
-    return [F.count_if(F.col("sentiment") == name).alias(f"{name}s") for name in SENTIMENTS]
 
 
 def sentiment_trend(news: DataFrame) -> DataFrame:
@@ -94,12 +83,10 @@ def headline_words(news: DataFrame, min_share: Fraction = Fraction(1, 50)) -> Da
     # The total is a sentiment's largest count. There are at most three rows to broadcast.
     totals = counts.groupBy("sentiment").agg(F.max("headlines").alias("total"))
     frequent = F.col("headlines") * min_share.denominator >= F.col("total") * min_share.numerator
-    return (
-        counts.join(F.broadcast(totals), "sentiment")
-        .where(F.when(F.isnotnull("word"), frequent))
-        .drop("total")
-    )
+    # As one condition this stays above the join, so that both of its sides share a single scan.
+    is_frequent_word = F.when(F.isnotnull("word"), frequent)
+    return counts.join(F.broadcast(totals), "sentiment").where(is_frequent_word).drop("total")
 
 
-def _days_of_source(first: int, last: int):
+def _days_of_source(first: int, last: int) -> WindowSpec:
     return Window.partitionBy("source").orderBy(F.unix_date("pubdate")).rangeBetween(first, last)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.functions.sentiment import labelled_rows, sentiment_counts
 from feedlake.functions.tags import topics_of
 from feedlake.operators.dedupe import first_sightings
 from feedlake.operators.ranking import top_k
 from feedlake.operators.totals import with_group_totals
-from feedlake.reports.tone import labelled_rows, sentiment_counts
 from feedlake.schemas import KEY
 
 
@@ -51,27 +51,15 @@ def tag_pairs(entries: DataFrame, min_articles: int = 2) -> DataFrame:
     equal lists are merged, and terms too rare to be in a reported pair are removed (the Apriori
     rule), neither of which changes the result.
     """
-    terms = F.array_sort(topics_of(F.col("terms"))).alias("terms")
     tag_lists = (
         first_sightings(entries, F.col("tags.term").alias("terms"))
-        .groupBy(terms)
+        .groupBy(F.array_sort(topics_of(F.col("terms"))).alias("terms"))
         .agg(F.count("*").alias("articles"))
     )
-    tagged = tag_lists.agg(F.sum(F.when(F.size("terms") > 0, F.col("articles")))).scalar()
-    members = tag_lists.select(
-        F.sha2(F.to_json("terms"), 256).alias("list_id"),
-        "articles",
-        F.explode_outer("terms").alias("term"),
-    ).where(F.isnotnull("term"))
-    frequent = (
-        with_group_totals(members, ["term"], spread_by="list_id", total=F.sum("articles"))
-        .where(F.col("total") >= min_articles)
-        .groupBy("list_id", "articles")
-        .agg(F.sort_array(F.collect_list(F.struct("term", "total"))).alias("terms"))
-    )
     after_a = F.slice("terms", F.col("index") + 2, F.size("terms"))
     pairs = (
-        frequent.select("articles", "terms", F.posexplode("terms").alias("index", "a"))
+        _keep_frequent_terms(tag_lists, min_articles)
+        .select("articles", "terms", F.posexplode("terms").alias("index", "a"))
         .select("articles", "a", F.explode(after_a).alias("b"))
         .groupBy(
             F.col("a.term").alias("term_a"),
@@ -82,6 +70,22 @@ def tag_pairs(entries: DataFrame, min_articles: int = 2) -> DataFrame:
         .agg(F.sum("articles").alias("articles"))
         .where(F.col("articles") >= min_articles)
     )
+    tagged = tag_lists.agg(F.sum(F.when(F.size("terms") > 0, F.col("articles")))).scalar()
     by_chance = F.col("articles_a").cast("double") * F.col("articles_b")
     lift = (F.col("articles").cast("double") * tagged / by_chance).alias("lift")
     return pairs.select("term_a", "term_b", "articles", "articles_a", "articles_b", lift)
+
+
+def _keep_frequent_terms(tag_lists: DataFrame, min_articles: int) -> DataFrame:
+    """Each list cut down to its terms on ``min_articles`` or more, as sorted (term, total)."""
+    members = (
+        tag_lists.withColumn("list_id", F.sha2(F.to_json("terms"), 256))
+        .select("list_id", "articles", F.explode_outer("terms").alias("term"))
+        .where(F.isnotnull("term"))
+    )
+    return (
+        with_group_totals(members, ["term"], spread_by="list_id", total=F.sum("articles"))
+        .where(F.col("total") >= min_articles)
+        .groupBy("list_id", "articles")
+        .agg(F.sort_array(F.collect_list(F.struct("term", "total"))).alias("terms"))
+    )

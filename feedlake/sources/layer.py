@@ -82,9 +82,10 @@ class Layer:
 
     def with_all_fields(self, dates: DateRange = ALL_DATES) -> Layer:
         """This layer with every undeclared column that a Parquet footer in ``dates`` shows."""
+        folders = self._folders(dates)
         reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
         try:
-            found = reader.parquet(*self._folders(dates)).schema
+            found = reader.parquet(*folders).schema if folders else []
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return self

@@ -22,6 +22,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_text_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """Older, all-text bronze history: every file below ``path``, aligned by column name.
+
+    The files hold their own ``source`` and ``load_date``. Folder names spell that date in another
+    way, so they are not used as columns.
+    """
+    return spark.read.schema(schemas.TEXT_BRONZE).option("recursiveFileLookup", True).parquet(path)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a Parquet table at a new ``path`` and return them as stored there."""
     rows.write.parquet(path)

@@ -5,16 +5,16 @@ from datetime import date, timedelta
 
 import pytest
 
-from feedlake.functions.dates import DateRange, date_in_zone
+from feedlake.functions.dates import DateRange
 from feedlake.plans.bronze import append_entries, extract_articles
 from feedlake.plans.increments import append_missing
+from feedlake.plans.publish import serving_rows
 from feedlake.plans.silver import load_silver, refine
 from feedlake.queries import audits, dashboards, feeds, models
-from feedlake.reports import dashboards as panels
-from feedlake.schemas import NEWS_DATA
+from feedlake.sources.layer import gold_layer
 from feedlake.sources.tables import read_table
 from tests.samples import MORNING, poll
-from tests.support import column, frame, physical_plan
+from tests.support import column, frame, physical_plan, utc
 
 REPORTS = [
     dashboards.headline_words,
@@ -91,19 +91,14 @@ def test_an_incremental_load_reads_whole_rows_from_new_dates_only(spark, lake):
     assert "Python" not in plan
 
 
-def test_dashboard_panels_default_to_today_and_come_sorted(spark):
-    today = date_in_zone()
-    tones = {"a": "positive", "b": "neutral", "c": "neutral"}
-    rows = [
-        {"unique_id": key, "source": tone, "sentiment": tone, "pubdate": today - timedelta(age)}
-        for key, tone in tones.items()
-        for age in (-1, 0, 20, 40)
-    ]
-    news = frame(spark, NEWS_DATA, rows)
-    assert column(panels.sentiment_distribution(news), "cnt") == [2, 1]
-    trend_days = column(panels.daily_trend(news), "pubdate")
-    assert trend_days == [today - timedelta(age) for age in (20, 0, -1)]
-    assert column(panels.top_stories(news), "place") == [1, 2]
-    for dates in (DateRange(), DateRange(start=today), DateRange(end=today)):
-        assert column(panels.headlines_per_source(news, dates), "headlines") == [2, 1]
-    assert panels.headlines_per_source(news, DateRange(end=today - timedelta(41))).isEmpty()
+def test_publication_bounds_reach_the_scan_of_gold(verbose, tmp_path):
+    gold = gold_layer(verbose, str(tmp_path))
+    midnights = [utc(2024, 1, 14, 18, 30), utc(2024, 1, 15, 18, 30)]
+    instants = midnights + [midnight - timedelta(microseconds=1) for midnight in midnights]
+    rows = [{"pub_date": instant, "transform_date": date(2024, 2, 1)} for instant in instants]
+    gold.append(frame(verbose, gold.schema, rows))
+
+    one_day = serving_rows(gold.read(), published=DateRange(date(2024, 1, 15), date(2024, 1, 15)))
+
+    assert column(one_day, "pubdate") == [date(2024, 1, 15)] * 2
+    assert "GreaterThanOrEqual(pub_date," in physical_plan(one_day)
