@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.operators.joins import join_null_safe
+
 # A bin spans 2**16 consecutive values: 18 hours of seconds.
 BIN_BITS = 16
 
 
 def lower_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Per non-null group, its row count ``cnt`` and the ``median`` at position ceil(cnt / 2).
+    """Per group, its row count ``cnt`` and the ``median`` at position ceil(cnt / 2).
 
     A coarse histogram finds the bin that holds the median, and only that bin's distinct values
     are then put in order. No task sorts or buffers a group's rows.
@@ -30,7 +32,8 @@ def lower_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
         .withColumn("position", F.shiftright(F.col("cnt") + 1, 1))
     )
     median_bin = _holding_position(bins, group, F.col("bin")).drop("weight")
-    median = _holding_position(counts.join(median_bin, [*group, "bin"]), group, F.col(value))
+    in_median_bin = join_null_safe(counts, median_bin, [*group, "bin"])
+    median = _holding_position(in_median_bin, group, F.col(value))
     return median.select(*group, "cnt", F.col(value).alias("median"))
 
 

@@ -9,7 +9,7 @@ from feedlake.functions.keys import with_key
 # Both sides are reduced to their keys before they meet, so a much-repeated key joins as one row.
 UNSEEN_PER_SOURCE = """
 WITH articles AS (SELECT source, unique_id, count(*) AS entries FROM batch GROUP BY ALL),
-     published AS (SELECT DISTINCT unique_id, true AS seen FROM news_data)
+     published AS (SELECT unique_id, true AS seen FROM news_data GROUP BY unique_id)
 SELECT source,
        sum(entries) AS entries,
        sum(CASE WHEN seen THEN 0 ELSE entries END) AS unseen_entries,

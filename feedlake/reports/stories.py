@@ -15,6 +15,7 @@ from feedlake.functions.dates import DAY_S, HOUR_S, time_bucket
 from feedlake.functions.keys import with_compact_key, with_key, with_key_as_text
 from feedlake.operators.components import connected_components
 from feedlake.operators.dedupe import POLL_ORDER, first_per_key
+from feedlake.operators.joins import join_null_safe
 from feedlake.operators.totals import with_group_totals
 from feedlake.schemas import KEY
 from feedlake.session import cut_lineage
@@ -60,10 +61,7 @@ def headline_edits(entries: DataFrame) -> DataFrame:
     identified = entries.where(~F.col("id").isin(*PLACEHOLDER_IDS))
     sightings = first_per_key(
         identified.select(*item, *POLL_ORDER, "title"), [*item, "poll_id"], ["feed_pos"]
-    )
-    # An hour that cannot be null keeps both sides of the final join on the same shuffle.
-    hour = F.coalesce(time_bucket(F.col("fetched_at"), HOUR_S), F.lit(0))
-    sightings = sightings.withColumn("hour", hour)
+    ).withColumn("hour", time_bucket(F.col("fetched_at"), HOUR_S))
 
     in_hour = Window.partitionBy(*item_hour).orderBy("fetched_at", "poll_id")
     opens_hour = F.col("step") == 1
@@ -93,8 +91,8 @@ def headline_edits(entries: DataFrame) -> DataFrame:
         .withColumn("offset", edits_so_far - F.col("edits"))
     )
 
-    edits = steps.join(hours, item_hour).where(F.col("is_edit") | F.col("opens_with_edit"))
-    return edits.select(
+    numbered = join_null_safe(steps, hours, item_hour)
+    return numbered.where(F.col("is_edit") | F.col("opens_with_edit")).select(
         *item,
         (F.col("offset") + F.col("edits_in_hour")).cast("int").alias("edit_no"),
         "poll_id",

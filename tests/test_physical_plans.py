@@ -58,6 +58,16 @@ def test_rankings_limit_each_group_before_the_shuffle(spark, awkward_dir, query)
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
 
 
+@pytest.mark.parametrize(
+    "query", [dashboards.publishing_hours, dashboards.headline_words, audits.headline_edits]
+)
+def test_a_report_that_joins_its_own_summary_scans_once(spark, awkward_dir, query):
+    result = query(spark, awkward_dir)
+    result.collect()
+    final_plan, _, _ = physical_plan(result).partition("== Initial Plan ==")
+    assert final_plan.count("FileScan") == 1
+
+
 def test_documents_are_parsed_once_in_the_jvm_without_a_shuffle(spark, awkward_dir):
     plan = physical_plan(extract_articles(read_table(spark, awkward_dir, "feed_responses")))
     assert plan.count("from_xml(") == 1
