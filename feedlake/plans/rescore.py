@@ -27,6 +27,7 @@ def rescore_history(news: DataFrame, model: SentimentModel, path: str) -> DataFr
 
     Serving rows have no reliable key, so progress is kept by month of loading instead: each month
     is one atomic commit, and a backfill that was stopped resumes at the first month it lacks.
+    Rows that ``news`` gains in a month that is already done are not picked up.
     """
     news = news.drop("old_sentiment", "changed")
     schema = extended(news.schema, "old_sentiment", changed=BOOLEAN)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.dates import DAY_S, HOUR_S, time_bucket
@@ -24,6 +24,9 @@ from feedlake.session import cut_lineage
 PLACEHOLDER_IDS = ("", "0")
 PLACEHOLDER_LINK = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/?)?\z"
 
+_ITEM = ("source", "id")
+_ITEM_HOUR = (*_ITEM, "hour")
+
 
 def reused_titles(entries: DataFrame) -> DataFrame:
     """Keys seen with several links: stories that loads drop because their headline is taken."""
@@ -57,48 +60,54 @@ def headline_edits(entries: DataFrame) -> DataFrame:
     An item is a publisher's id within a source. Edits are found inside each hour, and hourly
     summaries then supply the edits between hours and the running number.
     """
-    item, item_hour = ["source", "id"], ["source", "id", "hour"]
     identified = entries.where(~F.col("id").isin(*PLACEHOLDER_IDS))
     sightings = first_per_key(
-        identified.select(*item, *POLL_ORDER, "title"), [*item, "poll_id"], ["feed_pos"]
-    ).withColumn("hour", time_bucket(F.col("fetched_at"), HOUR_S))
-
-    in_hour = Window.partitionBy(*item_hour).orderBy("fetched_at", "poll_id")
-    opens_hour = F.col("step") == 1
-    steps = (
-        sightings.withColumn("step", F.row_number().over(in_hour))
-        .withColumn("old_title", F.lag("title").over(in_hour))
-        .withColumn("is_edit", ~opens_hour & ~F.col("title").eqNullSafe(F.col("old_title")))
-        .where(opens_hour | F.col("is_edit"))
-        .withColumn("edits_in_hour", F.row_number().over(in_hour) - 1)
-    )
-
-    by_hour = Window.partitionBy(*item).orderBy("hour")
-    opens_with_edit = (F.row_number().over(by_hour) > 1) & ~F.col("first_title").eqNullSafe(
-        F.col("title_before")
+        identified.select(*_ITEM, *POLL_ORDER, "title"), [*_ITEM, "poll_id"], ["feed_pos"]
     )
-    edits_so_far = F.sum(F.col("opens_with_edit").cast("int") + F.col("edits")).over(by_hour)
-    hours = (
-        steps.groupBy(*item_hour)
-        .agg(
-            F.min_by("title", "step").alias("first_title"),
-            F.max_by("title", "step").alias("last_title"),
-            F.count_if("is_edit").alias("edits"),
+    titles = _titles_in_each_hour(sightings)
+    opens_hour = F.col("step") == 0
+    old_title = F.when(opens_hour, F.col("title_before_hour")).otherwise(F.col("title_before"))
+    return (
+        join_null_safe(titles, _hours_with_edits(titles), _ITEM_HOUR)
+        .where(~opens_hour | F.col("opens_with_edit"))
+        .select(
+            *_ITEM,
+            (F.col("edits_at_opening") + F.col("step")).cast("int").alias("edit_no"),
+            "poll_id",
+            F.col("fetched_at").alias("changed_at"),
+            old_title.alias("old_title"),
+            F.col("title").alias("new_title"),
         )
-        .withColumn("title_before", F.lag("last_title").over(by_hour))
-        .withColumn("opens_with_edit", opens_with_edit)
-        .where(F.col("opens_with_edit") | (F.col("edits") > 0))
-        .withColumn("offset", edits_so_far - F.col("edits"))
     )
 
-    numbered = join_null_safe(steps, hours, item_hour)
-    return numbered.where(F.col("is_edit") | F.col("opens_with_edit")).select(
-        *item,
-        (F.col("offset") + F.col("edits_in_hour")).cast("int").alias("edit_no"),
-        "poll_id",
-        F.col("fetched_at").alias("changed_at"),
-        F.when(opens_hour, F.col("title_before")).otherwise(F.col("old_title")).alias("old_title"),
-        F.col("title").alias("new_title"),
+
+def _titles_in_each_hour(sightings: DataFrame) -> DataFrame:
+    """An item's first sighting of each hour as ``step`` 0, then each that changes the title."""
+    in_hour = Window.partitionBy(*_ITEM_HOUR).orderBy("fetched_at", "poll_id")
+    step = F.row_number().over(in_hour) - 1
+    return (
+        sightings.withColumn("hour", time_bucket(F.col("fetched_at"), HOUR_S))
+        .withColumns({"step": step, "title_before": F.lag("title").over(in_hour)})
+        .where((F.col("step") == 0) | ~F.equal_null("title", "title_before"))
+        .withColumn("step", step)
+    )
+
+
+def _hours_with_edits(titles: DataFrame) -> DataFrame:
+    """For each such hour of an item, its title and its number of edits as the hour opens."""
+    hours = titles.groupBy(*_ITEM_HOUR).agg(
+        F.min_by("title", "step").alias("first_title"),
+        F.max_by("title", "step").alias("last_title"),
+        F.max("step").alias("later_edits"),
+    )
+    by_hour = Window.partitionBy(*_ITEM).orderBy("hour")
+    retitled = ~F.equal_null("first_title", "title_before_hour")
+    edits = F.col("opens_with_edit").cast("int") + F.col("later_edits")
+    return (
+        hours.withColumn("title_before_hour", F.lag("last_title").over(by_hour))
+        .withColumn("opens_with_edit", (F.row_number().over(by_hour) > 1) & retitled)
+        .where(edits > 0)
+        .withColumn("edits_at_opening", F.sum(edits).over(by_hour) - F.col("later_edits"))
     )
 
 
@@ -106,46 +115,57 @@ def article_dwell(entries: DataFrame, max_gap: timedelta = timedelta(hours=12))
     """Each stay of an article in its feed: from when to when, in how many polls, and how high.
 
     An absence longer than ``max_gap`` ends a stay; the default outlasts the nightly pause.
-    Sightings are first reduced to time buckets of that length, inside which no stay can end.
+    Sightings are first reduced to time buckets of that length, inside which no stay can end. A
+    stay goes by the number of its first bucket.
     """
-    extent = [
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.min("best_pos").alias("best_pos"),
-    ]
-    sightings = with_compact_key(entries).select(
+    in_time = Window.partitionBy(KEY).orderBy("first_seen", "earlier_bucket")
+    seen_until = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    absence_us = F.unix_micros("first_seen") - F.unix_micros(seen_until)
+    opens_stay = F.coalesce(absence_us > max_gap // timedelta(microseconds=1), F.lit(True))
+    new_to_stay = F.isnull("earlier_bucket") | (F.col("earlier_bucket") < F.col("stay"))
+    return (
+        _polls_per_bucket(with_compact_key(entries), int(max_gap.total_seconds()))
+        .withColumn("opens_stay", opens_stay)
+        .withColumn("stay", F.max(F.when(F.col("opens_stay"), F.col("bucket"))).over(in_time))
+        .groupBy(KEY, "stay")
+        .agg(*_extent(), F.sum(F.when(new_to_stay, F.col("polls"))).alias("polls"))
+        .select(KEY, "first_seen", "last_seen", "polls", "best_pos")
+        .transform(with_key_as_text)
+    )
+
+
+def _polls_per_bucket(keyed: DataFrame, bucket_s: int) -> DataFrame:
+    """Count each article's polls per time bucket.
+
+    A poll whose rows carry several times can reach into two buckets, yet must count once per
+    stay. Polls are therefore counted apart by the ``earlier_bucket`` that they were last seen in.
+    """
+    sightings = keyed.select(
         KEY,
         "poll_id",
-        time_bucket(F.col("fetched_at"), int(max_gap.total_seconds())).alias("bucket"),
+        time_bucket(F.col("fetched_at"), bucket_s).alias("bucket"),
         F.col("fetched_at").alias("first_seen"),
         F.col("fetched_at").alias("last_seen"),
         F.col("feed_pos").alias("best_pos"),
     )
-    # A poll whose rows carry several times can reach into two buckets, yet counts once per stay.
     same_poll = Window.partitionBy(KEY, "poll_id").orderBy("bucket")
-    pieces = (
+    return (
         sightings.groupBy(KEY, "poll_id", "bucket")
-        .agg(*extent)
+        .agg(*_extent())
         .withColumn("earlier_bucket", F.lag("bucket").over(same_poll))
         .groupBy(KEY, "bucket", "earlier_bucket")
-        .agg(*extent, F.count("*").alias("polls"))
-    )
-    in_time = Window.partitionBy(KEY).orderBy("first_seen", "earlier_bucket")
-    seen_until = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    absence_us = F.unix_micros("first_seen") - F.unix_micros(seen_until)
-    opens_stay = F.coalesce(absence_us > max_gap // timedelta(microseconds=1), F.lit(True))
-    stay = F.max(F.when(F.col("opens_stay"), F.col("bucket"))).over(in_time)
-    new_to_stay = F.isnull("earlier_bucket") | (F.col("earlier_bucket") < F.col("stay"))
-    return (
-        pieces.withColumn("opens_stay", opens_stay)
-        .withColumn("stay", stay)
-        .groupBy(KEY, "stay")
-        .agg(*extent, F.sum(F.when(new_to_stay, F.col("polls"))).alias("polls"))
-        .select(KEY, "first_seen", "last_seen", "polls", "best_pos")
-        .transform(with_key_as_text)
+        .agg(*_extent(), F.count("*").alias("polls"))
     )
 
 
+def _extent() -> list[Column]:
+    return [
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.min("best_pos").alias("best_pos"),
+    ]
+
+
 def story_versions(entries: DataFrame) -> DataFrame:
     """Group article keys into stories, through any chain of ids and links shared in a source.
 

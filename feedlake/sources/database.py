@@ -70,16 +70,20 @@ class DatabaseTable:
     @classmethod
     def embedded(cls, spark: SparkSession, name: str = "news_data") -> DatabaseTable:
         """A table in a Derby database inside Spark's own JVM, for trials on one machine."""
-        folder = urlsplit(shared_folder(spark))
-        if not runs_in_one_process(spark) or folder.scheme not in ("", "file"):
+        if not runs_in_one_process(spark):
             raise ValueError(
-                "An embedded database needs a single-process session and a local folder; "
-                f"set {SETTING_PREFIX}url to a database that all executors can reach"
+                "Only its own process can see an embedded database; "
+                f"set {SETTING_PREFIX}url to one that all executors can reach"
             )
+        folder = urlsplit(shared_folder(spark))
         home = f"{folder.path}/feedlake-database-{spark.sparkContext.applicationId}"
-        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{home}.log")
+        if folder.scheme in ("", "file"):
+            spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{home}.log")
+        else:
+            home = f"memory:{home}"
         # Derby keeps text as CLOB, which it cannot compare, so Spark has to do the filtering.
-        return cls(spark, f"jdbc:derby:{home};create=true", name, {"pushDownPredicate": "false"}, 4)
+        properties = {"pushDownPredicate": "false"}
+        return cls(spark, f"jdbc:derby:{home};create=true", name, properties, connections=4)
 
     def exists(self) -> bool:
         """Ask the catalog. A database that cannot be reached is an error, not a missing table."""

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -70,22 +70,24 @@ class SourceWindows:
         )
 
     def _marks(self, entries: DataFrame) -> DataFrame:
-        """A headline is marked in each of its windows; an entry only once, as its counts add up."""
-
-        def on_entry_mark(name: str) -> Column:
-            return F.when(F.col("mark") == 0, F.col(name)).alias(name)
+        """Mark 0 stands for the entry, and marks from 1 on for its headline in each window.
 
+        An entry is marked only in the window that ends first, since counts of entries add up
+        over slides. Counts of distinct headlines do not.
+        """
+        is_entry = F.col("mark") == 0
         headline = F.unhex(F.sha2(headline_or_placeholder(F.col("title")), 256))
-        last_slide = time_bucket(F.col("fetched_at"), self.slide_s) + F.greatest("mark", F.lit(1))
+        slide = time_bucket(F.col("fetched_at"), self.slide_s)
+        end_s = (slide + F.greatest("mark", F.lit(1))) * self.slide_s
         return (
             entries.withColumn("headline", headline)
             .withColumn("mark", F.explode(F.lit(list(range(self.slides + 1)))))
             .select(
                 "source",
-                F.timestamp_seconds(last_slide * self.slide_s).alias("window_end"),
-                on_entry_mark("poll_id"),
-                on_entry_mark("feed_pos"),
-                F.when(F.col("mark") > 0, F.col("headline")).alias("headline"),
+                F.timestamp_seconds(end_s).alias("window_end"),
+                F.when(is_entry, F.col("poll_id")).alias("poll_id"),
+                F.when(is_entry, F.col("feed_pos")).alias("feed_pos"),
+                F.when(~is_entry, F.col("headline")).alias("headline"),
             )
         )
 
