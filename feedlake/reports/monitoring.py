@@ -17,6 +17,7 @@ from feedlake.functions.dates import (
 )
 from feedlake.functions.keys import with_compact_key
 from feedlake.operators.dedupe import first_sightings
+from feedlake.operators.slices import with_slices
 from feedlake.schemas import KEY
 from feedlake.sources.documents import succeeded
 
@@ -121,29 +122,30 @@ def source_freshness(
     now: datetime | None = None,
     stale_after: timedelta = timedelta(hours=24),
 ) -> DataFrame:
-    """Whether each source is registered and is fresh, stale or never seen; its longest silence.
-
-    Gaps are found inside each hour and then between hours, so no task sorts a whole source.
-    """
-    loaded = F.col("load_date_time")
-    loads = news.select("source", loaded, time_bucket(loaded, HOUR_S).alias("hour")).distinct()
-    in_hour = Window.partitionBy("source", "hour").orderBy(loaded)
-    hours = (
-        loads.withColumn("gap", seconds_between(F.lag(loaded).over(in_hour), loaded))
-        .groupBy("source", "hour")
-        .agg(F.min(loaded).alias("first"), F.max(loaded).alias("last"), F.max("gap").alias("gap"))
-    )
-    hour_before = F.lag("last").over(Window.partitionBy("source").orderBy("hour"))
-    sources = (
-        hours.withColumn("gap", F.greatest("gap", seconds_between(hour_before, F.col("first"))))
-        .groupBy("source")
-        .agg(F.max("last").alias("last_load"), F.max("gap").alias("longest_gap_s"))
-    )
+    """Whether each source is registered and is fresh, stale or never seen; its longest silence."""
     state = (
         F.when(F.isnull("last_load"), "never")
         .when(F.col("last_load") < F.lit((now or datetime.now(UTC)) - stale_after), "stale")
         .otherwise("fresh")
     )
     registered = registry.select("source", F.lit(True).alias("registered"))
-    both = registered.join(sources, "source", "full").fillna({"registered": False})
+    both = registered.join(_load_gaps(news), "source", "full").fillna({"registered": False})
     return both.withColumn("state", state)
+
+
+def _load_gaps(news: DataFrame) -> DataFrame:
+    """Each source's last load and longest gap: inside slices of its loads, then between them."""
+    loaded = F.col("load_date_time")
+    loads = with_slices(news.select("source", loaded).distinct(), ["source"], ["load_date_time"])
+    load_before = F.lag(loaded).over(Window.partitionBy("source", "slice").orderBy(loaded))
+    slices = (
+        loads.withColumn("gap", seconds_between(load_before, loaded))
+        .groupBy("source", "slice")
+        .agg(F.min(loaded).alias("first"), F.max(loaded).alias("last"), F.max("gap").alias("gap"))
+    )
+    slice_before = F.lag("last").over(Window.partitionBy("source").orderBy("slice"))
+    return (
+        slices.withColumn("gap", F.greatest("gap", seconds_between(slice_before, F.col("first"))))
+        .groupBy("source")
+        .agg(F.max("last").alias("last_load"), F.max("gap").alias("longest_gap_s"))
+    )

@@ -11,11 +11,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions.dates import DAY_S, HOUR_S, time_bucket
+from feedlake.functions.dates import DAY_S, time_bucket
 from feedlake.functions.keys import with_compact_key, with_key, with_key_as_text
 from feedlake.operators.components import connected_components
 from feedlake.operators.dedupe import POLL_ORDER, first_per_key
-from feedlake.operators.joins import join_null_safe
+from feedlake.operators.slices import with_slices
 from feedlake.operators.totals import with_group_totals
 from feedlake.schemas import KEY
 from feedlake.session import cut_lineage
@@ -25,7 +25,7 @@ PLACEHOLDER_IDS = ("", "0")
 PLACEHOLDER_LINK = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/?)?\z"
 
 _ITEM = ("source", "id")
-_ITEM_HOUR = (*_ITEM, "hour")
+_ITEM_SLICE = (*_ITEM, "slice")
 
 
 def reused_titles(entries: DataFrame) -> DataFrame:
@@ -57,19 +57,19 @@ def reused_titles(entries: DataFrame) -> DataFrame:
 def headline_edits(entries: DataFrame) -> DataFrame:
     """Every change of an item's title from one poll to the next, numbered per item.
 
-    An item is a publisher's id within a source. Edits are found inside each hour, and hourly
-    summaries then supply the edits between hours and the running number.
+    An item is a publisher's id within a source. Edits are found inside slices of an item's
+    sightings, and the slices' summaries then supply the edits between them and the running number.
     """
     identified = entries.where(~F.col("id").isin(*PLACEHOLDER_IDS))
     sightings = first_per_key(
         identified.select(*_ITEM, *POLL_ORDER, "title"), [*_ITEM, "poll_id"], ["feed_pos"]
     )
-    titles = _titles_in_each_hour(sightings)
-    opens_hour = F.col("step") == 0
-    old_title = F.when(opens_hour, F.col("title_before_hour")).otherwise(F.col("title_before"))
+    titles = cut_lineage(_titles_in_each_slice(sightings))
+    opens_slice = F.col("step") == 0
+    old_title = F.when(opens_slice, F.col("title_before_slice")).otherwise(F.col("title_before"))
     return (
-        join_null_safe(titles, _hours_with_edits(titles), _ITEM_HOUR)
-        .where(~opens_hour | F.col("opens_with_edit"))
+        titles.join(_slices_with_edits(titles), list(_ITEM_SLICE))
+        .where(~opens_slice | F.col("opens_with_edit"))
         .select(
             *_ITEM,
             (F.col("edits_at_opening") + F.col("step")).cast("int").alias("edit_no"),
@@ -81,33 +81,34 @@ def headline_edits(entries: DataFrame) -> DataFrame:
     )
 
 
-def _titles_in_each_hour(sightings: DataFrame) -> DataFrame:
-    """An item's first sighting of each hour as ``step`` 0, then each that changes the title."""
-    in_hour = Window.partitionBy(*_ITEM_HOUR).orderBy("fetched_at", "poll_id")
-    step = F.row_number().over(in_hour) - 1
+def _titles_in_each_slice(sightings: DataFrame) -> DataFrame:
+    """A slice's first sighting as ``step`` 0, then each of those that change the title."""
+    order = ("fetched_at", "poll_id")
+    in_slice = Window.partitionBy(*_ITEM_SLICE).orderBy(*order)
+    step = F.row_number().over(in_slice) - 1
     return (
-        sightings.withColumn("hour", time_bucket(F.col("fetched_at"), HOUR_S))
-        .withColumns({"step": step, "title_before": F.lag("title").over(in_hour)})
+        with_slices(sightings, _ITEM, order)
+        .withColumns({"step": step, "title_before": F.lag("title").over(in_slice)})
         .where((F.col("step") == 0) | ~F.equal_null("title", "title_before"))
         .withColumn("step", step)
     )
 
 
-def _hours_with_edits(titles: DataFrame) -> DataFrame:
-    """For each such hour of an item, its title and its number of edits as the hour opens."""
-    hours = titles.groupBy(*_ITEM_HOUR).agg(
+def _slices_with_edits(titles: DataFrame) -> DataFrame:
+    """For each such slice, the item's title before it and its number of edits as it opens."""
+    slices = titles.groupBy(*_ITEM_SLICE).agg(
         F.min_by("title", "step").alias("first_title"),
         F.max_by("title", "step").alias("last_title"),
         F.max("step").alias("later_edits"),
     )
-    by_hour = Window.partitionBy(*_ITEM).orderBy("hour")
-    retitled = ~F.equal_null("first_title", "title_before_hour")
+    by_slice = Window.partitionBy(*_ITEM).orderBy("slice")
+    retitled = ~F.equal_null("first_title", "title_before_slice")
     edits = F.col("opens_with_edit").cast("int") + F.col("later_edits")
     return (
-        hours.withColumn("title_before_hour", F.lag("last_title").over(by_hour))
-        .withColumn("opens_with_edit", (F.row_number().over(by_hour) > 1) & retitled)
+        slices.withColumn("title_before_slice", F.lag("last_title").over(by_slice))
+        .withColumn("opens_with_edit", (F.row_number().over(by_slice) > 1) & retitled)
         .where(edits > 0)
-        .withColumn("edits_at_opening", F.sum(edits).over(by_hour) - F.col("later_edits"))
+        .withColumn("edits_at_opening", F.sum(edits).over(by_slice) - F.col("later_edits"))
     )
 
 

@@ -82,11 +82,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into the shared folder, where the result outlives any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where the result outlives any executor.
+
+    A written table has a true size. ``checkpoint()`` would carry the plan's estimate forward, and
+    in a loop of joins that number grows until planning alone takes hours.
+    """
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

@@ -2,7 +2,7 @@
 
 A *run* is a stretch of failures of one source together with the success that ends it, if any.
 Adjacent runs combine into longer ones by the same rule at any size, so attempts are folded inside
-each hour first and only the runs at the hours' edges are folded per source. No task has to sort
+slices first and only the runs at the slices' edges are folded per source. No task has to sort
 all attempts of a busy source, as per-source streaming state would.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlake.functions.dates import HOUR_S, time_bucket
+from feedlake.operators.slices import with_slices
 from feedlake.schemas import LONG, STRING, TIMESTAMP, record
 from feedlake.sources.documents import succeeded
 from feedlake.sources.versioned import VersionedTable
@@ -30,6 +30,8 @@ _RUNS = record(
     recovered_at=TIMESTAMP,
 )
 
+_ORDER = ("started_at", "first_response_id")
+
 
 @dataclass(frozen=True)
 class FeedOutages:
@@ -66,30 +68,29 @@ class FeedOutages:
             F.when(~ok, fetched_at).alias("last_failure_at"),
             (~ok).cast("long").alias("failures"),
             F.when(ok, fetched_at).alias("recovered_at"),
-            time_bucket(fetched_at, HOUR_S).alias("hour"),
         )
-        # A run with a success on both sides, inside its hour, cannot grow any more.
+        # A run with a success on both sides, inside its slice, cannot grow any more.
         complete = (F.col("run") > 0) & F.isnotnull("recovered_at")
-        hourly_runs = (
-            _fold(single_runs, ["source", "hour"])
+        slice_runs = (
+            _fold(with_slices(single_runs, ["source"], _ORDER), ["source", "slice"])
             .where(~complete | (F.col("failures") >= self.min_failures))
             .select(*_RUNS.names, F.when(complete, F.col("first_response_id")).alias("apart"))
         )
         still_open = self._table.read().where(F.isnull("recovered_at"))
-        pieces = hourly_runs.unionByName(still_open, allowMissingColumns=True)
+        pieces = slice_runs.unionByName(still_open, allowMissingColumns=True)
         runs = _fold(pieces, ["source", "apart"]).where(F.col("failures") > 0)
         self._table.commit(runs, f"batch-{batch_id}")
 
 
 def _fold(runs: DataFrame, group: Sequence[str]) -> DataFrame:
     """Join each group's consecutive runs up to every success, numbering the results in ``run``."""
-    in_order = Window.partitionBy(*group).orderBy("started_at", "first_response_id")
+    in_order = Window.partitionBy(*group).orderBy(*_ORDER)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
         runs.withColumn("run", F.count("recovered_at").over(earlier))
         .groupBy(*group, "run")
         .agg(
-            F.min(F.struct("started_at", "first_response_id")).alias("first"),
+            F.min(F.struct(*_ORDER)).alias("first"),
             F.max("last_failure_at").alias("last_failure_at"),
             F.sum("failures").alias("failures"),
             F.max("recovered_at").alias("recovered_at"),

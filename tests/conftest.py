@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import pytest
 from pyspark import cloudpickle
@@ -30,6 +31,22 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture
+def as_on_a_cluster(spark) -> Iterator[None]:
+    """Keep small inputs in many partitions and out of broadcasts, as large ones would be."""
+    settings = {
+        "spark.sql.shuffle.partitions": "24",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    usual = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in usual.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -58,9 +58,7 @@ def test_rankings_limit_each_group_before_the_shuffle(spark, awkward_dir, query)
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
 
 
-@pytest.mark.parametrize(
-    "query", [dashboards.publishing_hours, dashboards.headline_words, audits.headline_edits]
-)
+@pytest.mark.parametrize("query", [dashboards.publishing_hours, dashboards.headline_words])
 def test_a_report_that_joins_its_own_summary_scans_once(spark, awkward_dir, query):
     result = query(spark, awkward_dir)
     result.collect()

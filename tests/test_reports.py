@@ -2,6 +2,8 @@
 
 from datetime import date, timedelta
 
+import pytest
+
 from feedlake.functions.dates import ALL_DATES, DateRange, date_in_zone
 from feedlake.reports import dashboards, monitoring, stories, tone, topics
 from feedlake.schemas import FEED_ENTRIES, FEED_REGISTRY, FEED_RESPONSES, NEWS_DATA
@@ -92,7 +94,8 @@ def test_a_stay_survives_a_gap_of_exactly_twelve_hours(spark):
     assert listed(stays, "polls", "last_seen") == [(1, MORNING + times[2]), (2, MORNING + half_day)]
 
 
-def test_edits_are_numbered_across_hours_and_a_return_is_an_edit(spark):
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_edits_are_numbered_across_slices_and_a_return_is_an_edit(spark):
     titles = {0: "A", 10: "A", 20: "B", 40: "B", 100: None, 110: None, 5000: "A"}
     entries = polls(spark, *[(timedelta(minutes=at), titles[at], {"id": "7"}) for at in titles])
     assert listed(stories.headline_edits(entries), "edit_no", "old_title", "new_title") == [
@@ -102,6 +105,7 @@ def test_edits_are_numbered_across_hours_and_a_return_is_an_edit(spark):
     ]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_story_follows_a_long_chain_of_ids_and_links_but_no_placeholder(spark):
     chain = [
         (timedelta(days=n), f"Take {n}", {"id": f"i{n // 2}", "link": f"x://h/{(n + 1) // 2}"})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.dates import DateRange
 from feedlake.queries import loads, loads_sql
 from feedlake.schemas import DATE, INT, STRING, record
-from feedlake.session import shared_folder, spread
+from feedlake.session import cut_lineage, shared_folder, spread
 from feedlake.sources.layer import SMALL_APPEND_ROWS, Layer
 from feedlake.sources.object_store import ObjectStore
 from feedlake.sources.versioned import SNAPSHOT, VersionedTable
@@ -170,6 +170,13 @@ def test_the_shared_folder_comes_from_the_session_and_a_cluster_must_name_one():
         shared_folder(cluster)
 
 
+def test_size_estimates_do_not_grow_in_a_loop_that_cuts_its_lineage(spark):
+    rows = spark.range(10)
+    for _ in range(4):
+        rows = cut_lineage(rows.join(rows.select("id"), "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**20
+
+
 def test_only_scans_with_fewer_splits_than_cores_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(100, numPartitions=cores)

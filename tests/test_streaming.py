@@ -161,6 +161,7 @@ def test_an_outage_appears_with_its_third_failure_and_ends_with_a_success(spark,
     assert after(r4=500, r5=399, r6=500) == [(4, MORNING + timedelta(5))]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
 def test_outages_equal_a_walk_through_all_attempts(spark, tmp_path, awkward_dir, deliver):
     attempts = table_rows(awkward_dir, "feed_responses")
     attempts.sort(key=lambda row: (row["fetched_at"], row["response_id"]))
