@@ -18,4 +18,7 @@ def with_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     The cuts come from sampling and differ between evaluations. Cut the lineage before using
     anything derived from them twice.
     """
-    return rows.repartitionByRange(*group, *order).withColumn("slice", F.spark_partition_id())
+    sliced = rows.repartitionByRange(*group, *order).withColumn("slice", F.spark_partition_id())
+    # This takes the place of the window's own shuffle, which could hash several slices together.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartitionById(partitions, "slice")
