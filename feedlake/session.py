@@ -85,7 +85,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result outlives any executor.
 
     A written table has a true size. ``checkpoint()`` would carry the plan's estimate forward, and
-    in a loop of joins that number grows until planning alone takes hours.
+    in a loop of joins that number grows until planning stalls.
     """
     folder = scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
