@@ -24,6 +24,11 @@ class Folder:
         """Whether the folder itself, or ``name`` inside it, exists."""
         return self._files.exists(self._path(name))
 
+    def create(self) -> str:
+        """Make the folder if it is missing, and return its full URI, scheme included."""
+        self._files.mkdirs(self._path(""))
+        return self._files.makeQualified(self._path("")).toUri().toString()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's children; none if it does not exist."""
         if not self.exists():
