@@ -1,4 +1,4 @@
-"""Connected components of a graph whose nodes are strings.
+"""Connected components of a graph whose nodes are strings or integers.
 
 Each task first labels the edges of its own partition. Components that span partitions are then
 merged by alternating large-star and small-star steps (Kiveris et al., "Connected Components in
@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame, locality: Sequence[str] = ()) -> Data
     """
     if locality:
         edges = edges.hint("rebalance", *locality)
-    labels = cut_lineage(edges.select("a", "b").mapInArrow(_label_chunks, "a string, b string"))
+    edges = edges.select("a", "b")
+    labels = cut_lineage(edges.mapInArrow(_label_chunks, edges.schema.toNullable()))
     roots = labels.groupBy("a").agg(F.min("b").alias("root"))
     merged = _contract(_links_between_neighbours(labels)).toDF("root", "component")
     return roots.join(merged, "root", "left").select(
@@ -83,15 +84,16 @@ def _label_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         chunk.append(batch)
         size += batch.num_rows
         if size >= EDGES_PER_CHUNK:
-            yield _label(pa.Table.from_batches(chunk))
+            yield local_components(pa.Table.from_batches(chunk))
             chunk, size = [], 0
     if size:
-        yield _label(pa.Table.from_batches(chunk))
+        yield local_components(pa.Table.from_batches(chunk))
 
 
-def _label(edges: pa.Table) -> pa.RecordBatch:
+def local_components(edges: pa.Table) -> pa.RecordBatch:
     """One edge from each node to the smallest node that ``edges`` connect it with."""
-    nodes = pc.unique(pa.chunked_array(edges["a"].chunks + edges["b"].chunks)).sort()
+    ends = pa.chunked_array(edges["a"].chunks + edges["b"].chunks, edges["a"].type)
+    nodes = pc.unique(ends).sort()
     a, b = (pc.index_in(edges[end], nodes).to_numpy() for end in ("a", "b"))
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
