@@ -37,6 +37,10 @@ SMALL_SHARDS, SMALL_SHARD_BYTES = 24, 500_000
 FAN_OUT = 1024
 RELAY_BYTES = 1 << 22
 
+# A parcel starts with its number of records. If that is 0, its shard and sealed content follow.
+SEALED_HEADER = "<Iq"
+NO_RECORDS = bytes(4)
+
 
 @dataclass(frozen=True)
 class Post:
@@ -58,10 +62,14 @@ class Post:
         """
         return _pack(to // self._spans()[0], [*columns, to])
 
+    def seal(self, to: int, content: bytes) -> pa.Table:
+        """A parcel without records that takes ``content`` to one shard. See :func:`sealed`."""
+        blob = struct.pack(SEALED_HEADER, 0, to) + content
+        return pa.table({"shard": [to // self._spans()[0]], "data": [blob]})
+
     def gather(self, parcels: DataFrame, work: Callable, schema: str = PARCELS) -> DataFrame:
         """Call ``work(shard, parcels)`` for each shard that gets any."""
-        by_shard = self.deliver(parcels).groupBy("shard")
-        return by_shard.applyInArrow(lambda key, mail: work(key[0].as_py(), mail), schema)
+        return by_shard(self.deliver(parcels), work, schema)
 
     def deliver(self, parcels: DataFrame) -> DataFrame:
         """Take freshly packed parcels through all hops but the last, which is a ``groupBy``."""
@@ -102,8 +110,7 @@ class Shards:
 
     def each(self, work: Callable, schema: str = PARCELS) -> DataFrame:
         """Call ``work(shard, rows)`` for each shard."""
-        by_shard = self.rows.groupBy("shard")
-        return by_shard.applyInArrow(lambda key, rows: work(key[0].as_py(), rows), schema)
+        return by_shard(self.rows, work, schema)
 
     def each_with(self, parcels: DataFrame, work: Callable, schema=PARCELS) -> DataFrame:
         """Call ``work(shard, rows, parcels)`` for each shard, with the parcels sent to it."""
@@ -118,6 +125,11 @@ class Shards:
         return self.post.gather(reports, partial(_answer_repeats, self.post))
 
 
+def by_shard(rows: DataFrame, work: Callable, schema: str = PARCELS) -> DataFrame:
+    """Call ``work(shard, its rows)`` for each shard."""
+    return rows.groupBy("shard").applyInArrow(lambda key, own: work(key[0].as_py(), own), schema)
+
+
 def side_by_side(left: DataFrame, right: DataFrame, work: Callable, schema=PARCELS) -> DataFrame:
     """Call ``work(shard, left rows, right rows)`` for each shard that either side has."""
     paired = left.groupBy("shard").cogroup(right.toDF(*right.columns).groupBy("shard"))
@@ -137,9 +149,16 @@ def corpus_counts(parcels: pa.Table, keys: np.ndarray) -> np.ndarray:
     return np.append(counts, 1)[places.fill_null(-1).to_numpy()]
 
 
-def unpack(parcels: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
+def sealed(parcels: pa.Table) -> list[bytes]:
+    """The contents of the sealed parcels among ``parcels``."""
+    start = struct.calcsize(SEALED_HEADER)
+    return [blob[start:] for blob in parcels["data"].to_pylist() if blob.startswith(NO_RECORDS)]
+
+
+def unpack(parcels: pa.Table | pa.RecordBatch, width: int | None = None) -> np.ndarray:
     """The first ``width`` columns of the records in ``parcels``, which arrive in any order."""
-    blobs = parcels["data"].to_pylist()
+    blobs = [blob for blob in parcels["data"].to_pylist() if not blob.startswith(NO_RECORDS)]
+    width = width or max((blob[4] for blob in blobs), default=1)
     counts = [struct.unpack_from("<I", blob)[0] for blob in blobs]
     columns = np.zeros((width, sum(counts)), "<i8")
     digits = columns.view(np.uint8).reshape(width, sum(counts), 8)
@@ -190,8 +209,12 @@ def _relay(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         sizes = pc.binary_length(batch["data"]).to_numpy()
         for rows in arrays.batches_by_weight(sizes, RELAY_BYTES):
-            columns = unpack(batch[rows], width=batch["data"][0].as_py()[4])
+            columns = unpack(batch[rows])
             yield from _pack(columns[-1] // span, list(columns)).to_batches()
+            for blob in batch["data"][rows].to_pylist():
+                if blob.startswith(NO_RECORDS):
+                    _, to = struct.unpack_from(SEALED_HEADER, blob)
+                    yield pa.record_batch({"shard": [to // span], "data": [blob]})
 
 
 def _report_keys(post: Post, bits: int, keys_of: Callable, shard: int, rows: pa.Table) -> pa.Table:
