@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm.decontamination import find_overlaps
+from feedlake.llm.jaccard import similar_groups
 from feedlake.llm.language import identify_language, learn_profiles
+from feedlake.llm.neighbours import VectorIndex
 from feedlake.llm.packing import pack_pieces
+from feedlake.llm.pitman_yor import score_documents
 from feedlake.llm.substrings import find_repeats
 from feedlake.llm.tokens import tokenize_into_pieces
 from feedlake.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
@@ -57,6 +60,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, at a measured recall of 0.95."""
+    embeddings = corpus_table(spark, data_dir, "embeddings")
+    index, queries = VectorIndex.build(embeddings), embeddings.where(F.col("vec_id") % 20 == 0)
+    return index.search(queries, index.calibrate(queries).probes)
+
+
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and a digest of the items it holds."""
     tables = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -77,6 +87,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out(4).alias("held_out"), "score", "predicted")
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by a Jaccard similarity of 0.75 on five words."""
+    return similar_groups(corpus_table(spark, data_dir, "documents"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, then report each one's record as it is read back."""
     folder = scratch_folder(spark, "archives")
@@ -84,6 +99,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_revisits(read_archives(spark, folder))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability and perplexity under a model of six sevenths of the corpus."""
+    documents = corpus_table(spark, data_dir, "documents")
+    return score_documents(documents.select("doc_id", "text", held_out(7).alias("held_out")))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum."""
     pieces = tokenize_into_pieces(corpus_table(spark, data_dir, "documents"), default_tokenizer())

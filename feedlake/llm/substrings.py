@@ -73,8 +73,8 @@ def find_repeats(
 
 
 def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
-    """``documents`` with the same rows and columns, and each ``text`` without its repeats."""
-    found = find_repeats(documents, window)
+    """``documents`` with each ``text`` freed of its repeats. One that loses every word goes."""
+    found = find_repeats(documents, window).where("n_removed = 0 OR n_removed < n_words")
     columns = [
         F.col(name) if name.lower() in ("doc_id", "text") else F.col("others")[name].alias(name)
         for name in documents.columns
