@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedlake.sources.tables import TABLES
-
 
 def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=UTC)
@@ -45,10 +43,9 @@ def column(result: DataFrame, name: str) -> list:
 def sql_rows(statement: str, data_dir: str) -> list[dict]:
     """Run DuckDB SQL over the tables in ``data_dir``."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return pa.table(connection.sql(statement)).to_pylist()
 
 
