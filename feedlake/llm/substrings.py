@@ -68,7 +68,7 @@ def find_repeats(
         .mapInArrow(partial(_parse_blocks, shards.post, window), PARCELS)
     )
     schema = f"doc_id long, n_words long, n_removed long, spans {SPANS}, text string"
-    schema = StructType.fromDDL(schema).add("others", rows.schema["others"].dataType.toNullable())
+    schema = StructType.fromDDL(schema).add("others", rows.schema["others"].dataType)
     return shards.each_with(duplicates, _cut_duplicates, schema)
 
 
@@ -92,11 +92,11 @@ def repeated_windows(symbols: np.ndarray, offsets: np.ndarray, window: int) -> n
     across = [np.empty(0, np.int64)]
     while (unparsed := cursor <= last).any():
         cursor, last = cursor[unparsed], last[unparsed]
-        factor = np.maximum(index.longest(cursor), 1)
+        factor = index.longest(cursor)
         inside = np.maximum(factor - window + 1, 0)
         repeated[arrays.ranges(cursor, inside)] = True
         first = cursor + np.maximum(inside, 1)
-        cursor = cursor + factor
+        cursor = cursor + np.maximum(factor, 1)
         across.append(arrays.ranges(first, np.minimum(cursor, last + 1) - first))
     across = np.concatenate(across)
     repeated[across] = index.longest(across) >= window
@@ -112,16 +112,17 @@ class _Anchoring:
     key_bits: int
 
     def anchors(self, rows: pa.Table) -> np.ndarray:
-        """The anchor of each passage."""
+        """The anchor of each passage; twice if the passage may repeat a window of its own."""
         words = Words.of(rows["text"])
-        return self._runs(words, words.hashes())[0]
+        anchors, _, _, echoes = self._runs(words, words.hashes())
+        return np.repeat(anchors, 1 + echoes)
 
     def passages(self, shard: int, rows: pa.Table, repeated_anchors: pa.Table) -> pa.Table:
         """The passages that may repeat. One that the shard has already sent goes without words."""
         rows = _in_order(rows)
         words = Words.of(rows["text"])
         hashes = words.hashes()
-        anchor, start, windows = self._runs(words, hashes)
+        anchor, start, windows, _ = self._runs(words, hashes)
         count = corpus_counts(repeated_anchors, anchor)
         whole, crowded = (count > 1) & (count <= self.crowd), count > self.crowd
 
@@ -149,8 +150,8 @@ class _Anchoring:
             }
         )
 
-    def _runs(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each passage's anchor, first word and number of windows."""
+    def _runs(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each passage's anchor, first word, number of windows, and whether a phrase recurs in it."""
         phrase = max(1, 2 * self.window // 5)
         reach = self.window - phrase + 1
         starts = words.window_starts(self.window)
@@ -161,7 +162,12 @@ class _Anchoring:
         parts = -(-np.diff(edges) // reach)
         firsts = np.repeat(edges[:-1], parts) + reach * arrays.ranges(0, parts)
         anchors = arrays.mix(least[firsts]) >> (64 - self.key_bits)
-        return anchors, starts[firsts], np.diff(firsts, append=len(starts))
+        recurs = np.zeros(len(phrases), bool)
+        for period in range(1, reach):
+            recurs[:-period] |= phrases[:-period] == phrases[period:]
+        offsets = np.append(firsts, len(starts))
+        echoes = arrays.row_sums(recurs[starts], offsets) > 0
+        return anchors, starts[firsts], np.diff(offsets), echoes
 
 
 def _quoted(name: str) -> str:
