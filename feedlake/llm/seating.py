@@ -82,10 +82,10 @@ class Seating:
 
             np.cumsum(weights, out=running[1:])
             low, high = running[places[wanted]], running[places[wanted + 1]]
-            # Those who stand at the same time would have drawn others to their tables.
-            standing = np.diff(arrays.runs(wanted))
-            seated = (customers[wanted] - np.repeat(standing, standing)) / (customers[wanted] - 1)
-            opening = seated * self._new_table(priors, wanted)
+            # One by one, a customer would find half of the others who stand already seated again.
+            standing = np.bincount(wanted)[wanted]
+            seated = customers[wanted] - standing
+            opening = self._new_table(priors, wanted) * seated / (seated + (standing - 1) / 2)
             draw = low + random.random(len(moving)) * (high - low + opening)
             opens = draw >= high
             chosen = np.where(opens, spare[moving], np.searchsorted(running, draw, "right") - 1)
