@@ -5,8 +5,8 @@
 2. The remaining sets meet in the inverted lists of their segment signatures. Each list names one
    probing set as its *pivot*, and every member is verified against that pivot, so a list of ``n``
    near copies costs ``n`` comparisons.
-3. Any other link joins two sets that lists connect. Where lists connect sets that step 2 left in
-   different groups, those groups are compared with each other, in blocks of bounded size.
+3. Any other link joins two members of one list, and matters only if step 2 left them in different
+   groups. Such lists form clusters, whose groups are compared with each other in bounded blocks.
 """
 
 from __future__ import annotations
@@ -89,7 +89,7 @@ def keep_one_per_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _components_of(sets: DataFrame, join: _Join, shard_bytes: int) -> DataFrame:
-    """``(doc_id, component)`` for those of the distinct ``sets`` that meet another in a list."""
+    """``(doc_id, component)`` for those of the distinct ``sets`` that are linked with another."""
     shards = Shards.deal(sets.select("doc_id", "text", "frequency"), "text", shard_bytes)
     entries = shards.each(partial(join.list_entries, shards.post))
     pivots = shards.post.gather(entries, partial(_choose_pivots, shards.post))
@@ -97,13 +97,20 @@ def _components_of(sets: DataFrame, join: _Join, shard_bytes: int) -> DataFrame:
     candidates = candidates.join(sets.select(F.col("doc_id").alias("pivot"), "text"), "pivot")
     verdicts = cut_lineage(side_by_side(shards.rows, candidates, join.verify, VERDICTS))
 
-    clusters = _connected(verdicts).toDF("doc_id", "cluster")
-    linked = _connected(verdicts.where("linked")).toDF("doc_id", "component")
-    nodes = clusters.join(linked, "doc_id", "left")
-    nodes = cut_lineage(nodes.withColumn("component", F.coalesce("component", "doc_id")))
+    linked = cut_lineage(_connected(verdicts.where("linked")).toDF("doc_id", "component"))
+    members = verdicts.select("a", "b").join(linked.toDF("a", "component"), "a", "left")
+    members = members.withColumn("component", F.coalesce("component", "a"))
+    is_mixed = F.min("component") != F.max("component")
+    mixed = cut_lineage(with_group_totals(members, ["b"], "a", mixed=is_mixed).where("mixed"))
+    if mixed.isEmpty():
+        return linked
+
+    nodes = mixed.select(F.col("a").alias("doc_id"), "component").distinct()
+    nodes = nodes.join(_connected(mixed).toDF("doc_id", "cluster"), "doc_id")
     merged = _connected(cut_lineage(_links_between_groups(sets, nodes, join)))
-    merged = nodes.join(merged.toDF("component", "merged"), "component", "left")
-    return merged.select("doc_id", F.coalesce("merged", "component").alias("component"))
+    followers = linked.join(merged.toDF("component", "merged"), "component").drop("component")
+    labels = linked.union(followers).union(merged)
+    return labels.groupBy("doc_id").agg(F.min("component").alias("component"))
 
 
 def _connected(edges: DataFrame) -> DataFrame:
@@ -118,21 +125,14 @@ def _links_between_groups(sets: DataFrame, nodes: DataFrame, join: _Join) -> Dat
     A large component has blocks of its own, which are never compared with each other. The small
     components of a cluster are pooled.
     """
-    weights = (
-        nodes.join(sets, "doc_id")
-        .groupBy("cluster", "component")
-        .agg(F.sum(F.col("n_shingles") + SET_OVERHEAD).alias("weight"), F.count("*").alias("sets"))
-    )
-    # The two sets of a cluster of two have been compared already.
-    is_open = (F.count("*") > 1) & (F.sum("sets") > 2)
-    components = cut_lineage(
-        with_group_totals(weights, ["cluster"], "component", is_open=is_open)
-        .where("is_open")
-        .withColumn("pooled", F.col("weight") <= BLOCK_SHINGLES)
-        .withColumn("group", F.xxhash64("pooled", F.expr("if(pooled, cluster, component)")))
-    )
-    blocks = F.ceil(F.sum("weight") / BLOCK_SHINGLES)
-    groups = components.groupBy("cluster", "group", "pooled").agg(blocks.alias("blocks"))
+    weight = F.sum(F.col("n_shingles") + SET_OVERHEAD)
+    nodes = cut_lineage(nodes.join(sets.select("doc_id", "n_shingles"), "doc_id"))
+    is_small = weight <= BLOCK_SHINGLES
+    nodes = with_group_totals(nodes, ["cluster", "component"], "doc_id", pooled=is_small)
+    group = F.xxhash64("cluster", F.when(~F.col("pooled"), F.col("component")))
+    nodes, blocks = nodes.withColumn("group", group), F.ceil(weight / BLOCK_SHINGLES)
+    nodes = cut_lineage(with_group_totals(nodes, ["group"], "doc_id", blocks=blocks))
+    groups = nodes.select("cluster", "group", "pooled", "blocks").distinct()
     tiles = (
         groups.alias("x")
         .join(groups.alias("y"), "cluster")
@@ -143,11 +143,7 @@ def _links_between_groups(sets: DataFrame, nodes: DataFrame, join: _Join) -> Dat
         .withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
     )
     block = F.xxhash64("group", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("block")
-    members = (
-        nodes.join(with_group_totals(components, ["group"], "component", blocks=blocks), "component")
-        .join(sets, "doc_id")
-        .select(block, "component", "text")
-    )
+    members = nodes.join(sets, "doc_id").select(block, "component", "text")
     by_tile = members.join(tiles, "block").groupBy("left", "right")
     return by_tile.applyInArrow(lambda tile: join.link_blocks(tile), "a long, b long")
 
@@ -198,12 +194,13 @@ class _Join:
         first, number = arrays.classes(entries.key)
         prober = np.full(len(first), np.iinfo(np.int64).max)
         np.minimum.at(prober, number[entries.probes], ids[entries.owner[entries.probes]])
+        is_other = entries.owner != entries.owner[first][number]
         several, indexed, probed = (
             arrays.totals_by(number, flag, len(first)) > 0
-            for flag in (entries.owner != entries.owner[first][number], ~entries.probes, entries.probes)
+            for flag in (is_other, ~entries.probes, entries.probes)
         )
-        keys = entries.key[first]
-        return post.pack(post.home(keys), keys, 1 + several, indexed, probed, prober * probed, shard)
+        keys, prober = entries.key[first], prober * probed
+        return post.pack(post.home(keys), keys, 1 + several, indexed, probed, prober, shard)
 
     def candidates(self, shard: int, rows: pa.Table, pivots: pa.Table) -> pa.Table:
         """For each pivot, the shard's sets that share a list with it, by their place in order."""
