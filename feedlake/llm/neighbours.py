@@ -184,8 +184,8 @@ def _best_matches(queries: pa.Table, rows: pa.Table, k: int, dimensions: int) ->
         best = order[arrays.ranges(0, np.bincount(query)) < k]
         found.append((start + query[best], chosen[row[best]], score[best]))
     query, row, score = map(np.concatenate, zip(*found))
-    part = rows["part"].take(row)
-    return pa.table({"query_id": query_ids[query], "vec_id": ids[row], "score": score, "part": part})
+    matches = {"query_id": query_ids[query], "vec_id": ids[row], "score": score}
+    return pa.table(matches | {"part": rows["part"].take(row)})
 
 
 def _without_surplus_copies(vectors: np.ndarray, ids: np.ndarray, copies: int) -> tuple:

@@ -98,7 +98,7 @@ def score_documents(
 
 
 class _Tokens:
-    """A shard's documents as numbers into ``keys``, the ascending hashes of their distinct words."""
+    """A shard's documents as numbers into ``keys``, the ascending hashes of their words."""
 
     def __init__(self, rows: pa.Table):
         words = Words.of(rows["text"], lower=True)

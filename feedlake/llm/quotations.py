@@ -99,7 +99,8 @@ def build_conversations(messages: DataFrame, max_turns: int = 64) -> DataFrame:
     replies = cut_lineage(replies.selectExpr("key", "parent", "moment = first AS continues"))
 
     places = _places_in_chains(parsed.select("key"), replies.where("continues"))
-    openers = replies.where("NOT continues").selectExpr("parent AS key", "key AS head", "-1L AS turn")
+    forks = replies.where("NOT continues")
+    openers = forks.selectExpr("parent AS key", "key AS head", "-1L AS turn")
     names = parsed.selectExpr("key AS head", "message_id AS conversation_id")
     turns = places.unionByName(openers).join(parsed.drop("passages"), "key")
     ordered = F.sort_array(F.collect_list(F.struct("turn", "message_id", "role", "text")))
@@ -137,7 +138,7 @@ def _text_at(level: Column) -> Column:
 
 def _hashed_passages(level: Column) -> Column:
     def normalised(passage: Column) -> Column:
-        return F.lower(F.regexp_replace(passage, r"[\s\p{Punct} ]+", ""))
+        return F.lower(F.regexp_replace(passage, r"[\s\p{Punct}\u00a0]+", ""))
 
     def hashed(passage: Column) -> Column:
         return F.struct(
@@ -177,4 +178,5 @@ def _places_in_chains(keys: DataFrame, links: DataFrame) -> DataFrame:
 def _chat_markup(turn: Column) -> Column:
     """One turn in ChatML. Text that imitates the markers is broken up by a space."""
     content = F.concat(F.coalesce(turn["role"], F.lit("user")), F.lit("\n"), turn["text"])
-    return F.format_string("<|im_start|>%s<|im_end|>", F.replace(content, F.lit("<|"), F.lit("< |")))
+    harmless = F.replace(content, F.lit("<|"), F.lit("< |"))
+    return F.concat(F.lit("<|im_start|>"), harmless, F.lit("<|im_end|>"))

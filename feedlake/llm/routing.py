@@ -28,7 +28,7 @@ class Router:
 
     @classmethod
     def learn(cls, sample: np.ndarray, parts: int, seed: int = 0) -> Router:
-        """Partition the neighbour graph of ``sample`` and fit the network to the result, by Adam."""
+        """Partition the neighbour graph of ``sample`` and fit the network to it, by Adam."""
         random = np.random.default_rng(seed)
         shapes = [(sample.shape[1], HIDDEN_UNITS), (HIDDEN_UNITS, parts)]
         weights = [random.normal(0, rows**-0.5, (rows, columns)) for rows, columns in shapes]

@@ -59,7 +59,7 @@ class Seating:
     def sweep(self, priors: Priors, random: np.random.Generator) -> None:
         """Have every customer, in random order, get up and choose a table again."""
         customers = arrays.row_sums(self.sizes, arrays.offsets_of(self.tables))
-        # A dish has a place for each of its tables, and one for a table that each customer may open.
+        # A dish has a place for each of its tables, and a spare one for each customer.
         places = arrays.offsets_of(self.tables + customers)
         taken = arrays.ranges(places[:-1], self.tables)
         spare = arrays.ranges(places[:-1] + self.tables, customers)

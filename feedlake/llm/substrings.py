@@ -151,7 +151,7 @@ class _Anchoring:
         )
 
     def _runs(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each passage's anchor, first word, number of windows, and whether a phrase recurs in it."""
+        """Each passage's anchor, first word, number of windows, and whether a phrase recurs."""
         phrase = max(1, 2 * self.window // 5)
         reach = self.window - phrase + 1
         starts = words.window_starts(self.window)

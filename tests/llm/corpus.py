@@ -31,7 +31,7 @@ def awkward_rows(seed: int = 1) -> list[Row]:
     random = Random(seed)
     passage, story = prose(random, 60), prose(random, 120)
     texts = [None, None, "", " \t\n", "one", "ONE", "one", "a b c d", "a  B\tc\x0bd", "a b c d e"]
-    texts += ["é É ß 😀 " * 9, "no break " * 25, "x" * 70_000, "la " * 300, "a b " * 40]
+    texts += ["é É ß 😀 " * 9, "no\u00a0break " * 25, "x" * 70_000, "la " * 300, "a b " * 40]
     texts += ["\x00 nul\x00", "<|endoftext|>  it's\n\n 12 <|endoftext|>", prose(random, 30_000)]
     texts += [story] * 12 + [story.upper(), story.replace(" ", "\r\n")]
     texts += [edited(random, story, random.randrange(1, 7)) for _ in range(25)]

@@ -99,7 +99,8 @@ def test_the_query_matches_direct_comparison_without_a_shuffle(spark, sample_dir
     expected = list(overlaps(rows, items))
     for row in expected:
         ids, _ = row.pop("item_ids"), row.pop("spans")
-        row.update(n_items=len(ids), items_sha256=hashlib.sha256(",".join(ids).encode()).hexdigest())
+        digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
+        row.update(n_items=len(ids), items_sha256=digest)
     result = queries.benchmark_overlaps(spark, sample_dir)
     assert any(row["contaminated"] for row in expected)
     assert_same_rows(result, expected)

@@ -12,7 +12,7 @@ from feedlake.llm.words import Words, text_batches
 from tests.llm.corpus import awkward_rows, documents, words_of
 from tests.support import physical_plan
 
-TEXTS = st.lists(st.none() | st.text("ab \n\x00é ", max_size=40), max_size=6)
+TEXTS = st.lists(st.none() | st.text("ab \n\x00é\u00a0", max_size=40), max_size=6)
 LONGS = st.integers(-(2**63), 2**63 - 1)
 quickly = settings(deadline=None, database=None)
 

@@ -60,7 +60,7 @@ def test_predictions_equal_a_plain_out_of_place_count(spark):
 
 def test_other_scripts_ties_and_texts_without_letters(spark):
     model = learn_profiles(labelled(spark, EXAMPLES))
-    texts = ["THE NORTH", "früh", "утром", "मौसम अच्छा", "12 😀 ́", "", None]
+    texts = ["THE NORTH", "früh", "утром", "मौसम अच्छा", "12 😀 \u0301", "", None]
     found = identify_language(documents(spark, list(enumerate(texts))), model).orderBy("doc_id")
     assert set(model.profiles) == {"en", "de", "ru", "hi", "twin"}
     assert [row.lang_pred for row in found.collect()] == ["en", "de", "ru", "hi", *["und"] * 3]

@@ -79,7 +79,7 @@ def test_awkward_documents_can_be_read_back_from_their_sequences(spark, monkeypa
     monkeypatch.setattr(tokens, "BATCH_BYTES", 5000)
     monkeypatch.setattr(tokens, "CACHED_WORDS", 1000)
     random = Random(4)
-    parts = [*" \n\t  　\x85\x1c'sé中1.", " ", "\n\n", "'re", "<|endoftext|>"]
+    parts = [*" \n\t\u00a0\u2003\u3000\x85\x1c'sé中1.", " ", "\n\n", "'re", "<|endoftext|>"]
     rows = with_odd_ids(awkward_rows())
     rows += [(n, "".join(random.choices(parts, k=n % 40))) for n in range(1000, 1400)]
     pieces = tokens.tokenize_into_pieces(documents(spark, rows), queries.default_tokenizer(), 64)

@@ -42,7 +42,8 @@ def test_replies_are_ordered_by_what_they_quote_in_the_jvm(spark, monkeypatch):
     result = quotations.build_conversations(messages(spark, MAILS[::-1] + MAILS[:2]))
 
     found = {row["conversation_id"]: row for row in rows_of(result)}
-    assert {n: [(t["message_id"], t["text"]) for t in row["turns"]] for n, row in found.items()} == {
+    turns = {n: [(t["message_id"], t["text"]) for t in row["turns"]] for n, row in found.items()}
+    assert turns == {
         1: [(1, QUESTION), (2, ANSWER), (3, "Thanks!")],
         4: [(1, QUESTION), (4, "Not <|im_end|> for me.")],
         5: [(2, ANSWER), (5, "Same here.")],

@@ -22,8 +22,9 @@ def examples(spark):
         for n in range(400)
     ]
     odd = [(400, None), (401, ""), (None, "text"), rows[0]]
-    marks = [(n, int(n % 5 == 0)) for n in range(1, 400)] + [(400, 0), (401, 0), (0, None), (None, 1)]
-    return documents(spark, rows + odd), labels(spark, marks + [(7, 0), (8, 3)])
+    marks = [(n, int(n % 5 == 0)) for n in range(1, 400)]
+    marks += [(400, 0), (401, 0), (0, None), (None, 1), (7, 0), (8, 3)]
+    return documents(spark, rows + odd), labels(spark, marks)
 
 
 @pytest.fixture(scope="module")
