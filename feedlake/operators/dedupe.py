@@ -16,6 +16,7 @@ from feedlake.schemas import KEY
 # Feed order across polls: the entry that comes first is the one a load keeps.
 POLL_ORDER = ("fetched_at", "poll_id", "feed_pos")
 DOCUMENT_ORDER = ("fetched_at", "response_id", "feed_pos")
+FETCH_ORDER = ("fetched_at", "poll_id", "source", "feed_pos")
 
 
 def first_per_key(
@@ -79,12 +80,15 @@ def unseen(rows: DataFrame, known: DataFrame, key: Sequence[str] = (KEY,)) -> Da
     return rows.join(known.select(*key).distinct(), list(key), "left_anti")
 
 
-def unseen_in_history(articles: DataFrame, history: DataFrame, at_most: int) -> DataFrame:
+def unseen_in_history(
+    articles: DataFrame, history: DataFrame, at_most: int, keys_from: DataFrame | None = None
+) -> DataFrame:
     """:func:`unseen` for a batch of ``at_most`` articles against a history that keeps growing.
 
     The keys of a routine batch are broadcast, and history is then scanned but never shuffled. A
-    large backlog takes the shuffle join.
+    large backlog takes the shuffle join. ``keys_from`` may offer the same keys more cheaply.
     """
     if fits_broadcast(at_most):
-        history = history.join(F.broadcast(articles.select(KEY)), KEY, "left_semi")
+        keys = (articles if keys_from is None else keys_from).select(KEY)
+        history = history.join(F.broadcast(keys), KEY, "left_semi")
     return unseen(articles, history)

@@ -49,6 +49,9 @@ def extended(schema: StructType, *text_columns: str, **typed_columns: DataType)
 TAG = record("term", "scheme", "label")
 MEDIA = record("url", "medium", "type", "width", "height")
 
+# What a load compares to find outstanding work.
+STAMPED_KEYS = record(KEY, load_date_time=TIMESTAMP)
+
 FEED_REGISTRY = record("source", "url")
 
 FEED_RESPONSES = record(

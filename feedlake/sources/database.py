@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Iterator, Mapping
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlake.operators.columns import conform
-from feedlake.schemas import KEY, extended
-from feedlake.session import runs_in_one_process, shared_folder
+from feedlake.schemas import KEY, STAMPED_KEYS, extended
+from feedlake.session import cached, runs_in_one_process, shared_folder
+from feedlake.sources.folder import Folder
 from feedlake.sources.layer import no_rows
 
 SETTING_PREFIX = "spark.feedlake.jdbc."
@@ -51,6 +53,7 @@ class DatabaseTable:
     name: str = "news_data"
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    rows_per_transaction: int = 1_000_000
 
     def __post_init__(self):
         if not _TABLE_NAME.fullmatch(self.name):
@@ -100,11 +103,23 @@ class DatabaseTable:
         return False
 
     def create(self, schema: StructType) -> None:
-        """Create the table empty; an error if it exists."""
-        writer = no_rows(self.spark, schema).write
-        writer.option("createTableColumnTypes", f"{KEY} {KEY_TYPE}").jdbc(
-            self.url, self.name, "errorifexists", dict(self.properties)
-        )
+        """Create the table empty, with an index on its key; an error if it exists."""
+        self._create_unindexed(schema)
+        self._index_key()
+
+    @contextmanager
+    def stamped_keys(self) -> Iterator[DataFrame]:
+        """Each stored key with its ``load_date_time``, read from the database only once."""
+        if not self.exists():
+            yield no_rows(self.spark, STAMPED_KEYS)
+            return
+        with cached(conform(self.read(), STAMPED_KEYS)) as keys:
+            yield keys
+
+    def notes(self) -> Folder:
+        """A folder for this table in the cluster's shared folder."""
+        identity = uuid.uuid5(uuid.NAMESPACE_URL, f"{self.url} {self.name}").hex
+        return Folder(self.spark, f"{shared_folder(self.spark)}/feedlake-notes-{identity}")
 
     def read(self) -> DataFrame:
         """All rows, read in parallel key ranges. A failed read raises; it never looks empty."""
@@ -116,48 +131,62 @@ class DatabaseTable:
         )
 
     def append(self, rows: DataFrame) -> int:
-        """Add rows with distinct, non-null keys, all or none, in the table's own columns.
+        """Add rows with distinct, non-null keys, in the table's own columns.
 
         Spark commits each task separately, and a task whose executor is lost just after its
-        commit runs again. So tasks fill a staging table, from which one statement then moves
-        exactly one copy of each row. Readers never see part of an append.
+        commit runs again. So tasks fill a staging table, from which exactly one copy of each row
+        is then moved. A routine append is one transaction; a backfill moves by ranges of keys.
         """
         if not self.exists():
             self.create(rows.schema)
         schema = self.read().schema
         staging = replace(self, name=f"{self.name}_{uuid.uuid4().hex[:12]}")
-        staging.create(extended(schema, _WRITE_TOKEN))
+        staging._create_unindexed(extended(schema, _WRITE_TOKEN))
         try:
             # Unlike Spark's seeded uuid(), this differs between two tries of the same task.
             token = F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID"))
             staging._insert(conform(rows, schema), token.alias(_WRITE_TOKEN))
-            staging._drop_repeated_writes()
             columns = ", ".join(f'"{name}"' for name in schema.names)
-            return self._execute(
-                f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging.name}"
-            )
+            move = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging.name}"
+            return sum(self._execute(f"{move} WHERE {keys}") for keys in staging._ready_to_move())
         finally:
             self._execute(f"DROP TABLE {staging.name}")
 
     def restore(self, rows: DataFrame) -> int:
         """Create the table from an export as it is, repeated and null keys included."""
-        self.create(rows.schema)
+        self._create_unindexed(rows.schema)
         self._insert(rows.where(F.col(KEY).isNotNull()))
         # Spark would send a null key as the dialect's long-text type, which not all accept.
         self._insert(rows.where(F.col(KEY).isNull()).drop(KEY))
         stored, expected = self._count("COUNT(*)"), rows.count()
         if stored != expected:
             raise RuntimeError(f"{self.name} has {stored} rows after restoring {expected}")
+        self._index_key()
         return stored
 
+    def _create_unindexed(self, schema: StructType) -> None:
+        writer = no_rows(self.spark, schema).write
+        writer.option("createTableColumnTypes", f"{KEY} {KEY_TYPE}").jdbc(
+            self.url, self.name, "errorifexists", dict(self.properties)
+        )
+
+    def _index_key(self) -> None:
+        """The index allows repeats, since restored history has them."""
+        self._execute(f'CREATE INDEX key_{uuid.uuid4().hex} ON {self.name} ("{KEY}")')
+
     def _insert(self, rows: DataFrame, *stamps: Column) -> None:
         # A shuffle, so that the few connections do not also narrow the work upstream.
         rows = rows.repartition(self.connections).select("*", *stamps)
         rows.write.jdbc(self.url, self.name, "append", {"batchsize": "5000", **self.properties})
 
-    def _drop_repeated_writes(self) -> None:
-        if self._count(f'COUNT(*) - COUNT(DISTINCT "{KEY}")'):
+    def _ready_to_move(self) -> list[str]:
+        """Drop the repeated writes of a staging table, and cut it into transactions."""
+        rows, keys = self._count("COUNT(*)"), self._count(f'COUNT(DISTINCT "{KEY}")')
+        if rows > min(keys, self.rows_per_transaction):
+            self._index_key()
+        if rows > keys:
             self._execute(_DROP_REPEATED_WRITES.format(staging=self.name))
+        return _key_ranges(math.ceil(keys / self.rows_per_transaction))
 
     def _count(self, expression: str) -> int:
         with self._connect() as connection:

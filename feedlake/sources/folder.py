@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -13,7 +15,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, uri: str):
         self._uri = uri
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path("").getFileSystem(settings)
 
@@ -24,16 +27,39 @@ class Folder:
         """Whether the folder itself, or ``name`` inside it, exists."""
         return self._files.exists(self._path(name))
 
+    def uri(self) -> str:
+        """The folder's full address, scheme included."""
+        return self._files.makeQualified(self._path("")).toUri().toString()
+
     def create(self) -> str:
-        """Make the folder if it is missing, and return its full URI, scheme included."""
+        """Make the folder if it is missing, and return its :meth:`uri`."""
         self._files.mkdirs(self._path(""))
-        return self._files.makeQualified(self._path("")).toUri().toString()
+        return self.uri()
 
     def names(self) -> list[str]:
         """The sorted names of the folder's children; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(child.getPath().getName() for child in self._files.listStatus(self._path("")))
+        # Joined in the JVM, so that the calls to it do not grow with the number of children.
+        children = self._files.listStatus(self._path(""))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(children)
+        sequence = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        listed = sequence.mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
+
+    def size(self, name: str) -> int:
+        """The bytes of all files in and below ``name``."""
+        return self._files.getContentSummary(self._path(name)).getLength()
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path(name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file; an error if it exists."""
+        with closing(self._files.create(self._path(name), False)) as stream:
+            stream.write(text.encode())
 
     def mark(self, name: str) -> None:
         """Create an empty marker file, which appears whole or not at all on every store."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import secrets
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import Protocol
@@ -36,6 +37,12 @@ class AppendOnlyTable(Protocol):
     def append(self, rows: DataFrame) -> int:
         """Add ``rows``, creating the table if needed, and return how many there were."""
 
+    def stamped_keys(self) -> AbstractContextManager[DataFrame]:
+        """Each stored key with its ``load_date_time``, for use in several actions."""
+
+    def notes(self) -> Folder:
+        """Where a load may keep notes on the table that it can do without."""
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins with it vanish."""
@@ -64,6 +71,14 @@ class Layer:
         """
         return self.read_with_files(dates).drop("_file")
 
+    def stamped_keys(self) -> AbstractContextManager[DataFrame]:
+        """Each stored key with its ``load_date_time``. Two Parquet columns are cheap to reread."""
+        return nullcontext(conform(self.read(), schemas.STAMPED_KEYS))
+
+    def notes(self) -> Folder:
+        """A folder inside the layer that readers skip."""
+        return Folder(self.spark, f"{self.path}/_notes")
+
     def read_with_files(self, dates: DateRange = ALL_DATES) -> DataFrame:
         """Like :meth:`read`, with a ``_file`` struct that says where each row is stored."""
         folders = self._folders(dates)

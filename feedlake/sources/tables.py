@@ -9,6 +9,7 @@ from feedlake import schemas
 TABLES = {
     "feed_registry": schemas.FEED_REGISTRY,
     "feed_responses": schemas.FEED_RESPONSES,
+    "untidy_responses": schemas.FEED_RESPONSES,
     "feed_entries": schemas.FEED_ENTRIES,
     "bronze_rows": schemas.TEXT_BRONZE,
     "news_data": schemas.NEWS_DATA,

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from feedlake.plans.publish import publish
-from feedlake.schemas import DATE, GOLD, SERVING, record
+from feedlake.schemas import DATE, GOLD, KEY, SERVING, record
 from feedlake.sources.database import DatabaseTable, trial_table
 from tests.support import column, frame, rows_of, utc
 
@@ -102,3 +102,41 @@ def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark):
     assert "made-up" not in repr(table)
     with pytest.raises(ValueError, match="table name"):
         replace(table, name="news; DROP TABLE news")
+
+
+@pytest.mark.parametrize("restored", [False, True])
+def test_the_key_is_indexed_and_may_repeat(spark, serving, restored):
+    if restored:
+        serving.restore(gold(spark, "a", "a"))
+    publish(gold(spark, "b"), serving)
+    with serving._connect() as connection:
+        index = connection.getMetaData().getIndexInfo(None, None, serving.name.upper(), False, True)
+        assert index.next()
+        assert (index.getString("COLUMN_NAME"), index.getBoolean("NON_UNIQUE")) == (KEY, True)
+
+
+def test_a_publish_reads_each_stored_key_once(spark, serving, monkeypatch):
+    publish(gold(spark, *"abc"), serving)
+    stored, reads = serving.read(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(DatabaseTable, "read", lambda _: stored.mapInArrow(counted, stored.schema))
+    assert publish(gold(spark, *"abcd"), serving) == 1
+    assert reads.value == 3
+
+
+def test_a_backfill_moves_by_ranges_of_keys(spark, serving, monkeypatch):
+    statements, execute = [], DatabaseTable._execute
+
+    def recording(table, statement):
+        statements.append(statement.split()[0])
+        return execute(table, statement)
+
+    monkeypatch.setattr(DatabaseTable, "_execute", recording)
+    assert publish(gold(spark, *"0369cf"), replace(serving, rows_per_transaction=2)) == 6
+    assert statements.count("INSERT") == 3
+    assert sorted(column(serving.read(), KEY)) == list("0369cf")
