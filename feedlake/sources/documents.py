@@ -12,6 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from feedlake.functions.xml_text import (
+    FILLER,
+    PROLOG,
+    has_stray_cdata_end,
+    unmarked,
+    with_entities_resolved,
+    with_exact_names,
+)
 from feedlake.schemas import MEDIA, STRING, TAG, record
 
 NO_ANSWER = "no_answer"
@@ -23,11 +31,11 @@ CORRUPT = "corrupt"
 FIRST_ERROR_STATUS = 400
 
 # Optional elements that have no column of their own. Their text or url goes into the JSON object
-# ``extras``. Any other element can be added here and read from the landed documents.
+# ``extras``. A load keeps all other fields too if it is asked to; see :mod:`entry_fields`.
 EXTRA_TEXT_ELEMENTS = ("updated", "rights", "comments", "slash:comments", "media:credit")
 EXTRA_URL_ELEMENTS = ("enclosure", "media:thumbnail")
 
-_XML_SPACE = " \t\r\n"
+XML_SPACE = " \t\r\n"
 
 
 def _elements(*attributes: str, children: Mapping[str, DataType] | None = None) -> ArrayType:
@@ -82,10 +90,6 @@ _XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
-# What XML allows outside the root element: space, comments, instructions and a document type.
-_FILLER = r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+"
-_PROLOG = rf"(?s)^{_FILLER}(?:<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*+)?>{_FILLER})?+"
-
 
 def succeeded(status: Column) -> Column:
     """Whether an HTTP attempt got an answer that is not an error. Never null."""
@@ -101,7 +105,7 @@ def document_text(body: Column) -> Column:
 
 def root_element(text: Column) -> Column:
     """The name of a document's first element; empty if it does not start like XML."""
-    return F.regexp_extract(text, _PROLOG + r"<([^\s/>]++)", 1)
+    return F.regexp_extract(text, PROLOG + r"<([^\s/>]++)", 1)
 
 
 def parse_documents(responses: DataFrame) -> DataFrame:
@@ -147,16 +151,18 @@ def read_entries(responses: DataFrame, root: str | None = None) -> DataFrame:
 
 
 def _parse_tree(text: Column) -> Column:
+    text = with_exact_names(with_entities_resolved(text), mixed_case="pubDate")
     # from_xml stops at the end of the root element. Inside a wrapper, it checks the rest too.
-    wrapped = F.concat(F.regexp_replace(text, _PROLOG, "$0<document>"), F.lit("</document>"))
+    wrapped = F.concat(F.regexp_replace(text, PROLOG, "$0<document>"), F.lit("</document>"))
     return F.from_xml(wrapped, _DOCUMENT, _XML_OPTIONS)
 
 
 def _is_only_root(name: str, text: Column, tree: Column) -> Column:
     """Whether a document that starts with element ``name`` is well-formed and ends with it."""
-    closes_last = text.rlike(rf"(?s)</{name}\s*+>{_FILLER}\z")
-    closes_itself = text.rlike(rf"{_PROLOG}<[^<]*/>{_FILLER}\z")
-    return tree["_malformed"].isNull() & (F.size(tree[name]) == 1) & (closes_last | closes_itself)
+    closes_last = text.rlike(rf"(?s)</{name}\s*+>{FILLER}\z")
+    closes_itself = text.rlike(rf"{PROLOG}<[^<]*/>{FILLER}\z")
+    well_formed = tree["_malformed"].isNull() & ~has_stray_cdata_end(text)
+    return well_formed & (F.size(tree[name]) == 1) & (closes_last | closes_itself)
 
 
 def _rss_entries(tree: Column) -> Column:
@@ -242,4 +248,4 @@ def _non_empty(text: Column) -> Column:
 
 
 def _trimmed(text: Column) -> Column:
-    return F.btrim(text, F.lit(_XML_SPACE))
+    return F.btrim(unmarked(text), F.lit(XML_SPACE))

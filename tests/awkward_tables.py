@@ -77,6 +77,20 @@ ITEMLESS_BODIES = [
     b"<?xml version='1.0'?><!-- <feed> --><?style a?>\n<!DOCTYPE rss><rss></rss ><?done?>\n",
 ]
 
+# Elements that differ from a common one only in case, and others that no schema names.
+ODD_ELEMENTS = [
+    *["<Title>wrong</Title>", "<pubdate>wrong</pubdate>", "<PubDate>wrong</PubDate>", "<ID>1</ID>"],
+    *['<link HREF="wrong"/>', '<category Term="wrong"/>', "<DC:creator>wrong</DC:creator>"],
+    *['<media:content URL="wrong"><_url>wrong</_url></media:content>', "<Author/>"],
+    '<m:group xmlns:m="urn:m" n=" 1 ">beside<m:title>a</m:title><m:title/></m:group>',
+    "<summary><![CDATA[<Title A='&firm;'>]]></summary>",
+]
+
+OWN_ENTITIES = """<!DOCTYPE any [
+<!-- <!ENTITY firm "commented out"> --><!ENTITY name "Acme's ]>">
+<!ENTITY firm '&name; &amp; "Sons" &#38;#60;'><!ENTITY firm "declared again">
+<!ENTITY fields "<title>&firm;</title><category term='&firm;'/>">]>"""
+
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     random = Random(seed)
@@ -99,6 +113,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             dict(zip(("token", "w_positive", "w_negative", "w_neutral"), (token, *values)))
             for token, values in weights.items()
         ],
+        "untidy_responses": [_response(random, number) for number in range(150)],
     }
 
 
@@ -266,12 +281,14 @@ def _document(random: Random) -> bytes:
                 f"<media:content{attribute('url', media['url'])}><title>x</title></media:content>"
                 for media in _media(random)
             ]
+            parts += random.sample(ODD_ELEMENTS, 2) + ["&fields;"] * bool(doctype)
             random.shuffle(parts)
             written.append(f"<{name}>{random.choice(['', '\n']).join(parts)}</{name}>")
-        return "".join(written) + random.choice(["", "", f"<{name}/>"])
+        return "".join(written) + random.choice(["", f"<{name.title()}/>", f"<{name}/>"])
 
+    doctype = random.choice(["", "", "", "", OWN_ENTITIES])
     if random.random() < 0.6:
         root = f"<rss><channel><title>Feed</title>{entries('item', rss_parts)}</channel></rss>"
     else:
         root = f'<feed xmlns="urn:any"><title>Feed</title>{entries("entry", atom_parts)}</feed>'
-    return f'<?xml version="1.0" encoding="UTF-8"?>\n{root}'.encode()
+    return f'<?xml version="1.0" encoding="UTF-8"?>\n{doctype}{root}'.encode()
