@@ -40,3 +40,8 @@ def folded(text: Column) -> Column:
 def words(text: Column, min_length: int = 1) -> Column:
     """The a-z runs of the lower-cased text, in order and with repeats."""
     return F.regexp_extract_all(F.lower(text), F.lit(f"[a-z]{{{min_length},}}"), 0)
+
+
+def words_in_any_script(text: Column) -> Column:
+    """The lower-cased runs of letters and their marks, in order and with repeats."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)

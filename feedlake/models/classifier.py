@@ -11,6 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.functions.text import words_in_any_script
+
 # Words are hashed, so a model's size is fixed whatever the size of the vocabulary.
 FEATURES = 2**15
 
@@ -74,6 +76,4 @@ def accuracy(predictions: DataFrame, actual: str, predicted: str) -> float | Non
 
 
 def _words(text: str) -> Column:
-    """Lower-cased runs of letters in any script."""
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}]+"), 0)
+    return words_in_any_script(F.coalesce(text, F.lit("")))

@@ -8,13 +8,16 @@ from dataclasses import dataclass
 from functools import cache
 from itertools import batched
 from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pandas as pd
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.schemas import DOUBLE, record
+from feedlake.sources.folder import Folder
 
 # Labels a batch of texts: one (label, confidence) pair for each.
 Classifier = Callable[[Sequence[str]], Sequence[tuple[str, float]]]
@@ -25,9 +28,6 @@ Network = Callable[[Mapping[str, np.ndarray]], np.ndarray]
 # The files of a sequence classifier exported to ONNX.
 ONNX_FILES = ("model.onnx", "tokenizer.json", "config.json")
 
-# Enough for a base-sized BERT.
-MAX_BROADCAST_BYTES = 512 * 2**20
-
 MAX_WINDOW_TOKENS = 512
 
 _RESULT = record("sentiment", score=DOUBLE)
@@ -48,20 +48,22 @@ class PretrainedModel:
 
     @classmethod
     def from_onnx(cls, spark: SparkSession, folder: str, **options) -> PretrainedModel:
-        """Broadcast the :data:`ONNX_FILES` in ``folder``, on any storage that Spark can read."""
-        files = spark.read.format("binaryFile").load([f"{folder}/{name}" for name in ONNX_FILES])
-        size = files.agg(F.sum("length")).first()[0]
-        if size > MAX_BROADCAST_BYTES:
-            raise ValueError(f"{folder} holds {size} bytes; use from_mounted_onnx for large models")
-        contents = dict(files.select(F.substring_index("path", "/", -1), "content").collect())
-        shipped = spark.sparkContext.broadcast([bytes(contents[name]) for name in ONNX_FILES])
-        return cls(lambda: onnx_classifier(*shipped.value), **options)
+        """Use the export of any size in ``folder``, on any storage that Spark can read.
 
-    @classmethod
-    def from_mounted_onnx(cls, folder: str, **options) -> PretrainedModel:
-        """Use an export of any size that every executor finds in its own ``folder``."""
-        model, *settings = (Path(folder, name) for name in ONNX_FILES)
-        return cls(lambda: onnx_classifier(model, *map(Path.read_bytes, settings)), **options)
+        Each executor fetches the folder once, straight from that storage. A plain path is read in
+        place, so on a cluster it must be a shared mount, like any other input.
+        """
+        location = urlsplit(Folder(spark, folder).uri())
+        is_mounted, path = location.scheme == "file", Path(unquote(location.path))
+        if not is_mounted:
+            spark.sparkContext.addFile(folder, recursive=True)
+
+        def load() -> Classifier:
+            home = path if is_mounted else Path(SparkFiles.get(path.name))
+            model, *settings = (home / name for name in ONNX_FILES)
+            return onnx_classifier(model, *map(Path.read_bytes, settings))
+
+        return cls(load, **options)
 
     @classmethod
     def from_transformers(cls, name: str, **options) -> PretrainedModel:
@@ -138,7 +140,7 @@ class WindowedClassifier:
         return odds / odds.sum(axis=1, keepdims=True)
 
 
-def onnx_classifier(model: bytes | Path, tokenizer_json: bytes, config_json: bytes) -> Classifier:
+def onnx_classifier(model: Path, tokenizer_json: bytes, config_json: bytes) -> Classifier:
     """An exported model on ONNX Runtime. Only the executors that run it need the packages."""
     import onnxruntime
     from tokenizers import Tokenizer

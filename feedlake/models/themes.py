@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.sentiment import sentiment_counts
-from feedlake.functions.text import words
-from feedlake.session import cached
+from feedlake.functions.text import words_in_any_script
+from feedlake.operators.ranking import top_k
+from feedlake.session import cached, cut_lineage
+
+# A word tells themes apart if it is neither stray nor everywhere. The upper bound finds stop words
+# and publishers' stock phrases in any language.
+MIN_ARTICLES = 3
+MAX_SHARE = 0.1
 
-# The model's size is themes times vocabulary, whatever the number of articles.
-MAX_VOCABULARY = 2**16
+# Other words weigh so little that they decide only for articles that have nothing else.
+FAINT_WEIGHT = 1e-3
 
 
 def discover_themes(
@@ -23,39 +27,35 @@ def discover_themes(
 ) -> DataFrame:
     """One row per ``topic``: its ``top_words``, its number of articles and their sentiment mix.
 
-    Every article is counted once. Those without a telling word make up a row with a null topic.
+    Every article is counted once. Those without any word make up a row with a null topic.
     """
-    assigned, ranked_words = assign_themes(news, themes, seed)
-    names = F.lit([", ".join(ranking[:top_words]) for ranking in ranked_words])
+    assigned = cut_lineage(
+        assign_themes(news, themes, seed).select(
+            "topic", F.lower("sentiment").alias("sentiment"), _article_words().alias("words")
+        )
+    )
     return (
-        assigned.withColumn("sentiment", F.lower("sentiment"))
-        .groupBy("topic")
+        assigned.groupBy("topic")
         .agg(F.count("*").alias("articles"), *sentiment_counts())
-        .withColumn("top_words", F.get(names.cast("array<string>"), F.col("topic")))
+        .join(_typical_words(assigned, top_words), "topic", "left")
         .select("topic", "top_words", "articles", "positives", "negatives", "neutrals")
         .orderBy(F.desc("articles"), "topic")
     )
 
 
-def assign_themes(news: DataFrame, themes: int, seed: int = 1) -> tuple[DataFrame, list[list[str]]]:
-    """Add each article's ``topic``, and list each topic's words from most to least typical.
+def assign_themes(news: DataFrame, themes: int, seed: int = 1, features: int = 2**16) -> DataFrame:
+    """Add each article's ``topic``, which is null only if it has no word in any script.
 
     News items are short and mostly about one thing, so spherical k-means, which gives each a
-    single theme, separates them better than a mixture model such as LDA.
+    single theme, separates them better than a mixture model such as LDA. All words are hashed into
+    ``features`` dimensions, so the model has a fixed size whatever the vocabulary.
     """
-    text_words = words(F.concat_ws(" ", "title", "summary"), min_length=3)
-    rarity = _telling_words(news, text_words)
-    if not rarity:
-        return news.withColumn("topic", F.lit(None).cast("int")), []
-
-    # Cosine distance is undefined for an empty vector, so every article also gets a blank word
-    # that weighs next to nothing.
-    articles = news.withColumn("_words", F.array_append(text_words, ""))
-    weights = Vectors.dense([*rarity.values(), 1e-9])
-    present = CountVectorizerModel.from_vocabulary([*rarity, ""], "_words", "_present", binary=True)
-    weigh = ElementwiseProduct(scalingVec=weights, inputCol="_present", outputCol="_weights")
-    has_words = F.size(F.unwrap_udt("_present")["values"]) > 1
-    vectors = weigh.transform(present.transform(articles)).withColumn("_has_words", has_words)
+    # Cosine distance is undefined for an empty vector, so a wordless article gets a blank word.
+    articles = news.withColumn("_words", _article_words())
+    articles = articles.withColumn("_has_words", F.size("_words") > 0)
+    padded = F.when(F.col("_has_words"), F.col("_words")).otherwise(F.lit([""]))
+    hashing = HashingTF(inputCol="_words", outputCol="_present", numFeatures=features, binary=True)
+    hashed = hashing.transform(articles.withColumn("_words", padded))
 
     clustering = KMeans(
         featuresCol="_weights",
@@ -65,31 +65,38 @@ def assign_themes(news: DataFrame, themes: int, seed: int = 1) -> tuple[DataFram
         maxIter=15,
         seed=seed,
     )
-    with cached(vectors.select("_weights", "_has_words")) as training:
-        model = clustering.fit(training.where("_has_words"))
+    with cached(hashed.select("_present", "_has_words")) as kept:
+        training = kept.where("_has_words")
+        if training.isEmpty():
+            return news.withColumn("topic", F.lit(None).cast("int"))
+        weigh = ElementwiseProduct(inputCol="_present", outputCol="_weights")
+        weigh.setScalingVec(_word_weights(training))
+        model = clustering.fit(weigh.transform(training))
     topic = F.when(F.col("_has_words"), F.col("_cluster")).alias("topic")
-    ranked_words = [_by_weight(dict(zip(rarity, centre))) for centre in model.clusterCenters()]
-    return model.transform(vectors).select(*news.columns, topic), ranked_words
+    return model.transform(weigh.transform(hashed)).select(*news.columns, topic)
 
 
-def _by_weight(weights: dict[str, float]) -> list[str]:
-    return sorted(filter(weights.get, weights), key=weights.get, reverse=True)
+def _article_words() -> Column:
+    return F.array_distinct(words_in_any_script(F.concat_ws(" ", "title", "summary")))
 
 
-def _telling_words(
-    news: DataFrame, text_words: Column, min_articles: int = 3, max_share: float = 0.1
-) -> dict[str, float]:
-    """Inverse document frequency of the words that are neither stray nor everywhere.
+def _word_weights(hashed: DataFrame) -> np.ndarray:
+    """The inverse document frequency of each telling dimension."""
+    counted = IDF(inputCol="_present").fit(hashed)
+    rarity = counted.idf.toArray()
+    articles = np.rint((counted.numDocs + 1) / np.exp(rarity) - 1)
+    telling = (articles >= MIN_ARTICLES) & (articles <= MAX_SHARE * counted.numDocs)
+    return np.where(telling, rarity, FAINT_WEIGHT)
 
-    The upper bound removes stop words and publishers' stock phrases in any language.
-    """
-    total = news.count()
-    frequencies = (
-        news.select(F.explode(F.array_distinct(text_words)).alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count").between(min_articles, max_share * total))
-        .orderBy(F.desc("count"), "word")
-        .limit(MAX_VOCABULARY)
-    )
-    return {word: math.log(total / count) for word, count in frequencies.collect()}
+
+def _typical_words(assigned: DataFrame, count: int) -> DataFrame:
+    """Each topic's ``top_words``: those that are frequent in it and rare elsewhere."""
+    total = assigned.count()
+    articles = F.sum("count").over(Window.partitionBy("word"))
+    telling = articles.between(MIN_ARTICLES, MAX_SHARE * total)
+    weight = F.col("count") * F.when(telling, F.log(total / articles)).otherwise(FAINT_WEIGHT)
+    uses = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word")
+    weighed = uses.count().withColumn("weight", weight)
+    best = top_k(weighed, ["topic"], [F.desc("weight"), F.col("word")], count)
+    ranked = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return best.groupBy("topic").agg(F.array_join(ranked, ", ").alias("top_words"))

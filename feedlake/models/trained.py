@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from feedlake.models.classifier import TextClassifier, accuracy
 from feedlake.models.evaluation import usable_labels
-from feedlake.operators.columns import conform
-from feedlake.schemas import DOUBLE, extended
 
 log = logging.getLogger(__name__)
 
@@ -50,12 +48,15 @@ class TrainedModel:
 
 
 def train_and_test(labelled: DataFrame, model_path: str) -> DataFrame:
-    """Train a model, save it, and return the held-out passages as the saved copy labels them."""
+    """Train a model, save it, and return the held-out passages as the saved copy labels them.
+
+    With nothing to learn from there is no model, and every passage is neutral at one third.
+    """
     usable = usable_labels(labelled)
-    if usable.isEmpty():
-        log.warning("sentiment model: no labelled passages to learn from")
-        return conform(usable, extended(usable.schema, "sentiment", score=DOUBLE))
     held_out = F.col("label_id") % HOLD_OUT_EVERY == 0
+    if usable.where(~held_out).isEmpty():
+        log.warning("sentiment model: no labelled passages to learn from")
+        return usable.withColumns({"sentiment": F.lit("neutral"), "score": F.lit(1 / 3)})
     model = TrainedModel.train(usable.where(~held_out), model_path)
     predictions = model.label(usable.where(held_out), "passage")
     log.info("sentiment model: held-out accuracy %s", accuracy(predictions, "label", "sentiment"))
