@@ -35,7 +35,7 @@ def stream_daily_sentiment(
     totals = news.groupBy(*DAY_AND_TONE.names).agg(
         F.count("*").alias("cnt"), F.avg("score").alias("mean_score")
     )
-    return runner.start(totals, lambda changed, _: table.commit(changed), mode="update")
+    return runner.maintain(table, totals, lambda changed, _: table.commit(changed), mode="update")
 
 
 def daily_top_stories_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -61,4 +61,4 @@ def stream_top_stories(
             ranking = top_k(challengers.unionByName(holders), group, order, k)
             table.commit(ranking, f"batch-{batch_id}")
 
-    return runner.start(polar.select(*group, *STORY, "score"), handle)
+    return runner.maintain(table, polar.select(*group, *STORY, "score"), handle)

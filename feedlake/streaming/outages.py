@@ -52,7 +52,7 @@ class FeedOutages:
     def start(self, responses: DataFrame, runner: Runner) -> StreamingQuery:
         """Follow a stream of attempts. Bodies are not read."""
         attempts = responses.select("response_id", "source", "fetched_at", "status")
-        return runner.start(attempts, self.apply_batch)
+        return runner.maintain(self._table, attempts, self.apply_batch)
 
     def read(self) -> DataFrame:
         """One row per outage. ``recovered_at`` is null while it lasts."""

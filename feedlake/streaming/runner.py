@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from feedlake.sources.folder import Folder
+from feedlake.sources.versioned import VersionedTable
+
 HALF_HOURLY = "30 minutes"
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -54,3 +58,22 @@ class Runner:
             return writer.start(checkpointLocation=self.checkpoint)
         finally:
             settings.set(_PARTITIONS_SETTING, usual)
+
+    def maintain(
+        self,
+        table: VersionedTable,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        mode: str = "append",
+    ) -> StreamingQuery:
+        """Like :meth:`start`, but fail if ``table`` was filled under another checkpoint.
+
+        A new checkpoint counts batches and state from zero, and would corrupt the table silently.
+        """
+
+        def handle_as_owner(batch: DataFrame, batch_id: int) -> None:
+            metadata = Folder(batch.sparkSession, self.checkpoint).read_text("metadata")
+            table.claim(json.loads(metadata)["id"])
+            handle(batch, batch_id)
+
+        return self.start(rows, handle_as_owner, mode)

@@ -55,7 +55,8 @@ class SourceWindows:
                 F.count("headline").alias("headlines"),
             )
         )
-        return runner.start(counts, lambda changed, _: self._table.commit(changed), mode="update")
+        table = self._table
+        return runner.maintain(table, counts, lambda changed, _: table.commit(changed), "update")
 
     def read(self) -> DataFrame:
         """Distinct ``entries`` and ``headlines`` per window and source, open windows included."""
