@@ -2,9 +2,9 @@
 
 A run writes the merged files below the layer's hidden ``_compaction`` folder, checks their row
 counts, records the file moves that will put them in place, and only then makes those moves. Until
-the record is complete the layer is untouched; once it is, any later run finishes the moves. New
-files go in before old ones go out, so a load in between never misses a key. The replaced files
-are kept in the run's ``replaced`` folder.
+the record is complete the layer is untouched; once it is, any later run finishes the moves. They
+go partition by partition, new files in before old ones out, so a load never misses a key and only
+the partitions being swapped show rows twice. Replaced files are kept in the run's ``replaced``.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedlake.functions.dates import ALL_DATES, DateRange
@@ -34,21 +35,24 @@ RUNS_FOLDER = "_compaction"
 VERIFIED = "_VERIFIED"
 FINISHED = "_FINISHED"
 
-MOVE_THREADS = 8
-MOVES_IN_FLIGHT = 1000
+SWAPS_AT_ONCE = 8
 
 _MOVES = record("origin", "destination", rows_gained=LONG)
 
 
 def compact(
-    layer: Layer, dates: DateRange = ALL_DATES, target_bytes: int = TARGET_FILE_BYTES
+    layer: Layer,
+    dates: DateRange = ALL_DATES,
+    target_bytes: int = TARGET_FILE_BYTES,
+    swaps_at_once: int = SWAPS_AT_ONCE,
 ) -> DataFrame:
     """Rewrite the partitions in ``dates`` that have more files than their size needs.
 
     Rows, columns and folder layout stay as they are. Returns what each partition had before:
-    its ``files``, ``bytes`` and ``rows``, and the number of files ``wanted``.
+    its ``files``, ``bytes`` and ``rows``, and the number of files ``wanted``. Raise
+    ``swaps_at_once`` on an object store, where moving a file takes as long as copying it.
     """
-    finish_compactions(layer)
+    finish_compactions(layer, swaps_at_once)
     run = f"{RUNS_FOLDER}/{uuid.uuid4().hex}"
     rows = layer.with_all_fields(dates).read_with_files(dates)
     files = write_table(_data_files(rows, layer), f"{layer.path}/{run}/files")
@@ -70,33 +74,32 @@ def compact(
         moves = _moves(old_files, _data_files(merged.read_with_files(), layer), run)
         _check_row_counts(write_table(moves, f"{layer.path}/{run}/moves"))
         Folder(layer.spark, layer.path).mark(f"{run}/{VERIFIED}")
-        finish_compactions(layer)
+        finish_compactions(layer, swaps_at_once)
     log.info("%d partitions of %s compacted", partitions, layer.path)
     return sizes.select("_partition.*", "files", "bytes", "rows", "wanted")
 
 
-def finish_compactions(layer: Layer) -> None:
+def finish_compactions(layer: Layer, swaps_at_once: int = SWAPS_AT_ONCE) -> None:
     """Make the outstanding file moves of every verified run. Unverified runs are ignored."""
     root = Folder(layer.spark, layer.path)
+
+    def swap(moves: list[Row]) -> None:
+        for move in moves:
+            root.move(unquote(move.origin), unquote(move.destination))
+
     for name in Folder(layer.spark, f"{layer.path}/{RUNS_FOLDER}").names():
         run = f"{RUNS_FOLDER}/{name}"
         if not root.exists(f"{run}/{VERIFIED}") or root.exists(f"{run}/{FINISHED}"):
             continue
-        moves = layer.spark.read.schema(_MOVES).parquet(f"{layer.path}/{run}/moves")
-        _move_files(root, moves.where(F.col("rows_gained") > 0))
-        _move_files(root, moves.where(F.col("rows_gained") < 0))
+        moves = layer.spark.read.parquet(f"{layer.path}/{run}/moves")
+        in_order = moves.orderBy("_partition", F.desc("rows_gained")).toLocalIterator()
+        swaps = (list(own) for _, own in groupby(in_order, itemgetter("_partition")))
+        with ThreadPoolExecutor(swaps_at_once) as pool:
+            for some in batched(swaps, 8 * swaps_at_once):
+                list(pool.map(swap, some))
         root.mark(f"{run}/{FINISHED}")
 
 
-def _move_files(root: Folder, moves: DataFrame) -> None:
-    def move(row) -> None:
-        root.move(unquote(row.origin), unquote(row.destination))
-
-    with ThreadPoolExecutor(MOVE_THREADS) as pool:
-        for rows in batched(moves.toLocalIterator(), MOVES_IN_FLIGHT):
-            list(pool.map(move, rows))
-
-
 def _partition(layer: Layer) -> Column:
     """The partition values as one struct, which joins even if a value is null."""
     return F.struct(*layer.partition_by).alias("_partition")

@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import logging
-from datetime import timedelta
+import math
+import uuid
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.dates import DateRange
 from feedlake.models.base import SentimentModel, label_articles
-from feedlake.schemas import BOOLEAN, extended
+from feedlake.schemas import BOOLEAN, extended, record
+from feedlake.sources.layer import no_rows
 from feedlake.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+# For each month of loading: the row count and checksum that were rescored, and where they went.
+_MONTHS = record("month", "fingerprint", "folder")
+
 
 def rescore(news: DataFrame, model: SentimentModel) -> DataFrame:
     """Relabel serving rows, adding the ``old_sentiment`` and whether the label ``changed``."""
@@ -22,22 +27,43 @@ def rescore(news: DataFrame, model: SentimentModel) -> DataFrame:
     return relabelled.withColumn("changed", ~F.col("old_sentiment").eqNullSafe(F.col("sentiment")))
 
 
-def rescore_history(news: DataFrame, model: SentimentModel, path: str) -> DataFrame:
+def rescore_history(news: DataFrame, model: SentimentModel, path: str, steps: int = 1) -> DataFrame:
     """Write all of ``news``, rescored, as a new table at ``path`` and return it.
 
-    Serving rows have no reliable key, so progress is kept by month of loading instead: each month
-    is one atomic commit, and a backfill that was stopped resumes at the first month it lacks.
-    Rows that ``news`` gains in a month that is already done are not picked up.
+    Serving rows have no reliable key, so progress is kept by month of loading. A month is done
+    while its row count and checksum are those that were rescored; otherwise it is replaced. All
+    outstanding months are written by one job, or by ``steps`` jobs if a stop should lose less.
     """
-    news = news.drop("old_sentiment", "changed")
+    spark, news = news.sparkSession, news.drop("old_sentiment", "changed")
     schema = extended(news.schema, "old_sentiment", changed=BOOLEAN)
-    rescored = VersionedTable(news.sparkSession, path, schema)
-    months = news.select(F.trunc("load_date", "month")).distinct().collect()
-    for (first_day,) in sorted(months):
-        name = f"{first_day:%Y-%m}"
-        if not rescored.has_commit(name):
-            next_month = (first_day + timedelta(days=31)).replace(day=1)
-            month = DateRange(first_day, next_month - timedelta(days=1))
-            rescored.commit(rescore(news.where(month.contains(F.col("load_date"))), model), name)
-            log.info("rescored the articles loaded in %s", name)
-    return rescored.read()
+    progress = VersionedTable(spark, f"{path}/_months", _MONTHS, key=("month",))
+    fingerprints = _fingerprints(news)
+    folders = {
+        done.month: done.folder
+        for done in progress.read().collect()
+        if fingerprints.get(done.month) == done.fingerprint
+    }
+    outstanding = sorted(fingerprints.keys() - folders.keys())
+    for months in batched(outstanding, max(1, math.ceil(len(outstanding) / steps))):
+        folder = uuid.uuid4().hex
+        rescored = rescore(news.where(_month().isin(*months)), model)
+        rescored = rescored.select(*schema.names, _month().alias("load_month"))
+        rescored.write.partitionBy("load_month").parquet(f"{path}/{folder}")
+        done = F.lit([[month, fingerprints[month], folder] for month in months])
+        done = spark.range(1, numPartitions=1).select(F.explode(done).alias("done"))
+        progress.commit(done.select(*(done.done[n] for n in range(3))).toDF(*_MONTHS.names))
+        folders |= dict.fromkeys(months, folder)
+        log.info("rescored the articles loaded in %s", ", ".join(months))
+    paths = [f"{path}/{folder}/load_month={month}" for month, folder in folders.items()]
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
+
+def _fingerprints(news: DataFrame) -> dict[str, str]:
+    """Each month's row count, and a checksum over all columns that ignores the order of rows."""
+    digest = F.xxhash64(*(F.xxhash64(name) for name in news.columns)).cast("decimal(28)")
+    months = news.groupBy(_month()).agg(F.concat_ws(":", F.count("*"), F.sum(digest)))
+    return dict(months.collect())
+
+
+def _month() -> Column:
+    return F.coalesce(F.trunc("load_date", "month").cast("string"), F.lit("undated"))

@@ -53,34 +53,35 @@ def upsert_articles(versions: DataFrame, articles: VersionedTable) -> Upsert:
     """Merge one batch of ``versions`` into the table, in a single atomic commit.
 
     Content is replaced only by strictly newer content, and ``first_seen`` only moves back, so
-    late batches and replays are harmless. Only rows that change are written.
+    late batches and replays are harmless. Keys and times decide what changes. Stored content is
+    read only for the articles that keep it but turn out to be older.
     """
     with cached(versions) as staged:
-        stored = articles.lookup(broadcast_if_small(staged.select(KEY), staged.count()))
-        with cached(_changes(staged, stored)) as changes:
-            is_new = F.col("is_new")
-            upsert = Upsert(*changes.agg(F.count_if(is_new), F.count_if(~is_new)).first())
-            if any(upsert):
-                articles.commit(changes)
+        keys = broadcast_if_small(staged.select(KEY), staged.count())
+        times = articles.narrowed("first_seen", "last_seen").lookup(keys)
+        with cached(_changes(staged, times)) as changes:
+            counts = (F.count("*"), F.count_if("is_new"), F.count_if(~F.col("is_newer")))
+            changed, inserted, backdated = changes.agg(*counts).first()
+            rows = changes.where("is_newer").select(*ARTICLES.names)
+            if backdated:
+                earlier = changes.where("NOT is_newer").select(KEY, "first_seen")
+                stored = articles.lookup(broadcast_if_small(earlier.select(KEY), backdated))
+                rows = rows.unionByName(stored.drop("first_seen").join(earlier, KEY))
+            if changed:
+                articles.commit(rows)
+    upsert = Upsert(inserted, changed - inserted)
     log.info("articles: %d inserted, %d updated", *upsert)
     return upsert
 
 
-def _changes(staged: DataFrame, stored: DataFrame) -> DataFrame:
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(KEY, F.struct(*CONTENT, "first_seen", "last_seen").alias(name))
-
-    new, old = F.col("new"), F.col("old")
-    is_newer = old.isNull() | (new["last_seen"] > old["last_seen"])
+def _changes(staged: DataFrame, stored_times: DataFrame) -> DataFrame:
+    """The staged versions that are new, newer, or seen earlier than the stored ones."""
+    old = F.col("old")
+    is_newer = old.isNull() | (F.col("last_seen") > old["last_seen"])
+    stored = stored_times.select(KEY, F.struct("first_seen", "last_seen").alias("old"))
     return (
-        packed(staged, "new")
-        .join(packed(stored, "old"), KEY, "left")
-        .where(is_newer | (new["first_seen"] < old["first_seen"]))
-        .withColumn("winner", F.when(is_newer, new).otherwise(old))
-        .select(
-            KEY,
-            *[f"winner.{name}" for name in (*CONTENT, "last_seen")],
-            F.least(new["first_seen"], old["first_seen"]).alias("first_seen"),
-            old.isNull().alias("is_new"),
-        )
+        staged.join(stored, KEY, "left")
+        .where(is_newer | (F.col("first_seen") < old["first_seen"]))
+        .withColumn("first_seen", F.least("first_seen", old["first_seen"]))
+        .select(*ARTICLES.names, old.isNull().alias("is_new"), is_newer.alias("is_newer"))
     )

@@ -95,6 +95,18 @@ def test_a_stopped_compaction_is_finished_by_the_next(fragmented, monkeypatch, m
     assert_same_rows(rows, everything(fragmented))
 
 
+def test_compaction_finishes_one_partition_before_it_doubles_the_next(fragmented, monkeypatch):
+    move, surplus = Folder.move, []
+
+    def watched(*args):
+        move(*args)
+        surplus.append(len(data_files(fragmented.path)) - 18)
+
+    monkeypatch.setattr(Folder, "move", watched)
+    compaction.compact(fragmented, swaps_at_once=1)
+    assert surplus[:8] == [1, 0, -1, -2, -1, -2, -3, -4]
+
+
 def test_compaction_replaces_nothing_if_row_counts_differ(fragmented, monkeypatch):
     files, append = data_files(fragmented.path), Layer.append
     monkeypatch.setattr(Layer, "append", lambda layer, rows: append(layer, rows.distinct()))
@@ -177,7 +189,7 @@ def test_a_stopped_backfill_resumes_without_doubling_rows(spark, tmp_path):
     rows = [{"title": text, "load_date": days[text], "sentiment": "Positive"} for text in days]
     news, path = frame(spark, NEWS_DATA, rows * 2), str(tmp_path / "rescored")
     with pytest.raises(OSError, match="stopped"):
-        rescore_history(news, ModelThatStops(calls_left=1), path)
+        rescore_history(news, ModelThatStops(calls_left=1), path, steps=2)
 
     model = RecordingModel()
     rescored = rescore_history(news, model, path)
@@ -190,6 +202,19 @@ def test_a_stopped_backfill_resumes_without_doubling_rows(spark, tmp_path):
     assert not any(column(rescore(rescored, KeywordModel()), "changed"))
 
 
+def test_a_backfill_replaces_grown_months_and_scores_all_months_in_one_job(spark, tmp_path):
+    rows = [{"title": f"{n:02}", "load_date": date(2023, n, 1)} for n in range(1, 13)]
+    model, path = RecordingModel(), str(tmp_path / "rescored")
+    with pytest.raises(OSError, match="stopped"):
+        rescore_history(frame(spark, NEWS_DATA, rows), ModelThatStops(calls_left=1), path, steps=2)
+    grown = frame(spark, NEWS_DATA, [*rows, rows[1], {"title": "undated"}])
+
+    rescored = rescore_history(grown, model, path)
+
+    assert model.calls == [["02", "02", "07", "08", "09", "10", "11", "12", "undated"]]
+    assert_same_rows(grown.select("title", "load_date"), rescored)
+
+
 def test_preview_runs_the_callers_query_and_cannot_write(spark, tmp_path):
     entries, news = poll(spark, "a", "{b}"), frame(spark, NEWS_DATA, [])
     statement = "SELECT title FROM batch ANTI JOIN news_data USING (unique_id) WHERE title = '{b}';"
