@@ -11,6 +11,7 @@ from feedlake.reports import monitoring, quality, stories
 from feedlake.sources.tables import read_table
 
 NOW = datetime(2024, 1, 30, 18, tzinfo=UTC)
+POLLS_CHECKED_AT = datetime(2024, 2, 14, 12, 10, tzinfo=UTC)
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,9 +20,10 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per registered feed and day, the half-hourly runs that brought no document."""
+    """Per registered feed and day, the half-hourly runs so far that brought no document."""
     registry = read_table(spark, data_dir, "feed_registry")
-    return monitoring.missed_runs(registry, read_table(spark, data_dir, "feed_responses"))
+    responses = read_table(spark, data_dir, "feed_responses")
+    return monitoring.missed_runs(registry, responses, POLLS_CHECKED_AT)
 
 
 def scheduled_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,19 +28,16 @@ MISSED_RUNS = """
 WITH runs AS (
     SELECT source, time_bucket(INTERVAL 30 MINUTE, timezone('Asia/Kolkata', fetched_at)) AS run,
            bool_or(coalesce(status < 400, false)) AS answered
-    FROM feed_responses GROUP BY ALL
-),
-calendar AS (
-    SELECT generate_series(min(run::DATE), max(run::DATE), INTERVAL 1 DAY) AS days FROM runs
+    FROM feed_responses WHERE fetched_at < TIMESTAMPTZ '2024-02-14 12:00:00+00' GROUP BY ALL
 ),
 expected AS (
-    SELECT source, unnest((SELECT days FROM calendar))::DATE AS poll_date FROM feed_registry
+    SELECT source, DATE '2024-02-07' + unnest(range(8))::INTEGER AS poll_date FROM feed_registry
 )
 SELECT e.source, poll_date,
        count(*) FILTER (hour(run) BETWEEN 10 AND 22 AND answered) AS answered_runs,
        count(*) FILTER (hour(run) BETWEEN 10 AND 22 AND NOT answered) AS failed_runs,
        count(*) FILTER (hour(run) NOT BETWEEN 10 AND 22) AS unscheduled_runs,
-       26 - answered_runs - failed_runs AS missed_runs
+       if(poll_date = DATE '2024-02-14', 15, 26) - answered_runs - failed_runs AS missed_runs
 FROM expected e LEFT JOIN runs r ON r.source = e.source AND run::DATE = poll_date
 GROUP BY e.source, poll_date
 """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime, time, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from feedlake.functions.dates import (
     DAY_S,
     DEFAULT_ZONE,
     HOUR_S,
+    DateRange,
     local_date,
     seconds_between,
     time_bucket,
@@ -84,36 +86,47 @@ def loads_per_day(stored: DataFrame) -> DataFrame:
 def missed_runs(
     registry: DataFrame,
     responses: DataFrame,
+    now: datetime | None = None,
+    days: int = 8,
     first_run: time = FIRST_RUN,
     last_run: time = LAST_RUN,
     interval_s: int = RUN_INTERVAL_S,
     zone: str = DEFAULT_ZONE,
 ) -> DataFrame:
-    """Per registered feed and logged day, the scheduled runs that never tried it or got nothing.
+    """Per registered feed and day, the scheduled runs that never tried it or got nothing.
 
     Feeds keep only their latest items, so these are the gaps in which stories may have been lost.
-    Every feed has a row for every day from the log's first to its last.
+    Every feed has a row for each of the last ``days`` local days, today included. A run counts
+    only once its interval has ended by ``now``.
     """
-    first, last = ((t.hour * HOUR_S + t.minute * 60) // interval_s for t in (first_run, last_run))
+    now = (now or datetime.now(UTC)).astimezone(ZoneInfo(zone))
+    first, last, current = (
+        (t.hour * HOUR_S + t.minute * 60) // interval_s for t in (first_run, last_run, now)
+    )
+    period = [now.date() - timedelta(back) for back in range(days)]
+    in_period = DateRange(period[-1], period[0]).contains_instant(F.col("fetched_at"), zone)
+    is_today = F.col("poll_date") == now.date()
     local_s = F.unix_seconds(F.from_utc_timestamp("fetched_at", zone))
-    runs = responses.groupBy(
-        "source",
-        local_date(F.col("fetched_at"), zone).alias("poll_date"),
-        F.floor(F.pmod(local_s, F.lit(DAY_S)) / interval_s).alias("run"),
-    ).agg(F.bool_or(succeeded(F.col("status"))).alias("answered"))
+    runs = (
+        responses.where(in_period)
+        .groupBy(
+            "source",
+            local_date(F.col("fetched_at"), zone).alias("poll_date"),
+            F.floor(F.pmod(local_s, F.lit(DAY_S)) / interval_s).alias("run"),
+        )
+        .agg(F.bool_or(succeeded(F.col("status"))).alias("answered"))
+        .where(~is_today | (F.col("run") < current))
+    )
     scheduled = F.col("run").between(first, last)
-    days = runs.groupBy("source", "poll_date").agg(
+    made = runs.groupBy("source", "poll_date").agg(
         F.count_if(scheduled & F.col("answered")).alias("answered_runs"),
         F.count_if(scheduled & ~F.col("answered")).alias("failed_runs"),
         F.count_if(~scheduled).alias("unscheduled_runs"),
     )
-    calendar = days.agg(F.sequence(F.min("poll_date"), F.max("poll_date"))).scalar()
-    expected = registry.withColumn("days", calendar).select(
-        "source", F.explode("days").alias("poll_date")
-    )
-    missed = last - first + 1 - F.col("answered_runs") - F.col("failed_runs")
-    counts = expected.join(days, ["source", "poll_date"], "left").fillna(0)
-    return counts.withColumn("missed_runs", missed)
+    expected = registry.select("source", F.explode(F.lit(period)).alias("poll_date"))
+    due = F.when(is_today, len(range(first, min(current, last + 1)))).otherwise(last - first + 1)
+    counts = expected.join(made, ["source", "poll_date"], "left").fillna(0)
+    return counts.withColumn("missed_runs", due - F.col("answered_runs") - F.col("failed_runs"))
 
 
 def source_freshness(

@@ -11,6 +11,9 @@ from feedlake.operators.dedupe import first_sightings
 from feedlake.operators.ranking import top_k
 from feedlake.operators.totals import with_group_totals
 from feedlake.schemas import KEY
+from feedlake.session import cut_lineage, shuffle_partitions
+
+TERMS_PER_STRETCH = 128
 
 
 def by_topic(news: DataFrame) -> DataFrame:
@@ -49,17 +52,22 @@ def tag_pairs(entries: DataFrame, min_articles: int = 2) -> DataFrame:
 
     Articles are never paired with each other: pairs come from within one tag list. Before that,
     equal lists are merged, and terms too rare to be in a reported pair are removed (the Apriori
-    rule), neither of which changes the result.
+    rule), neither of which changes the result. A long list is paired in stretches, by many tasks.
     """
-    tag_lists = (
+    tag_lists = cut_lineage(
         first_sightings(entries, F.col("tags.term").alias("terms"))
         .groupBy(F.array_sort(topics_of(F.col("terms"))).alias("terms"))
         .agg(F.count("*").alias("articles"))
     )
-    after_a = F.slice("terms", F.col("index") + 2, F.size("terms"))
+    stretches = F.sequence(F.lit(1), F.size("terms"), F.lit(TERMS_PER_STRETCH))
+    stretch = F.slice("terms", F.col("start"), TERMS_PER_STRETCH)
+    after_a = F.slice("terms", F.col("start") + F.col("index") + 1, F.size("terms"))
     pairs = (
         _keep_frequent_terms(tag_lists, min_articles)
-        .select("articles", "terms", F.posexplode("terms").alias("index", "a"))
+        .withColumn("start", F.explode(stretches))
+        # A fixed count, since adaptive execution would size these tasks by their few input bytes.
+        .repartition(shuffle_partitions(entries.sparkSession), "list_id", "start")
+        .select("articles", "terms", "start", F.posexplode(stretch).alias("index", "a"))
         .select("articles", "a", F.explode(after_a).alias("b"))
         .groupBy(
             F.col("a.term").alias("term_a"),

@@ -6,13 +6,18 @@ from datetime import date, timedelta
 import pytest
 
 from feedlake.functions.dates import DateRange
+from feedlake.operators import broadcast
+from feedlake.operators.bloom import probably_among
+from feedlake.plans import upsert
 from feedlake.plans.bronze import append_entries, extract_articles
 from feedlake.plans.increments import append_missing
 from feedlake.plans.publish import serving_rows
 from feedlake.plans.silver import load_silver, refine
 from feedlake.queries import audits, dashboards, feeds, models
-from feedlake.sources.layer import gold_layer
+from feedlake.reports import topics
+from feedlake.sources.layer import Layer, gold_layer
 from feedlake.sources.tables import read_table
+from feedlake.sources.versioned import VersionedTable
 from tests.samples import MORNING, poll
 from tests.support import column, frame, physical_plan, utc
 
@@ -95,7 +100,7 @@ def test_an_incremental_load_reads_whole_rows_from_new_dates_only(spark, lake):
 
     plan = plans[0].toString()
     (wide_scan,) = [line for line in plan.splitlines() if "FileScan" in line and "summary" in line]
-    assert re.search(r"PartitionFilters: \[.*load_date#\d+ >= 2024-02-08", wide_scan)
+    assert re.search(r"PartitionFilters: \[.*load_date#\d+ = 2024-02-08", wide_scan)
     assert "Python" not in plan
 
 
@@ -110,3 +115,45 @@ def test_publication_bounds_reach_the_scan_of_gold(verbose, tmp_path):
 
     assert column(one_day, "pubdate") == [date(2024, 1, 15)] * 2
     assert "GreaterThanOrEqual(pub_date," in physical_plan(one_day)
+
+
+def test_a_large_bronze_load_drops_known_articles_at_the_scan(spark, lake, monkeypatch):
+    append_entries(poll(spark, "old"), lake.bronze)
+    monkeypatch.setattr(broadcast, "MAX_BROADCAST_ROWS", 0)
+    plans = []
+    monkeypatch.setattr(Layer, "append", lambda _, rows: plans.append(physical_plan(rows)))
+
+    append_entries(poll(spark, "old", "new"), lake.bronze)
+
+    same_stage = r"\n(?:(?!.*Exchange).*\n)*"
+    assert re.search(rf"partial_min\(.*{same_stage}.*BroadcastHashJoin .*_bits", plans[0])
+
+
+def test_the_bloom_filter_passes_every_match_and_few_strangers(spark):
+    rows = spark.range(100_000)
+    passed = probably_among(rows, spark.range(0, 100_000, 10), ["id"], 10_000)
+    assert passed.where("id % 10 = 0").count() == 10_000
+    assert passed.count() < 11_000
+
+
+def test_an_upsert_of_newer_versions_reads_no_stored_content(spark, tmp_path, monkeypatch):
+    articles, lookup, read = upsert.article_table(spark, str(tmp_path)), VersionedTable.lookup, []
+
+    def recording(table, wanted):
+        read.append(table.schema.names)
+        return lookup(table, wanted)
+
+    upsert.upsert_articles(upsert.versions_in_entries(poll(spark, "a")), articles)
+    monkeypatch.setattr(VersionedTable, "lookup", recording)
+    later = poll(spark, "a", "b", fetched_at=MORNING + timedelta(hours=1))
+
+    assert upsert.upsert_articles(upsert.versions_in_entries(later), articles) == (1, 1)
+    assert read == [["unique_id", "first_seen", "last_seen"]]
+
+
+def test_tag_pairs_read_entries_once_and_spread_a_long_list(spark, awkward_dir):
+    scanned = dashboards.tag_pairs(spark, awkward_dir).inputFiles()
+    assert not any("feed_entries" in file for file in scanned)
+    pairs = topics.tag_pairs(poll(spark, "a", "b", tags=[{"term": str(n)} for n in range(300)]))
+    assert pairs.count() == 300 * 299 // 2
+    assert re.search(r"Exchange hashpartitioning\(list_id#\d+, start#", physical_plan(pairs))

@@ -143,3 +143,19 @@ def test_the_schedule_has_twenty_six_runs_from_ten_to_half_past_ten(spark):
     runs = monitoring.missed_runs(registry, frame(spark, FEED_RESPONSES, attempts))
     counts = ("answered_runs", "failed_runs", "missed_runs", "unscheduled_runs")
     assert listed(runs, "source", *counts) == [("alpha", 1, 1, 24, 2), ("silent", 0, 0, 26, 0)]
+
+
+def test_runs_are_missed_only_once_due_and_only_within_the_period(spark):
+    registry = frame(spark, FEED_REGISTRY, [{"source": "alpha"}])
+    log = frame(spark, FEED_RESPONSES, [response(1), response(2, fetched_at=utc(1970, 1, 1))])
+
+    def after(minutes):
+        report = monitoring.missed_runs(registry, log, MORNING + timedelta(minutes=minutes), days=1)
+        return listed(report, "answered_runs", "missed_runs")
+
+    assert [after(minutes) for minutes in (-60, 59, 60, 830)] == [
+        [(0, 0)],
+        [(1, 0)],
+        [(1, 1)],
+        [(1, 25)],
+    ]
