@@ -17,10 +17,9 @@ from feedlake.models.keywords import KeywordModel
 from feedlake.models.pretrained import PretrainedModel
 from feedlake.models.token_weights import TokenWeightModel
 from feedlake.models.trained import TrainedModel, train_and_test
-from feedlake.plans.compaction import compact
+from feedlake.plans.compaction import SWAPS_AT_ONCE, compact
 from feedlake.plans.migration import migrate_text_bronze, unreadable_lists_layer
 from feedlake.plans.publish import serving_rows
-from feedlake.plans.recovery import replay_quarantine
 from feedlake.plans.refresh import Refresh
 from feedlake.queries import audits, dashboards, feeds, loads, maintenance, models
 from feedlake.reports import dashboards as panels
@@ -57,6 +56,8 @@ _OPTIONS = {
     "--output": {"help": "new folder for the whole result; otherwise its first rows are shown"},
     "--table": {"default": "news_data", "help": "serving table, if a database is configured"},
     "--zone": {"default": DEFAULT_ZONE, "help": "time zone of local dates (%(default)s)"},
+    "--all-fields": {"action": "store_true", "help": "keep every field of an entry in bronze"},
+    "--swaps": {"type": int, "default": SWAPS_AT_ONCE, "help": "partitions to swap at a time"},
     "--every": {"nargs": "?", "const": HALF_HOURLY, "help": "keep running, at this interval"},
     "--today": {"type": date.fromisoformat, "help": "day to report on instead of the current one"},
     "--start": {"type": date.fromisoformat, "help": "first date to include"},
@@ -87,13 +88,16 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
         for option in options:
             subparser.add_argument(option, **_OPTIONS[option])
 
-    refreshing = ("--lake", "--landing", "--registry", "--model", "--table", "--zone")
+    loading = ("--lake", "--model", "--table", "--zone")
+    refreshing = (*loading, "--landing", "--registry", "--all-fields")
+    parser.set_defaults(all_fields=False)
+    command(_run, *refreshing, "--user-agent")
     command(_poll, "--registry", "--landing", "--user-agent")
     command(_refresh, *refreshing)
     command(_stream, *refreshing, "--every")
     command(_dashboard, "--lake", "--zone", "--today", "--start", "--end")
-    command(_compact, "--lake", "--start", "--end")
-    command(_recover, "--lake", "--zone")
+    command(_compact, "--lake", "--start", "--end", "--swaps")
+    command(_recover, *loading)
     command(_migrate, "--lake", "--input")
     command(_train, "--input", "--save-to")
     command(_query, "name", "--data-dir", "--output")
@@ -117,6 +121,12 @@ def load_model(spark: SparkSession, spec: str) -> SentimentModel:
     raise ValueError(f"Unknown model {spec!r}; expected {MODELS}")
 
 
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch every registered feed once and take its articles through to the serving table."""
+    fetcher, landing = Fetcher(HttpTransport(), args.user_agent), _reach(spark, args.landing)
+    print(_refresh_job(spark, args).from_registry(_registry(spark, args), fetcher, landing))
+
+
 def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch every registered feed once and land the documents."""
     polls = due_polls(_registry(spark, args), datetime.now(UTC))
@@ -154,13 +164,12 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small files of bronze, silver and gold."""
     lake = _lake(spark, args)
     for layer in (lake.bronze, lake.silver, lake.gold):
-        compact(layer, DateRange(args.start, args.end))
+        compact(layer, DateRange(args.start, args.end), swaps_at_once=args.swaps)
 
 
 def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Repair quarantined documents and add their articles to bronze."""
-    lake = _lake(spark, args)
-    replay_quarantine(lake.quarantine, lake.bronze, args.zone)
+    """Repair quarantined documents and take their articles through to the serving table."""
+    print(_refresh_job(spark, args).from_quarantine())
 
 
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -188,7 +197,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh_job(spark: SparkSession, args: argparse.Namespace) -> Refresh:
     database = DatabaseTable.from_session(spark, args.table)
     serving = database or serving_layer(spark, f"{args.lake}/serving")
-    return Refresh(_lake(spark, args), serving, load_model(spark, args.model), args.zone)
+    model = load_model(spark, args.model)
+    return Refresh(_lake(spark, args), serving, model, args.zone, args.all_fields)
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:

@@ -41,11 +41,11 @@ def feed_document_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_corrupt_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the corrupt documents, then repair them; one row per entry that is saved."""
+    """Quarantine the untidy feeds' corrupt documents and repair them; a row per entry saved."""
     folder = scratch_folder(spark, "documents")
     quarantine = quarantine_layer(spark, f"{folder}/quarantine")
-    check_documents(read_table(spark, data_dir, "feed_responses"), quarantine, f"{folder}/report")
-    return _entry_listing(recovered_entries(quarantine.read()))
+    check_documents(read_table(spark, data_dir, "untidy_responses"), quarantine, f"{folder}/report")
+    return _entry_listing(recovered_entries(spread(quarantine.read())))
 
 
 def parse_rss_items(spark: SparkSession, data_dir: str) -> DataFrame:

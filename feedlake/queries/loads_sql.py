@@ -39,9 +39,10 @@ ANTI JOIN news_data USING (unique_id)
 
 LAYER_SIZES = f"""
 SELECT 'bronze' AS layer, count(DISTINCT (unique_id, load_date_time)) AS cnt,
-       count(DISTINCT unique_id) AS distinct_keys, max(load_date_time) AS last_load
+       count(DISTINCT unique_id) AS distinct_keys, max(load_date_time) AS last_load,
+       'shared folder' AS storage
 FROM bronze_rows
 UNION ALL
-SELECT unnest(['silver', 'gold']), count(*), count(*), max(load_date_time)
+SELECT unnest(['silver', 'gold']), count(*), count(*), max(load_date_time), 'shared folder'
 FROM {_FIRST_LOADS}
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass, field
 
@@ -9,6 +10,8 @@ from pyspark.sql import SparkSession
 
 from feedlake.session import scratch_folder
 
+log = logging.getLogger(__name__)
+
 SETTING_PREFIX = "spark.feedlake.s3."
 
 
@@ -70,10 +73,11 @@ class ObjectStore:
         return f"s3a://{bucket}"
 
 
-def trial_root(spark: SparkSession) -> str:
-    """A new prefix in ``spark.feedlake.s3.bucket``; without a store, a scratch folder."""
+def trial_root(spark: SparkSession) -> tuple[str, str]:
+    """A new prefix in ``spark.feedlake.s3.bucket``, or else a scratch folder; and which it is."""
     store = ObjectStore.from_session(spark)
     if store is None:
-        return scratch_folder(spark, "lake")
+        log.warning("%sendpoint is not set, so no object store is being tried", SETTING_PREFIX)
+        return scratch_folder(spark, "lake"), "shared folder"
     bucket = store.open_bucket(spark, spark.conf.get(SETTING_PREFIX + "bucket"))
-    return f"{bucket}/feedlake-lake-{uuid.uuid4().hex}"
+    return f"{bucket}/feedlake-lake-{uuid.uuid4().hex}", bucket

@@ -5,7 +5,8 @@ import pytest
 from feedlake import cli
 from feedlake.schemas import FEED_RESPONSES
 from feedlake.sources.layer import Lake
-from tests.samples import response, rss
+from feedlake.sources.polling import Answer, ReplayTransport
+from tests.samples import MORNING, response, rss
 from tests.support import column, data_files, write_rows
 
 
@@ -28,8 +29,7 @@ def test_a_day_of_operations(spark, run, tmp_path, capsys):
     # The bare ampersand is a fault made up for the test.
     write_rows(landing / "2/part.parquet", FEED_RESPONSES, [response(2, rss("R&D slump"))])
     run("stream", *places)
-    run("recover", "--lake", root)
-    run("refresh", *places)
+    run("recover", "--lake", root, "--model", "keywords")
     run("compact", "--lake", root)
     run("dashboard", "--lake", root)
 
@@ -39,6 +39,26 @@ def test_a_day_of_operations(spark, run, tmp_path, capsys):
     assert "| alpha|        2|" in capsys.readouterr().out
 
 
+class OneFeedDown(ReplayTransport):
+    def get(self, poll, attempt, headers, timeout_s):
+        body = rss("a").replace(b"<title>", b"<mood>calm</mood><title>")
+        return Answer(MORNING, status=200 if poll["source"] == "alpha" else 503, body=body)
+
+
+def test_one_command_goes_from_the_registry_to_serving(spark, run, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "HttpTransport", OneFeedDown)
+    registry = tmp_path / "feeds.csv"
+    registry.write_text("source,url\nalpha,https://alpha.example\nbeta,https://beta.example\n")
+    places = ("--lake", tmp_path, "--landing", tmp_path / "landing", "--registry", registry)
+
+    run("run", *places, "--model", "keywords", "--user-agent", "tests", "--all-fields")
+
+    report = "fetches=2, failed=1, added=RowsAdded(bronze=1, silver=1, gold=1, serving=1)"
+    assert report in capsys.readouterr().out
+    stored = spark.read.parquet(str(tmp_path / "bronze")).first()
+    assert stored.fields == {"mood": ["calm"], "title": ["a"]}
+
+
 def test_migrate_reads_text_history(spark, run, awkward_dir, tmp_path):
     run("migrate", "--lake", tmp_path, "--input", f"{awkward_dir}/bronze_rows.parquet")
     assert Lake.under(spark, str(tmp_path)).bronze.read().count() == 300

@@ -37,7 +37,7 @@ def layer(spark, tmp_path):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path / "table"), COUNTS, key=("name",), snapshot_every=3)
+    return VersionedTable(spark, str(tmp_path / "table"), COUNTS, key=("name",), max_folders=3)
 
 
 def on_days(spark, *days):
@@ -157,7 +157,8 @@ def test_the_layers_work_through_s3a_addresses(spark, awkward_dir, tmp_path):
 
     assert all(file.startswith("s3a://news/") for file in sizes.inputFiles())
     assert session.conf.get("fs.s3a.bucket.news.endpoint") == "https://store.example"
-    assert_same_rows(sizes, sql_rows(loads_sql.LAYER_SIZES, awkward_dir))
+    assert set(column(sizes, "storage")) == {"s3a://news"}
+    assert_same_rows(sizes.drop("storage"), sql_rows(loads_sql.LAYER_SIZES, awkward_dir))
 
 
 def test_the_shared_folder_comes_from_the_session_and_a_cluster_must_name_one():
@@ -182,3 +183,14 @@ def test_only_scans_with_fewer_splits_than_cores_are_spread(spark):
     wide = spark.range(100, numPartitions=cores)
     assert spread(wide) is wide
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
+
+
+def test_small_changes_are_merged_without_rewriting_the_bulk(spark, table):
+    values = {f"name {number}": number for number in range(5000)}
+    table.commit(counts(spark, values))
+    for number in range(6):
+        change = {f"name {number % 4}": -number}
+        table.commit(counts(spark, change))
+        values |= change
+    assert {commit.kind for commit in table.commits()} == {"changes", "merged"}
+    assert dict(table.read().collect()) == values
