@@ -8,6 +8,7 @@ import json
 import re
 import warnings
 from collections import defaultdict
+from collections.abc import Iterator
 from datetime import UTC, date, datetime, timedelta
 from urllib.parse import urlsplit
 from xml.etree.ElementTree import Element, TreeBuilder
@@ -122,29 +123,45 @@ def parse_response(response: dict) -> tuple[str, list[dict] | None]:
         outcome, entries = "rss", map(_rss_item, _below(root, "channel", "item"))
     else:
         outcome, entries = "atom", map(_atom_entry, _below(root, "entry"))
-    return outcome, [_stamped(response, entry, position) for position, entry in enumerate(entries)]
+    return outcome, [stamped(response, entry, position) for position, entry in enumerate(entries)]
 
 
-def document_entries(data_dir: str, outcomes: tuple[str, ...] = ("rss", "atom")) -> list[dict]:
-    parsed = map(parse_response, table_rows(data_dir, "feed_responses"))
+def document_entries(
+    data_dir: str, outcomes: tuple[str, ...] = ("rss", "atom"), table: str = "feed_responses"
+) -> list[dict]:
+    parsed = map(parse_response, table_rows(data_dir, table))
     return [entry for outcome, entries in parsed if outcome in outcomes for entry in entries]
 
 
-def loaded_articles(data_dir: str) -> list[dict]:
+def registered(data_dir: str, rows: list[dict]) -> list[dict]:
+    sources = {feed["source"] for feed in table_rows(data_dir, "feed_registry")}
+    return [row for row in rows if row["source"] in sources]
+
+
+def loaded_articles(data_dir: str, table: str = "feed_responses") -> list[dict]:
     """The first entry of each article in the registered feeds' documents."""
-    registered = {feed["source"] for feed in table_rows(data_dir, "feed_registry")}
-    entries = [entry for entry in document_entries(data_dir) if entry["source"] in registered]
+    entries = registered(data_dir, document_entries(data_dir, table=table))
     return first_of_each(entries, ("unique_id",), ("fetched_at", "response_id", "feed_pos"))
 
 
+def published(entry: dict, run_date: date) -> dict:
+    derived = two_terms(entry["terms"]) | {"pub_date": publication_time(entry["published"])}
+    return serving_row(entry | derived, run_date)
+
+
 def published_articles(data_dir: str, run_date: date) -> list[dict]:
-    return [
-        serving_row(
-            entry | two_terms(entry["terms"]) | {"pub_date": publication_time(entry["published"])},
-            run_date,
-        )
-        for entry in loaded_articles(data_dir)
-    ]
+    return [published(entry, run_date) for entry in loaded_articles(data_dir)]
+
+
+def all_fields(element: Element, path: tuple[str, ...] = ()) -> Iterator[tuple[str, str]]:
+    """The name and text of every attribute and childless element of an entry, in order."""
+    for name, value in element.attrib.items():
+        if not re.match("xmlns(:|$)", name):
+            yield "/".join([*path, f"@{name}"]), _strip(value)
+    for child in element:
+        if len(child) == 0:
+            yield "/".join([*path, child.tag]), _strip(child.text or "")
+        yield from all_fields(child, (*path, child.tag))
 
 
 def _xml_root(body: bytes) -> Element | None:
@@ -180,6 +197,7 @@ def _attributes(item: Element, name: str, attribute: str) -> list[str]:
 
 def _rss_item(item: Element) -> dict:
     return {
+        "element": item,
         "title": _text(item, "title"),
         "link": _text(item, "link"),
         "id": _text(item, "guid"),
@@ -194,6 +212,7 @@ def _rss_item(item: Element) -> dict:
 def _atom_entry(item: Element) -> dict:
     links = [x for x in _below(item, "link") if _strip(x.get("rel", "alternate")) == "alternate"]
     return {
+        "element": item,
         "title": _text(item, "title"),
         "link": _strip(links[0].get("href")) if links else None,
         "id": _text(item, "id"),
@@ -205,7 +224,7 @@ def _atom_entry(item: Element) -> dict:
     }
 
 
-def _stamped(response: dict, entry: dict, position: int) -> dict:
+def stamped(response: dict, entry: dict, position: int) -> dict:
     stamps = {
         "feed_pos": position,
         "unique_id": article_key(entry["title"], response["source"]),
