@@ -21,7 +21,7 @@ from feedlake.llm.substrings import find_repeats
 from feedlake.llm.tokens import tokenize_into_pieces
 from feedlake.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from feedlake.llm.warc import read_archives, resolve_revisits, write_archives
-from feedlake.session import scratch_folder
+from feedlake.session import scratch_folder, spread
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -107,5 +107,6 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum."""
-    pieces = tokenize_into_pieces(corpus_table(spark, data_dir, "documents"), default_tokenizer())
+    documents = spread(corpus_table(spark, data_dir, "documents"))
+    pieces = tokenize_into_pieces(documents, default_tokenizer())
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

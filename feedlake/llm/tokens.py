@@ -22,7 +22,7 @@ from feedlake.llm.words import text_batches
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 BATCH_BYTES = 1 << 21
 CACHED_WORDS = 1_000_000
-WORDS_PER_CALL = 256
+WORDS_PER_CALL = 64
 
 
 def tokenize_into_pieces(
@@ -49,13 +49,16 @@ def _require_byte_level(definition: dict) -> None:
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     if not plain or splitter["add_prefix_space"] or definition.get("normalizer"):
         raise ValueError("Need a byte-level BPE tokenizer without normalizer or prefix space")
+    for token in definition["added_tokens"]:
+        if set(token["content"]) & set(" \n.,") or token["rstrip"] or token["single_word"]:
+            raise ValueError(f"The added token {token['content']!r} can span several words")
 
 
 class _WordEncoder:
     """Encodes each distinct word once and assembles texts from the remembered ids.
 
-    A byte-level tokenizer never joins a visible character with the white space after it. A text cut
-    at those places therefore encodes, part by part, to the same ids as the whole.
+    A byte-level tokenizer never joins a visible character with the white space after it, or a
+    letter with punctuation. A text cut there encodes, part by part, to the same ids as the whole.
     """
 
     def __init__(self, definition: str):
@@ -74,7 +77,9 @@ class _WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's ids."""
         flat, text_offsets = arrays.from_binary(texts, np.uint8)
-        edges = _word_edges(flat, text_offsets)
+        is_edge = _is_edge(flat)
+        is_edge[text_offsets] = True
+        edges = np.flatnonzero(is_edge)
         words = arrays.to_binary(flat, edges).dictionary_encode()
         places = self._remember(words.dictionary)[words.indices.to_numpy()]
         encoded = self._ids.take(places)
@@ -94,31 +99,34 @@ class _WordEncoder:
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
+        return places
 
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Words share a call wherever an edge would fall between them."""
+        flat, offsets = arrays.from_binary(words, np.uint8)
+        apart = ~_is_edge(flat)[offsets]
+        apart[::WORDS_PER_CALL] = True
         parts = [np.empty(0, np.uint32)]
-        for first in range(0, len(new), WORDS_PER_CALL):
-            some = new[first : first + WORDS_PER_CALL].view(pa.string()).to_pylist()
-            (encoding,) = self._tokenizer.encode_batch_fast(
-                [some], is_pretokenized=True, add_special_tokens=False
-            )
+        for run in arrays.to_binary(flat, offsets[apart]).view(pa.string()).to_pylist():
+            (encoding,) = self._tokenizer.encode_batch_fast([run], add_special_tokens=False)
             parts.append(np.array(encoding.ids, np.uint32))
         ids = np.concatenate(parts)
-        word_ends = arrays.offsets_of(pc.binary_length(new).to_numpy())
-        offsets = np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), word_ends)
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, pa.LargeListArray.from_arrays(offsets, ids)])
-        return places
+        token_offsets = arrays.offsets_of(self._token_bytes[ids])
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_offsets, offsets), ids)
 
 
-def _word_edges(flat: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The ends of texts, and each space or line feed that follows a visible character."""
+def _is_edge(flat: np.ndarray) -> np.ndarray:
+    """Where UTF-8 bytes can be cut without changing their tokens."""
+    is_edge = np.zeros(len(flat) + 1, bool)
     gaps = np.flatnonzero((flat[3:] == ord(" ")) | (flat[3:] == ord("\n"))) + 3
-    # White space beyond ASCII starts with the byte C2, E1, E2 or E3 in UTF-8.
+    # White space beyond ASCII starts with the byte C2, E1, E2 or E3.
     doubtful = (flat[gaps - 2] == 0xC2) | ((flat[gaps - 3] >= 0xE1) & (flat[gaps - 3] <= 0xE3))
-    is_edge = np.zeros(len(flat) + 1, bool)
-    is_edge[gaps[(flat[gaps - 1] > ord(" ")) & ~doubtful]] = True
-    is_edge[text_offsets] = True
-    return np.flatnonzero(is_edge)
+    is_edge[gaps] = (flat[gaps - 1] > ord(" ")) & ~doubtful
+    stops = np.flatnonzero((flat[1:] == ord(".")) | (flat[1:] == ord(","))) + 1
+    is_edge[stops] = (flat[stops - 1] >= ord("a")) & (flat[stops - 1] <= ord("z"))
+    return is_edge
 
 
 def _cut_documents(
