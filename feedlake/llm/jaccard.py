@@ -31,7 +31,7 @@ from feedlake.session import cut_lineage
 
 SETS = "doc_id long, n_shingles long, digest binary, text string, frequency binary"
 CANDIDATES = "shard long, pivot long, members array<long>"
-VERDICTS = "a long, b long, linked boolean"
+COMPARED = "a long, b long, linked boolean"
 
 # A block holds about this many shingles. Each set counts for some more, which bounds the sets too.
 BLOCK_SHINGLES, SET_OVERHEAD = 500_000, 500
@@ -95,10 +95,10 @@ def _components_of(sets: DataFrame, join: _Join, shard_bytes: int) -> DataFrame:
     pivots = shards.post.gather(entries, partial(_choose_pivots, shards.post))
     candidates = shards.each_with(pivots, join.candidates, CANDIDATES)
     candidates = candidates.join(sets.select(F.col("doc_id").alias("pivot"), "text"), "pivot")
-    verdicts = cut_lineage(side_by_side(shards.rows, candidates, join.verify, VERDICTS))
+    compared = cut_lineage(side_by_side(shards.rows, candidates, join.verify, COMPARED))
 
-    linked = cut_lineage(_connected(verdicts.where("linked")).toDF("doc_id", "component"))
-    members = verdicts.select("a", "b").join(linked.toDF("a", "component"), "a", "left")
+    linked = cut_lineage(_connected(compared.where("linked")).toDF("doc_id", "component"))
+    members = compared.select("a", "b").join(linked.toDF("a", "component"), "a", "left")
     members = members.withColumn("component", F.coalesce("component", "a"))
     is_mixed = F.min("component") != F.max("component")
     mixed = cut_lineage(with_group_totals(members, ["b"], "a", mixed=is_mixed).where("mixed"))

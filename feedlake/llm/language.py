@@ -103,8 +103,8 @@ def identify_language(documents: DataFrame, profiles: LanguageProfiles) -> DataF
         batches = text_batches(texts, BATCH_BYTES, BATCH_ROWS)
         return pa.concat_arrays([shared.value.nearest(texts[rows]) for rows in batches])
 
-    verdict = nearest(F.col("text").cast("string"))
-    return documents.withColumns({"lang_pred": verdict.lang_pred, "score": verdict.score})
+    best = nearest(F.col("text").cast("string"))
+    return documents.withColumns({"lang_pred": best.lang_pred, "score": best.score})
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ parts it takes is measured against brute force, since that depends on how cluste
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from feedlake.llm.routing import Router
 from feedlake.operators.ranking import top_k
 from feedlake.session import cut_lineage
 
+log = logging.getLogger(__name__)
+
 MATCHES = "query_id long, vec_id long, score double, part int"
 
 # Components that a task holds of either side of a search, and numbers in one matrix of scores.
@@ -79,7 +82,9 @@ class VectorIndex:
         query = pc.index_in(truth["query_id"], sample["vec_id"].combine_chunks()).to_numpy()
         reached = np.cumsum(np.bincount(turn[query, truth["part"].to_numpy()])) / len(truth)
         enough = int(np.argmax(reached >= recall))
-        return Probing(enough + 1, float(reached[enough]))
+        probing = Probing(enough + 1, float(reached[enough]))
+        log.info("%s of %d parts, on %d queries", probing, len(self.part_sizes), len(sample))
+        return probing
 
     def search(self, queries: DataFrame, probes: int, k: int = 20) -> DataFrame:
         """The ``k`` best rows found for each query: ``(query_id, rank, vec_id, score)``.

@@ -4,9 +4,9 @@ Nothing is pruned, sampled or broadcast. The model lives in the shards of :mod:`
 
 1. Each word's home counts it and gives it a short id.
 2. Each bigram goes to its context's restaurant. A busy restaurant is split over shards by dish.
-3. In every round, shards reseat their customers by Gibbs sampling (:mod:`seating`). Then the homes
+3. In every epoch, shards reseat their customers by Gibbs sampling (:mod:`seating`). Then the homes
    add up the tables of each word and context, which is how restaurants share their parent. Within
-   a round a shard sees other shards' tables as they were before it (Newman et al., "Distributed
+   an epoch a shard sees other shards' tables as they were before it (Newman et al., "Distributed
    Algorithms for Topic Models", 2009).
 4. Each bigram's probability, averaged over the last seatings, returns to its documents.
 """
@@ -46,7 +46,7 @@ END = 0
 def score_documents(
     documents: DataFrame,
     priors: Priors = Priors(),
-    rounds: int = 2,
+    epochs: int = 2,
     sweeps: int = 3,
     seed: int = 0,
     shard_bytes: int = SHARD_BYTES,
@@ -54,7 +54,7 @@ def score_documents(
     """Score all ``documents(doc_id, text, held_out)`` with a model of those not held out.
 
     Tokens are the words, split at ASCII white space with A-Z folded, and one end token. Sampling
-    takes ``rounds`` of ``sweeps`` each, and probabilities are averaged over the last round's
+    takes ``epochs`` of ``sweeps`` each, and probabilities are averaged over the last epoch's
     sweeps. Each row gives ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (the log10 probability under add-one unigrams),
     ``score`` (that under the model) and ``perplexity``.
@@ -76,10 +76,10 @@ def score_documents(
     bigrams = post.deliver(shards.each_with(vocabulary, model.report_bigrams))
 
     pooled, corpus = model.pool(by_shard(bigrams, model.seat_together), samples=1)
-    for number in range(1, rounds + 1):
-        reseat = partial(model.reseat, number, sweeps, number == rounds)
+    for number in range(1, epochs + 1):
+        reseat = partial(model.reseat, number, sweeps, number == epochs)
         reports = side_by_side(bigrams, pooled, reseat)
-        pooled, _ = model.pool(reports, samples=sweeps if number == rounds else 1)
+        pooled, _ = model.pool(reports, samples=sweeps if number == epochs else 1)
     probabilities = side_by_side(bigrams, pooled, partial(model.predict, sweeps))
 
     answers = post.deliver(vocabulary).withColumn("on_words", F.lit(True))
@@ -192,7 +192,7 @@ class _Model:
     def reseat(
         self, number: int, sweeps: int, is_last: bool, shard: int, bigrams: pa.Table, mail: pa.Table
     ) -> pa.Table:
-        """Continue a shard's chain for one round, and report the tables that it leaves."""
+        """Continue a shard's chain for one epoch, and report the tables that it leaves."""
         dishes = _Dishes(bigrams)
         asked, corpus = dishes.needed_to_move(), mail["corpus"][0].as_py()
         _, (word_tables,), (context_tables,) = self._pooled(mail, dishes, asked, samples=1)

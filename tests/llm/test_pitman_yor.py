@@ -85,7 +85,7 @@ def test_probabilities_add_up_to_one_with_restaurants_split_over_relayed_shards(
     rows = list(enumerate(probes + training))
     table = corpus(spark, rows, [number < len(probes) for number, _ in rows])
 
-    scored = score_documents(table, rounds=1, shard_bytes=2000).select("doc_id", "score").collect()
+    scored = score_documents(table, epochs=1, shard_bytes=2000).select("doc_id", "score").collect()
 
     # All texts together: the empty one, and a geometric series of steps from word to word.
     chance = 10 ** np.array([score for _, score in sorted(scored)[: len(probes)]])
@@ -97,7 +97,7 @@ def test_probabilities_add_up_to_one_with_restaurants_split_over_relayed_shards(
 def test_a_corpus_without_choices_gives_the_closed_form(spark):
     priors = Priors(discount=0.5, strength=1, parent_discount=0.25, parent_strength=2)
     table = corpus(spark, [(1, "a b"), (2, "A zzz")], [False, True])
-    scored = dict(score_documents(table, priors, rounds=1).select("doc_id", "score").collect())
+    scored = dict(score_documents(table, priors, epochs=1).select("doc_id", "score").collect())
     known, unseen = 0.75 / 5, 2.75 / 5
     seen_before = (0.5 + 1.5 * known) / 2
     assert 10 ** scored[1] == pytest.approx(seen_before**3, 1e-5)
@@ -105,9 +105,9 @@ def test_a_corpus_without_choices_gives_the_closed_form(spark):
 
 
 def test_nothing_to_learn_from_or_to_score(spark):
-    (row,) = score_documents(corpus(spark, [(1, "a")], [True]), rounds=1).collect()
+    (row,) = score_documents(corpus(spark, [(1, "a")], [True]), epochs=1).collect()
     assert row == (1, True, 2, 0, 0, 0, 0, 1)
-    assert score_documents(corpus(spark, [], []), rounds=1).collect() == []
+    assert score_documents(corpus(spark, [], []), epochs=1).collect() == []
 
 
 def test_held_out_text_is_likelier_than_under_unigrams(spark, sample_dir):
