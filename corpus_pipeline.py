@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
 folder that holds the ``labels`` and ``benchmark`` tables. All but the last return documents with
-the columns they came with, extra ones included. What a stage does with nulls, empty texts and
-repeated rows is stated by the operator that it calls, and an empty table stays empty.
+the columns they came with, extra ones included. Texts of any length are read whole, and an
+empty table stays empty.
 """
 
 from __future__ import annotations
@@ -22,17 +22,27 @@ from feedlake.session import cut_lineage
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the labelled ones finds toxic."""
+    """Drop the documents that a model of the labelled ones finds toxic.
+
+    A null or empty text gets the model's base score. Repeated rows stay or go together.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share three quarters of their shingles."""
+    """Keep the first of each group of documents that share three quarters of their shingles.
+
+    Of repeated rows one stays. Texts without words and rows without an id join no group and stay.
+    """
     return keep_one_per_group(docs, similar_groups(docs))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 20 or more words that occurred before, and count the characters anew."""
+    """Cut passages of 20 or more words that occurred before, and count the characters anew.
+
+    The smallest id keeps a passage, and a null id comes last. A document that loses every word
+    goes, as a repeated row does; one that had none stays.
+    """
     shortened = remove_repeats(docs)
     if "n_chars" not in docs.columns:
         return shortened
@@ -40,12 +50,18 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    The others stay unchanged, null and empty texts too. Rows that share an id go together.
+    """
     return drop_contaminated(docs, find_overlaps(docs, corpus_table(spark, sf_dir, "benchmark")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece of ids its place in a sequence of 1,024."""
+    """Tokenize the documents, and give each piece of ids its place in a sequence of 1,024.
+
+    A null or empty text is the end token alone. Repeated rows are each packed.
+    """
     return pack_pieces(tokenize_into_pieces(docs, default_tokenizer()))
 
 
