@@ -80,15 +80,18 @@ def unseen(rows: DataFrame, known: DataFrame, key: Sequence[str] = (KEY,)) -> Da
     return rows.join(known.select(*key).distinct(), list(key), "left_anti")
 
 
-def unseen_in_history(
-    articles: DataFrame, history: DataFrame, at_most: int, keys_from: DataFrame | None = None
-) -> DataFrame:
-    """:func:`unseen` for a batch of ``at_most`` articles against a history that keeps growing.
+def known_keys(batch: DataFrame, history: DataFrame, at_most: int) -> DataFrame:
+    """The keys of a growing ``history`` that a ``batch`` of ``at_most`` rows must be compared with.
 
     The keys of a routine batch are broadcast, and history is then scanned but never shuffled. A
-    large backlog takes the shuffle join. ``keys_from`` may offer the same keys more cheaply.
+    large backlog gets all keys. The column ``known`` lets one aggregation over both sides stand in
+    for an aggregation and a join.
     """
     if fits_broadcast(at_most):
-        keys = (articles if keys_from is None else keys_from).select(KEY)
-        history = history.join(F.broadcast(keys), KEY, "left_semi")
-    return unseen(articles, history)
+        history = history.join(F.broadcast(batch.select(KEY)), KEY, "left_semi")
+    return history.select(KEY, F.lit(True).alias("known"))
+
+
+def unseen_in_history(articles: DataFrame, history: DataFrame, at_most: int) -> DataFrame:
+    """:func:`unseen` for a batch of ``at_most`` articles, by way of :func:`known_keys`."""
+    return unseen(articles, known_keys(articles, history, at_most))

@@ -84,7 +84,8 @@ class Layer:
         folders = self._folders(dates)
         if not folders:
             return no_rows(self.spark, schemas.extended(self.schema, _file=_FILE))
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        base = {"basePath": self.path} if self.partition_by else {}
+        rows = self.spark.read.schema(self.schema).options(**base).parquet(*folders)
         rows = rows.select(*map(named, self.schema.names), F.col("_metadata").alias("_file"))
         if "source" in self.partition_by:
             # A folder name cannot tell empty text from null, and a source is never null.

@@ -13,7 +13,7 @@ from feedlake.plans.bronze import append_entries, extract_articles
 from feedlake.plans.increments import append_missing
 from feedlake.plans.publish import serving_rows
 from feedlake.plans.silver import load_silver, refine
-from feedlake.queries import audits, dashboards, feeds, models
+from feedlake.queries import audits, dashboards, feeds, loads, models
 from feedlake.reports import topics
 from feedlake.sources.layer import Layer, gold_layer
 from feedlake.sources.tables import read_table
@@ -157,3 +157,12 @@ def test_tag_pairs_read_entries_once_and_spread_a_long_list(spark, awkward_dir):
     pairs = topics.tag_pairs(poll(spark, "a", "b", tags=[{"term": str(n)} for n in range(300)]))
     assert pairs.count() == 300 * 299 // 2
     assert re.search(r"Exchange hashpartitioning\(list_id#\d+, start#", physical_plan(pairs))
+
+
+def test_three_bronze_loads_start_few_jobs(spark, awkward_dir):
+    spark.sparkContext.setJobGroup("bronze loads", "")
+    try:
+        loads.bronze_load(spark, awkward_dir)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("bronze loads")) <= 46
