@@ -93,8 +93,9 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     leaders, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     stock[0] = 0
     while stock.any():
-        filling = _fill(stock.copy(), capacity)
-        times = min(stock[size] // uses for size, uses in Counter(filling).items())
+        filling, displaced = _fill(stock.copy(), capacity)
+        uses = Counter(filling)
+        times = min((stock[size] - (size == displaced)) // uses[size] for size in uses)
         offset, first = 0, None
         for size in filling:
             chosen = by_length[stock_ends[size] - stock[size] :][:times]
@@ -106,8 +107,8 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     return leaders, offsets
 
 
-def _fill(stock: np.ndarray, capacity: int) -> list[int]:
-    """The lengths in the next sequence. Uses up ``stock``."""
+def _fill(stock: np.ndarray, capacity: int) -> tuple[list[int], int | None]:
+    """The lengths in the next sequence, and the one that gave way to two. Uses up ``stock``."""
     available, filling, gap = np.flatnonzero(stock).tolist(), [], capacity
     while fitting := bisect_right(available, gap):
         size = available.pop(fitting - 1)
@@ -116,7 +117,7 @@ def _fill(stock: np.ndarray, capacity: int) -> list[int]:
         stock[size] -= taken
         gap -= taken * size
     if gap == 0 or len(filling) == 1:
-        return filling
+        return filling, None
 
     # Pieces under a sixth of a sequence are saved for the gaps that nothing else fits.
     left = np.flatnonzero(stock[: gap + filling[-1]])
@@ -124,7 +125,7 @@ def _fill(stock: np.ndarray, capacity: int) -> list[int]:
     partners = np.searchsorted(left, gap + filling[-1] - left, "right") - 1
     partners = np.minimum(partners, np.arange(len(left)) - (stock[left] < 2))
     totals = np.where(partners >= 0, left + left[partners], 0)
-    if totals.max(initial=0) > filling[-1]:
-        best = totals.argmax()
-        filling[-1:] = [int(left[best]), int(left[partners[best]])]
-    return filling
+    if totals.max(initial=0) <= filling[-1]:
+        return filling, None
+    best = totals.argmax()
+    return [*filling[:-1], int(left[best]), int(left[partners[best]])], filling[-1]

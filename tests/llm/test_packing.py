@@ -9,7 +9,7 @@ from random import Random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -67,6 +67,7 @@ def bins_of(lengths, capacity):
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.integers(1, 24) | st.integers(4, 9), max_size=40))
+@example([5, 7, 7, 7, 7, 8, 10, 10])
 def test_packing_by_stock_equals_packing_piece_by_piece(lengths):
     assert bins_of(lengths, 24) == sorted(plain_best_two_fit(lengths, 24))
 
