@@ -140,7 +140,10 @@ def test_the_schedule_has_twenty_six_runs_from_ten_to_half_past_ten(spark):
         for minute, status in statuses.items()
     ]
     registry = frame(spark, FEED_REGISTRY, [{"source": "alpha"}, {"source": "silent"}])
-    runs = monitoring.missed_runs(registry, frame(spark, FEED_RESPONSES, attempts))
+    end_of_day = utc(2024, 2, 7, 18, 29)
+    runs = monitoring.missed_runs(
+        registry, frame(spark, FEED_RESPONSES, attempts), end_of_day, days=1
+    )
     counts = ("answered_runs", "failed_runs", "missed_runs", "unscheduled_runs")
     assert listed(runs, "source", *counts) == [("alpha", 1, 1, 24, 2), ("silent", 0, 0, 26, 0)]
 
