@@ -44,6 +44,8 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array, alphabet: bytes = NOT_SPACE, lower: bool = False) -> Words:
         """Find the longest runs of bytes in ``alphabet``. ``lower`` folds A-Z, and only those."""
+        # Workers are reused, and numpy cannot use what Arrow's allocator kept from earlier work.
+        pa.default_memory_pool().release_unused()
         flat, text_offsets = arrays.from_binary(texts, np.uint8)
         content = np.insert(flat, text_offsets[1:], ord(" ")).tobytes()
         content = (content.lower() if lower else content) + b" " * 8
