@@ -8,17 +8,18 @@ import pytest
 from feedlake.functions.dates import DateRange
 from feedlake.operators import broadcast
 from feedlake.operators.bloom import probably_among
-from feedlake.plans import upsert
+from feedlake.plans import increments, upsert
 from feedlake.plans.bronze import append_entries, extract_articles
 from feedlake.plans.increments import append_missing
 from feedlake.plans.publish import serving_rows
 from feedlake.plans.silver import load_silver, refine
 from feedlake.queries import audits, dashboards, feeds, loads, models
 from feedlake.reports import topics
+from feedlake.schemas import FEED_ENTRIES
 from feedlake.sources.layer import Layer, gold_layer
 from feedlake.sources.tables import read_table
 from feedlake.sources.versioned import VersionedTable
-from tests.samples import MORNING, poll
+from tests.samples import MORNING, poll, poll_rows
 from tests.support import column, frame, physical_plan, utc
 
 REPORTS = [
@@ -123,10 +124,29 @@ def test_a_large_bronze_load_drops_known_articles_at_the_scan(spark, lake, monke
     plans = []
     monkeypatch.setattr(Layer, "append", lambda _, rows: plans.append(physical_plan(rows)))
 
-    append_entries(poll(spark, "old", "new"), lake.bronze)
+    entries = poll(spark, "old", "new")
+    append_entries(entries.union(entries), lake.bronze)
+    append_entries(entries, lake.bronze)
 
     same_stage = r"\n(?:(?!.*Exchange).*\n)*"
     assert re.search(rf"partial_min\(.*{same_stage}.*BroadcastHashJoin .*_bits", plans[0])
+    assert re.search(r"BroadcastHashJoin .*_bits", plans[1])
+    # Whole rows are compared only when a first entry came twice.
+    assert [bool(re.search(r"partial_min\(.*summary", plan)) for plan in plans] == [True, False]
+
+
+@pytest.mark.parametrize("deliveries", [1, 2])
+def test_a_large_bronze_load_is_exact_with_a_saturated_filter(spark, lake, monkeypatch, deliveries):
+    append_entries(poll(spark, "old"), lake.bronze)
+    monkeypatch.setattr(broadcast, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(increments, "probably_among", lambda rows, *_: rows)
+    first = poll_rows("old", "new", poll_id=2, summary="first") * deliveries
+    later = poll_rows("new", poll_id=3, summary="edited")
+
+    append_entries(frame(spark, FEED_ENTRIES, later + first), lake.bronze)
+
+    stored = lake.bronze.read().select("title", "summary").orderBy("title").collect()
+    assert stored == [("new", "first"), ("old", None)]
 
 
 def test_the_bloom_filter_passes_every_match_and_few_strangers(spark):
