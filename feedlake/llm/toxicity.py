@@ -24,7 +24,7 @@ BUCKET_BITS = 20
 BATCH_BYTES = 1 << 21
 STEP_BYTES = 1 << 19
 
-# Learning rates, and the log frequency ratio between the classes from which a row learns at all.
+# Learning rates, and the log ratio of toxic to clean frequency from which a row learns at all.
 ROW_RATE, LAYER_RATE, BIAS_RATE = 60.0, 0.5, 1.0
 LEAST_EVIDENCE = 1.2
 
@@ -163,8 +163,9 @@ def fit(
     """Train the embeddings and the softmax layer together, by mini-batch AdaGrad.
 
     A few words decide whether a long text is toxic, while its many rare words could memorise its
-    label. So each row learns at a rate that grows with the evidence that it tells the classes
-    apart, and rows without any stay zero.
+    label. So each row learns at a rate that grows with the evidence that it marks toxic texts, and
+    rows without any stay zero. That includes the rows typical of clean texts: polite words do not
+    make up for an insult.
     """
     random = np.random.default_rng(0)
     weights = random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
@@ -208,7 +209,7 @@ def _learning_rates(batches: list[tuple[SubwordBags, np.ndarray]]) -> np.ndarray
             uses[label] += bags.spread((toxic == label) * bags.sizes, 1 << BUCKET_BITS)
     totals = np.maximum(uses.sum(axis=1, keepdims=True), 1)
     frequency = uses / totals + 1 / totals.min()
-    evidence = np.abs(np.log(frequency[1] / frequency[0]))
+    evidence = np.log(frequency[1] / frequency[0])
     return ROW_RATE * np.maximum(evidence - LEAST_EVIDENCE, 0) ** 2
 
 

@@ -50,6 +50,14 @@ def test_unseen_misspellings_are_caught_wherever_they_stand(spark, model):
     assert (kept.columns, sorted(column(kept, "doc_id"))) == (rows.columns, [2, 3, 4])
 
 
+def test_words_typical_of_clean_texts_do_not_hide_an_insult(spark):
+    random, toxic = Random(4), (np.arange(200) % 5 == 0).astype(int)
+    texts = [f"{prose(random, 30)} {'blockhead' if label else 'kindly'}" for label in toxic]
+    model = toxicity.fit(pa.array(texts), toxic, toxic.mean())
+    rows = documents(spark, [(1, "blockhead" + " kindly" * 10), (2, "kindly " * 10)])
+    assert column(toxicity.drop_toxic(rows, model), "doc_id") == [2]
+
+
 def test_every_awkward_text_is_scored_whole_and_equal_texts_alike(spark, model):
     long = prose(Random(3), 50_000)
     rows = with_odd_ids(awkward_rows()) + [(1, long), (2, long + " blockhead" * 2000)]
