@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.operators.bloom import probably_among
 from feedlake.operators.totals import with_group_totals
 from feedlake.session import cut_lineage
 
@@ -32,8 +33,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     level is hashed whole, by paragraph and by sentence, ignoring case, spacing and punctuation, so
     a quotation still matches after it is trimmed or wrapped anew.
 
-    A null text is empty. Rows that are equal in all five columns are one message, named by ``key``;
-    other columns are ignored.
+    A null text is empty. Rows that are equal in all five columns get the same ``key``, and count as
+    one message from then on. Other columns are ignored. Nothing is shuffled.
     """
     fields = ["forum", "message_id", "sent", "role"]
     text = F.regexp_replace(F.coalesce(F.col("text").cast("string"), F.lit("")), r"\r\n?", "\n")
@@ -53,33 +54,33 @@ def parse_messages(messages: DataFrame) -> DataFrame:
             F.flatten(F.transform("levels", _hashed_passages)).alias("passages"),
         )
     )
-    return cut_lineage(parsed.dropDuplicates(["key"]))
+    return cut_lineage(parsed)
 
 
 def link_replies(parsed: DataFrame) -> DataFrame:
     """The ``parent`` that each replying message's ``key`` answers, and the quote ``level`` used.
 
     A passage belongs to the first message of the forum that wrote it, by ``sent`` and then id, with
-    nulls first. The parent is the earlier message found at the shallowest level; among several,
-    the one quoted most, then the latest. So if the parent is missing from the archive, a deeper
+    nulls first. A reply whose first level is the whole of an earlier message answers that one.
+    Otherwise the parent is the earlier message found at the shallowest level; among several, the
+    one quoted most, then the latest. So if the parent is missing from the archive, a deeper
     quotation ties the reply to its grandparent. Null is a forum like any other.
+
+    Quotations in full cost one hash each. Paragraphs and sentences are shuffled only for the other
+    replies, and for the originals that a Bloom filter of their quotations lets through.
     """
-    passages = parsed.select("forum", _moment().alias("moment"), F.inline("passages")).select(
-        F.xxhash64("forum", "digest").alias("digest"), "length", "level", "moment"
-    )
-    written = F.min(F.when(F.col("level") == 0, F.col("moment")))
-    quotes = with_group_totals(passages, ["digest", "length"], "moment", source=written)
-    evidence = (
-        quotes.where((F.col("level") > 0) & (F.col("source") < F.col("moment")))
-        .groupBy("moment", "source", "level")
-        .agg(F.sum("length").alias("length"))
-    )
-    best = F.max(F.struct(-F.col("level"), "length", "source", "level")).alias("best")
-    return (
-        evidence.groupBy("moment")
-        .agg(best)
-        .select("moment.key", F.col("best.source.key").alias("parent"), "best.level", "moment")
-    )
+    wholes = _passages(parsed).where("whole AND level <= 1")
+    in_full = cut_lineage(_best_sources(wholes))
+    quoting = parsed.where(F.array_max("passages.level") > 0).select("key").distinct()
+    unlinked = cut_lineage(quoting.join(in_full.select("key"), "key", "left_anti"))
+    count = unlinked.count()
+    if not count:
+        return in_full
+
+    quoted = _passages(probably_among(parsed, unlinked, ["key"], count)).where("level > 0")
+    quoted, written = cut_lineage(quoted), _passages(parsed).where("level = 0")
+    written = probably_among(written, quoted, ["digest"], quoted.count())
+    return in_full.unionByName(_best_sources(quoted.union(written)).join(unlinked, "key", "semi"))
 
 
 def build_conversations(messages: DataFrame, max_turns: int = 64) -> DataFrame:
@@ -98,11 +99,12 @@ def build_conversations(messages: DataFrame, max_turns: int = 64) -> DataFrame:
     replies = with_group_totals(replies, ["parent"], "key", first=F.min("moment"))
     replies = cut_lineage(replies.selectExpr("key", "parent", "moment = first AS continues"))
 
-    places = _places_in_chains(parsed.select("key"), replies.where("continues"))
+    own_texts = parsed.drop("passages").dropDuplicates(["key"])
+    places = _places_in_chains(own_texts.select("key"), replies.where("continues"))
     forks = replies.where("NOT continues")
     openers = forks.selectExpr("parent AS key", "key AS head", "-1L AS turn")
-    names = parsed.selectExpr("key AS head", "message_id AS conversation_id")
-    turns = places.unionByName(openers).join(parsed.drop("passages"), "key")
+    names = own_texts.selectExpr("key AS head", "message_id AS conversation_id")
+    turns = places.unionByName(openers).join(own_texts, "key")
     ordered = F.sort_array(F.collect_list(F.struct("turn", "message_id", "role", "text")))
     part = F.floor(F.greatest("turn", F.lit(0)) / max_turns).alias("part")
     return (
@@ -120,8 +122,28 @@ def build_conversations(messages: DataFrame, max_turns: int = 64) -> DataFrame:
     )
 
 
-def _moment() -> Column:
-    return F.struct("sent", "message_id", "key")
+def _passages(parsed: DataFrame) -> DataFrame:
+    """One row per passage, hashed with its forum, at the ``moment`` that orders its message."""
+    moment = F.struct("sent", "message_id", "key").alias("moment")
+    passages = parsed.select("forum", moment, F.inline("passages"))
+    return passages.withColumn("digest", F.xxhash64("forum", "digest")).drop("forum")
+
+
+def _best_sources(passages: DataFrame) -> DataFrame:
+    """Join quoted passages to their first writers, and choose a parent for each quoting message."""
+    written = F.min(F.when(F.col("level") == 0, F.col("moment")))
+    quotes = with_group_totals(passages.distinct(), ["digest", "length"], "moment", source=written)
+    evidence = (
+        quotes.where((F.col("level") > 0) & (F.col("source") < F.col("moment")))
+        .groupBy("moment", "source", "level")
+        .agg(F.sum("length").alias("length"))
+    )
+    best = F.max(F.struct(-F.col("level"), "length", "source", "level")).alias("best")
+    return (
+        evidence.groupBy("moment")
+        .agg(best)
+        .select("moment.key", F.col("best.source.key").alias("parent"), "best.level", "moment")
+    )
 
 
 def _marked_line(line: Column) -> Column:
@@ -137,20 +159,23 @@ def _text_at(level: Column) -> Column:
 
 
 def _hashed_passages(level: Column) -> Column:
+    """The distinct passages of one level: the whole first, then paragraphs and sentences."""
+
     def normalised(passage: Column) -> Column:
         return F.lower(F.regexp_replace(passage, r"[\s\p{Punct}\u00a0]+", ""))
 
-    def hashed(passage: Column) -> Column:
+    def hashed(passage: Column, place: Column) -> Column:
         return F.struct(
             level["level"].alias("level"),
             F.xxhash64(passage).alias("digest"),
             F.length(passage).alias("length"),
+            (place == 0).alias("whole"),
         )
 
-    whole = F.transform(F.array_append(F.split(level["text"], "\n\n"), level["text"]), normalised)
+    blocks = F.transform(F.array_prepend(F.split(level["text"], "\n\n"), level["text"]), normalised)
     sentences = F.transform(F.split(level["text"], f"{SENTENCE_END}|\n\n"), normalised)
     telling = F.filter(sentences, lambda sentence: F.length(sentence) >= LEAST_SENTENCE_LENGTH)
-    return F.transform(F.array_remove(F.array_union(whole, telling), ""), hashed)
+    return F.transform(F.array_remove(F.array_union(blocks, telling), ""), hashed)
 
 
 def _places_in_chains(keys: DataFrame, links: DataFrame) -> DataFrame:
