@@ -20,7 +20,8 @@ from feedlake.session import cut_lineage
 # A line such as "On Monday, Sam wrote:" that introduces a quotation.
 ATTRIBUTION = r"(?md)^.*\b(?:wrote|writes):[ \t]*\n(?=\s*>)"
 QUOTE_MARKS = r"^[ \t>]*>[ ]?"
-SENTENCE_END = r"(?<=[.!?])\s+"
+SENTENCE_END = r"[.!?]\s"
+IGNORED_SIGNS = r"[\s\p{Punct}\u00a0]"
 
 # A shorter sentence says too little about where it was quoted from.
 LEAST_SENTENCE_LENGTH = 20
@@ -44,15 +45,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         F.array_sort(F.array_distinct(F.array_append("lines.level", 0))),
         lambda level: F.struct(level.alias("level"), _text_at(level).alias("text")),
     )
+    passages = F.flatten(F.transform(F.transform("levels", _normalised), _hashed_passages))
     parsed = (
         messages.select(key.alias("key"), *fields, lines.alias("lines"))
         .select("key", *fields, levels.alias("levels"))
-        .select(
-            "key",
-            *fields,
-            F.col("levels")[0]["text"].alias("text"),
-            F.flatten(F.transform("levels", _hashed_passages)).alias("passages"),
-        )
+        .select("key", *fields, F.expr("levels[0].text AS text"), passages.alias("passages"))
     )
     return cut_lineage(parsed)
 
@@ -158,11 +155,21 @@ def _text_at(level: Column) -> Column:
     return F.btrim(paragraphs, F.lit(" \t\n"))
 
 
-def _hashed_passages(level: Column) -> Column:
-    """The distinct passages of one level: the whole first, then paragraphs and sentences."""
+def _normalised(level: Column) -> Column:
+    """A level as ``paragraphs``, each a list of sentences without case, spacing or punctuation."""
+
+    def bare(sentence: Column) -> Column:
+        return F.lower(F.regexp_replace(F.replace(sentence, F.lit(" ")), IGNORED_SIGNS, ""))
 
-    def normalised(passage: Column) -> Column:
-        return F.lower(F.regexp_replace(passage, r"[\s\p{Punct}\u00a0]+", ""))
+    def sentences(paragraph: Column) -> Column:
+        return F.transform(F.split(paragraph, SENTENCE_END), bare)
+
+    paragraphs = F.transform(F.split(level["text"], "\n\n"), sentences)
+    return F.struct(level["level"].alias("level"), paragraphs.alias("paragraphs"))
+
+
+def _hashed_passages(level: Column) -> Column:
+    """The distinct passages of a normalised level: the whole, then paragraphs and sentences."""
 
     def hashed(passage: Column, place: Column) -> Column:
         return F.struct(
@@ -172,8 +179,9 @@ def _hashed_passages(level: Column) -> Column:
             (place == 0).alias("whole"),
         )
 
-    blocks = F.transform(F.array_prepend(F.split(level["text"], "\n\n"), level["text"]), normalised)
-    sentences = F.transform(F.split(level["text"], f"{SENTENCE_END}|\n\n"), normalised)
+    paragraphs = F.transform(level["paragraphs"], lambda sentences: F.array_join(sentences, ""))
+    blocks = F.array_prepend(paragraphs, F.array_join(paragraphs, ""))
+    sentences = F.flatten(level["paragraphs"])
     telling = F.filter(sentences, lambda sentence: F.length(sentence) >= LEAST_SENTENCE_LENGTH)
     return F.transform(F.array_remove(F.array_union(blocks, telling), ""), hashed)
 
