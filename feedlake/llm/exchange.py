@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm import arrays
+from feedlake.operators.broadcast import broadcast_if_small
+from feedlake.session import cut_lineage
 
 PARCELS = "shard long, data binary"
 SHARD_BYTES = 8_000_000
@@ -96,12 +98,25 @@ class Shards:
 
     @classmethod
     def deal(cls, rows: DataFrame, content: str, shard_bytes: int = SHARD_BYTES) -> Shards:
-        """Deal rows by a hash of ``doc_id`` and ``content``, whose bytes set the shard count."""
+        """Deal rows by a hash of ``doc_id`` and ``content``, whose bytes set the shard count.
+
+        No hash tells apart the repeats of a row. Those that would take over a quarter of a shard
+        are dealt by position and stored, so that a task run again finds the same deal.
+        """
+        key = F.xxhash64("doc_id", content)
         weight = F.coalesce(F.octet_length(content), F.lit(0)) + ROW_OVERHEAD
-        size = rows.agg(F.sum(weight)).first()[0] or 1
+        is_crowd = (F.count("*") > 1) & (F.sum(weight) > shard_bytes // 4)
+        loads = rows.groupBy(key.alias("_key"))
+        loads = loads.agg(F.sum(weight).alias("bytes"), is_crowd.alias("is_crowd"))
+        size, crowds = loads.agg(F.expr("coalesce(sum(bytes), 1)"), F.count_if("is_crowd")).first()
         count = max(math.ceil(size / shard_bytes), min(SMALL_SHARDS, size // SMALL_SHARD_BYTES))
-        shard = F.pmod(F.xxhash64("doc_id", content), F.lit(count))
-        return cls(rows.withColumn("shard", shard), Post(count, FAN_OUT), size)
+        dealt = rows.withColumn("shard", F.pmod(key, F.lit(count)))
+        if crowds:
+            keys = broadcast_if_small(cut_lineage(loads.where("is_crowd").select("_key")), crowds)
+            rest, repeats = (dealt.join(keys, key == keys["_key"], how) for how in ("anti", "semi"))
+            by_position = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(count))
+            dealt = rest.union(cut_lineage(repeats.withColumn("shard", by_position)))
+        return cls(dealt, Post(count, FAN_OUT), size)
 
     @property
     def key_bits(self) -> int:

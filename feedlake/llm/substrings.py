@@ -68,7 +68,7 @@ def find_repeats(
         .mapInArrow(partial(_parse_blocks, shards.post, window), PARCELS)
     )
     schema = f"doc_id long, n_words long, n_removed long, spans {SPANS}, text string"
-    schema = StructType.fromDDL(schema).add("others", rows.schema["others"].dataType)
+    schema = StructType.fromDDL(schema).add("others", shards.rows.schema["others"].dataType)
     return shards.each_with(duplicates, _cut_duplicates, schema)
 
 
