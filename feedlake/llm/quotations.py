@@ -10,6 +10,10 @@ Messages are rows ``(forum, message_id, sent, role, text)``. Quotes are looked u
 
 from __future__ import annotations
 
+import re
+import string
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,44 +21,44 @@ from feedlake.operators.bloom import probably_among
 from feedlake.operators.totals import with_group_totals
 from feedlake.session import cut_lineage
 
+FIELDS = ("forum", "message_id", "sent", "role")
+
 # A line such as "On Monday, Sam wrote:" that introduces a quotation.
-ATTRIBUTION = r"(?md)^.*\b(?:wrote|writes):[ \t]*\n(?=\s*>)"
+ATTRIBUTION = r"(?md)^(?=[^:\n]*+:).*\b(?:wrote|writes):[ \t]*\n(?=\s*>)"
 QUOTE_MARKS = r"^[ \t>]*>[ ]?"
+QUOTED_LINE = r"(?md)^[ \t]*+>.*+"
+LINE_QUOTED_ONCE = r"(?md)^[ \t]*+>[ \t]*+(?!>)(.*+)"
 SENTENCE_END = r"[.!?]\s"
-IGNORED_SIGNS = r"[\s\p{Punct}\u00a0]"
+
+# Listed one by one, these signs are looked up in a table, twice as fast as by their classes.
+IGNORED_SIGNS = "[" + re.escape(string.punctuation + string.whitespace + "\u00a0") + "]"
 
 # A shorter sentence says too little about where it was quoted from.
 LEAST_SENTENCE_LENGTH = 20
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Split each message into its own ``text`` and the hashed ``passages`` of every quote level.
+    """Split each message into its own ``text`` and two hashed ``wholes``, by quote level.
 
-    Level 0 is what the author wrote, level 1 what they quote, level 2 what that quoted in turn. A
-    level is hashed whole, by paragraph and by sentence, ignoring case, spacing and punctuation, so
-    a quotation still matches after it is trimmed or wrapped anew.
+    Level 0 is what the author wrote, level 1 what they quote, level 2 what that quoted in turn. The
+    first two are hashed here, ignoring case, spacing and punctuation, so a quotation still matches
+    after it is wrapped anew. The history that a reply drags along below them is left unhashed.
 
     A null text is empty. Rows that are equal in all five columns get the same ``key``, and count as
     one message from then on. Other columns are ignored. Nothing is shuffled.
     """
-    fields = ["forum", "message_id", "sent", "role"]
-    text = F.regexp_replace(F.coalesce(F.col("text").cast("string"), F.lit("")), r"\r\n?", "\n")
-    lines = F.transform(F.split(F.regexp_replace(text, ATTRIBUTION, ""), "\n"), _marked_line)
-    key = F.unhex(F.md5(F.to_json(F.struct(*fields, "text"))))
-    levels = F.transform(
-        F.array_sort(F.array_distinct(F.array_append("lines.level", 0))),
-        lambda level: F.struct(level.alias("level"), _text_at(level).alias("text")),
-    )
-    passages = F.flatten(F.transform(F.transform("levels", _normalised), _hashed_passages))
-    parsed = (
-        messages.select(key.alias("key"), *fields, lines.alias("lines"))
-        .select("key", *fields, levels.alias("levels"))
-        .select("key", *fields, F.expr("levels[0].text AS text"), passages.alias("passages"))
+    own = _tidy(F.regexp_replace("body", QUOTED_LINE, ""))
+    quoted = F.array_join(F.regexp_extract_all("body", F.lit(LINE_QUOTED_ONCE)), "\n")
+    wholes = F.filter(
+        F.transform(F.array(_bare(F.col("text")), _bare(quoted)), _hashed),
+        lambda whole: (whole["length"] > 0)
+        | ((whole["level"] == 1) & F.col("body").rlike(QUOTED_LINE)),
     )
-    return cut_lineage(parsed)
+    parsed = _keyed(messages).withColumn("text", own).withColumn("wholes", wholes)
+    return cut_lineage(parsed.drop("body"))
 
 
-def link_replies(parsed: DataFrame) -> DataFrame:
+def link_replies(messages: DataFrame, parsed: DataFrame) -> DataFrame:
     """The ``parent`` that each replying message's ``key`` answers, and the quote ``level`` used.
 
     A passage belongs to the first message of the forum that wrote it, by ``sent`` and then id, with
@@ -63,21 +67,22 @@ def link_replies(parsed: DataFrame) -> DataFrame:
     one quoted most, then the latest. So if the parent is missing from the archive, a deeper
     quotation ties the reply to its grandparent. Null is a forum like any other.
 
-    Quotations in full cost one hash each. Paragraphs and sentences are shuffled only for the other
-    replies, and for the originals that a Bloom filter of their quotations lets through.
+    Quotations in full are settled by the hashes in ``parsed``. Only the other replies are read from
+    ``messages`` again, and matched by paragraph and sentence at every level.
     """
-    wholes = _passages(parsed).where("whole AND level <= 1")
-    in_full = cut_lineage(_best_sources(wholes))
-    quoting = parsed.where(F.array_max("passages.level") > 0).select("key").distinct()
-    unlinked = cut_lineage(quoting.join(in_full.select("key"), "key", "left_anti"))
+    wholes = _with_sources(_passages(parsed, F.col("wholes")))
+    replies = cut_lineage(
+        wholes.selectExpr("moment.key", "source.key AS parent", "level", "moment")
+    )
+    in_full, unlinked = replies.where("parent IS NOT NULL"), replies.where("parent IS NULL")
     count = unlinked.count()
     if not count:
         return in_full
 
-    quoted = _passages(probably_among(parsed, unlinked, ["key"], count)).where("level > 0")
-    quoted, written = cut_lineage(quoted), _passages(parsed).where("level = 0")
-    written = probably_among(written, quoted, ["digest"], quoted.count())
-    return in_full.unionByName(_best_sources(quoted.union(written)).join(unlinked, "key", "semi"))
+    messages, moments = messages.select(*FIELDS, "text"), unlinked.select("moment.*")
+    trimmed = probably_among(messages, moments, ["sent", "message_id"], count)
+    in_part = _links_by_passage(_keyed(trimmed), parsed).join(moments, "key", "semi")
+    return in_full.unionByName(cut_lineage(in_part))
 
 
 def build_conversations(messages: DataFrame, max_turns: int = 64) -> DataFrame:
@@ -92,22 +97,24 @@ def build_conversations(messages: DataFrame, max_turns: int = 64) -> DataFrame:
     :func:`link_replies` for other nulls, repeats and ties.
     """
     parsed = parse_messages(messages)
-    replies = cut_lineage(link_replies(parsed))
+    replies = link_replies(messages, parsed)
     replies = with_group_totals(replies, ["parent"], "key", first=F.min("moment"))
-    replies = cut_lineage(replies.selectExpr("key", "parent", "moment = first AS continues"))
+    replies = cut_lineage(
+        replies.selectExpr("key", "parent", "moment.message_id", "moment = first AS continues")
+    )
 
-    own_texts = parsed.drop("passages").dropDuplicates(["key"])
-    places = _places_in_chains(own_texts.select("key"), replies.where("continues"))
-    forks = replies.where("NOT continues")
-    openers = forks.selectExpr("parent AS key", "key AS head", "-1L AS turn")
-    names = own_texts.selectExpr("key AS head", "message_id AS conversation_id")
+    own_texts = parsed.drop("sent", "wholes").dropDuplicates(["key"])
+    names = parsed.select("key", "message_id").distinct()
+    places = _places_in_chains(names, replies.where("continues").select("key", "parent"))
+    openers = replies.where("NOT continues").selectExpr(
+        "parent AS key", "key AS head", "message_id AS conversation_id", "-1L AS turn"
+    )
     turns = places.unionByName(openers).join(own_texts, "key")
     ordered = F.sort_array(F.collect_list(F.struct("turn", "message_id", "role", "text")))
     part = F.floor(F.greatest("turn", F.lit(0)) / max_turns).alias("part")
     return (
-        turns.groupBy("forum", "head", part)
+        turns.groupBy("forum", "head", "conversation_id", part)
         .agg(F.transform(ordered, lambda turn: turn.dropFields("turn")).alias("turns"))
-        .join(names, "head")
         .select(
             "forum",
             "conversation_id",
@@ -119,19 +126,44 @@ def build_conversations(messages: DataFrame, max_turns: int = 64) -> DataFrame:
     )
 
 
-def _passages(parsed: DataFrame) -> DataFrame:
+def _keyed(messages: DataFrame) -> DataFrame:
+    """Each message's ``key``, and its ``body`` with plain line ends and no attribution lines."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    text = F.when(text.contains("\r"), F.regexp_replace(text, r"\r\n?", "\n")).otherwise(text)
+    key = F.unhex(F.md5(F.to_json(F.struct(*FIELDS, "text")))).alias("key")
+    return messages.select(key, *FIELDS, F.regexp_replace(text, ATTRIBUTION, "").alias("body"))
+
+
+def _passages(messages: DataFrame, hashed: Column) -> DataFrame:
     """One row per passage, hashed with its forum, at the ``moment`` that orders its message."""
     moment = F.struct("sent", "message_id", "key").alias("moment")
-    passages = parsed.select("forum", moment, F.inline("passages"))
-    return passages.withColumn("digest", F.xxhash64("forum", "digest")).drop("forum")
+    passages = messages.select("forum", moment, F.inline(hashed))
+    return passages.withColumn("digest", F.xxhash64("forum", "digest"))
 
 
-def _best_sources(passages: DataFrame) -> DataFrame:
-    """Join quoted passages to their first writers, and choose a parent for each quoting message."""
+def _with_sources(passages: DataFrame) -> DataFrame:
+    """The quoted ``passages``, each with its first writer as ``source`` if that came earlier."""
     written = F.min(F.when(F.col("level") == 0, F.col("moment")))
-    quotes = with_group_totals(passages.distinct(), ["digest", "length"], "moment", source=written)
+    once = passages.drop("forum").distinct()
+    quotes = with_group_totals(once, ["digest", "length"], "moment", source=written)
+    earlier = F.when(F.col("source") < F.col("moment"), F.col("source"))
+    return quotes.where("level > 0").withColumn("source", earlier)
+
+
+def _links_by_passage(replies: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Choose a parent for each of the keyed ``replies`` by the parts of messages that it quotes.
+
+    Bloom filters keep other forums from being hashed, and other passages from being shuffled.
+    """
+    lines = F.transform(F.split("body", "\n"), _marked_line)
+    levels = F.transform(F.array_remove(F.array_distinct("lines.level"), 0), _quotation_at)
+    quoted = cut_lineage(_passages(replies.withColumn("lines", lines), _all_passages(levels)))
+    count = quoted.count()
+    own = F.array(F.struct(F.lit(0).alias("level"), "text"))
+    written = _passages(probably_among(parsed, quoted, ["forum"], count), _all_passages(own))
     evidence = (
-        quotes.where((F.col("level") > 0) & (F.col("source") < F.col("moment")))
+        _with_sources(quoted.union(probably_among(written, quoted, ["digest"], count)))
+        .where("source IS NOT NULL")
         .groupBy("moment", "source", "level")
         .agg(F.sum("length").alias("length"))
     )
@@ -148,64 +180,74 @@ def _marked_line(line: Column) -> Column:
     return F.struct(level.alias("level"), F.regexp_replace(line, QUOTE_MARKS, "").alias("text"))
 
 
-def _text_at(level: Column) -> Column:
-    """The lines of one level. Whatever interrupts them becomes a paragraph break."""
+def _quotation_at(level: Column) -> Column:
+    """The ``lines`` of one level as a text. Whatever interrupts them becomes a paragraph break."""
     own = F.transform("lines", lambda line: F.when(line["level"] == level, line["text"]))
-    paragraphs = F.regexp_replace(F.array_join(own, "\n", ""), r"\n\s*\n", "\n\n")
-    return F.btrim(paragraphs, F.lit(" \t\n"))
+    return F.struct(level.alias("level"), _tidy(F.array_join(own, "\n", "")).alias("text"))
 
 
-def _normalised(level: Column) -> Column:
-    """A level as ``paragraphs``, each a list of sentences without case, spacing or punctuation."""
+def _tidy(text: Column) -> Column:
+    return F.btrim(F.regexp_replace(text, r"\n\s*\n", "\n\n"), F.lit(" \t\n"))
+
+
+def _bare(passage: Column) -> Column:
+    """A passage without case, spacing or punctuation. Plain spaces go first, which is cheaper."""
+    return F.lower(F.regexp_replace(F.replace(passage, F.lit(" ")), IGNORED_SIGNS, ""))
+
+
+def _hashed(passage: Column, level: Column) -> Column:
+    digest, length = F.xxhash64(passage).alias("digest"), F.length(passage).alias("length")
+    return F.struct(level.alias("level"), digest, length)
+
 
-    def bare(sentence: Column) -> Column:
-        return F.lower(F.regexp_replace(F.replace(sentence, F.lit(" ")), IGNORED_SIGNS, ""))
+def _all_passages(levels: Column) -> Column:
+    return F.flatten(F.transform(F.transform(levels, _normalised), _hashed_passages))
+
+
+def _normalised(level: Column) -> Column:
+    """A level as ``paragraphs``, each a list of bare sentences."""
 
     def sentences(paragraph: Column) -> Column:
-        return F.transform(F.split(paragraph, SENTENCE_END), bare)
+        return F.transform(F.split(paragraph, SENTENCE_END), _bare)
 
     paragraphs = F.transform(F.split(level["text"], "\n\n"), sentences)
     return F.struct(level["level"].alias("level"), paragraphs.alias("paragraphs"))
 
 
 def _hashed_passages(level: Column) -> Column:
-    """The distinct passages of a normalised level: the whole, then paragraphs and sentences."""
-
-    def hashed(passage: Column, place: Column) -> Column:
-        return F.struct(
-            level["level"].alias("level"),
-            F.xxhash64(passage).alias("digest"),
-            F.length(passage).alias("length"),
-            (place == 0).alias("whole"),
-        )
-
+    """The distinct passages of a normalised level: the whole, its paragraphs and its sentences."""
     paragraphs = F.transform(level["paragraphs"], lambda sentences: F.array_join(sentences, ""))
     blocks = F.array_prepend(paragraphs, F.array_join(paragraphs, ""))
     sentences = F.flatten(level["paragraphs"])
     telling = F.filter(sentences, lambda sentence: F.length(sentence) >= LEAST_SENTENCE_LENGTH)
-    return F.transform(F.array_remove(F.array_union(blocks, telling), ""), hashed)
+    passages = F.array_remove(F.array_union(blocks, telling), "")
+    return F.transform(passages, lambda passage: _hashed(passage, level["level"]))
 
 
-def _places_in_chains(keys: DataFrame, links: DataFrame) -> DataFrame:
-    """Each key's chain ``head`` and its ``turn`` from there, by pointer doubling.
+def _places_in_chains(names: DataFrame, links: DataFrame) -> DataFrame:
+    """Each key's chain ``head``, that head's id and the ``turn`` from there, by pointer doubling.
 
-    No two keys point at the same message until they reach the head, so no join key is hot.
+    No two keys point at the same message until they reach the head, so no join key is hot. A pass
+    stores only the keys that it moves, so one long chain does not have the short ones rewritten.
     """
-    places = cut_lineage(
-        keys.join(links, "key", "left").selectExpr(
+    moved = cut_lineage(
+        names.join(links, "key", "left").selectExpr(
             "key",
             "coalesce(parent, key) AS head",
+            "if(parent IS NULL, message_id, NULL) AS conversation_id",
             "if(parent IS NULL, 0L, 1L) AS turn",
             "parent IS NULL AS arrived",
         )
     )
-    while not places.where("NOT arrived").isEmpty():
-        moving, ahead = places.where("NOT arrived").alias("own"), places.alias("ahead")
-        jumped = moving.join(ahead, F.col("own.head") == F.col("ahead.key")).selectExpr(
-            "own.key", "ahead.head", "own.turn + ahead.turn", "ahead.arrived"
-        )
-        places = cut_lineage(places.where("arrived").union(jumped))
-    return places.drop("arrived")
+    settled = [moved.where("arrived")]
+    while not (moving := moved.where("NOT arrived")).isEmpty():
+        ahead = reduce(DataFrame.union, settled, moving).alias("ahead")
+        jumped = moving.alias("own").join(ahead, F.col("own.head") == F.col("ahead.key"))
+        turn = (F.col("own.turn") + F.col("ahead.turn")).alias("turn")
+        place = ["ahead.head", "ahead.conversation_id", turn, "ahead.arrived"]
+        moved = cut_lineage(jumped.select("own.key", *place).hint("rebalance", "key"))
+        settled.append(moved.where("arrived"))
+    return reduce(DataFrame.union, settled).drop("arrived")
 
 
 def _chat_markup(turn: Column) -> Column:

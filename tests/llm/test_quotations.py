@@ -64,13 +64,22 @@ def test_replies_are_ordered_by_what_they_quote_in_the_jvm(spark, monkeypatch):
 def test_a_message_quoted_in_full_wins_over_an_earlier_one_that_holds_its_words(spark):
     texts = [f"{QUESTION}\n\n{ANSWER}", ANSWER, f"> {ANSWER}\nDone.", f"> {QUESTION}\nNo idea."]
     rows = [("dev", number, number, "user", text) for number, text in enumerate(texts)]
-    links = quotations.link_replies(quotations.parse_messages(messages(spark, rows * 3)))
+    mails = messages(spark, rows * 3)
+    links = quotations.link_replies(mails, quotations.parse_messages(mails))
     assert sorted(row["moment"]["message_id"] for row in rows_of(links)) == [2, 3]
     found = rows_of(quotations.build_conversations(messages(spark, rows * 3)))
     threads = sorted([turn["message_id"] for turn in row["turns"]] for row in found)
     assert threads == [[0, 3], [1, 2]]
 
 
+def test_a_reply_is_linked_without_a_first_level_but_never_by_an_empty_quotation(spark):
+    texts = ["...", QUESTION, "> ...\nWhat?", f" > > {QUESTION}\nLate, sorry.", ">\n\n>"]
+    rows = [(None, number, None, "user", text) for number, text in enumerate(texts)]
+    found = rows_of(quotations.build_conversations(messages(spark, rows)))
+    threads = sorted([turn["message_id"] for turn in row["turns"]] for row in found)
+    assert threads == [[0], [1, 3], [2], [4]]
+
+
 def test_a_long_thread_continues_in_parts(spark):
     rows = [("dev", -n, n, "user", f"> Message {n - 1}\nMessage {n}") for n in range(25)]
     result = quotations.build_conversations(messages(spark, rows), max_turns=10)
